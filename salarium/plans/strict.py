@@ -46,7 +46,7 @@ def _strip_sql(c: str) -> str:
 def _lines_sql(c: str) -> str:
     return (
         f"list_transform(string_split_regex({_strip_sql(c)}, '\\r?\\n'), "
-        f"l -> trim(regexp_replace(l, '{_WS_SQL}', ' ', 'g')))"
+        f"lambda l: trim(regexp_replace(l, '{_WS_SQL}', ' ', 'g')))"
     )
 
 
