@@ -26,7 +26,13 @@ def match_regex(name: Column, pattern: Column | str) -> Column:
 
     There is no word boundary: 'it' matches 'Security'.
     """
-    return F.coalesce(F.rlike(F.lower(name), F.lower(_as_column(pattern))), F.lit(False))
+    return regex_on_lowered(F.lower(name), pattern)
+
+
+def regex_on_lowered(lowered_name: Column, pattern: Column | str) -> Column:
+    """``match_regex`` for a title that is already lower-cased, so that many
+    patterns can be tried against one lower-casing per row."""
+    return F.coalesce(F.rlike(lowered_name, F.lower(_as_column(pattern))), F.lit(False))
 
 
 def ascii_lower(c: Column) -> Column:
@@ -46,4 +52,9 @@ def suffix_like_pattern(term: Column | str) -> Column:
 
 def match_suffix(name: Column, term: Column | str) -> Column:
     """Title, ASCII-lowered, is LIKE '%' + the ASCII-lowered term."""
-    return F.coalesce(F.like(ascii_lower(name), suffix_like_pattern(term)), F.lit(False))
+    return suffix_on_folded(ascii_lower(name), term)
+
+
+def suffix_on_folded(folded_name: Column, term: Column | str) -> Column:
+    """``match_suffix`` for a title already passed through ``ascii_lower``."""
+    return F.coalesce(F.like(folded_name, suffix_like_pattern(term)), F.lit(False))

@@ -59,11 +59,12 @@ def rates_wide(
 
 def collapse_rates(rates: DataFrame) -> DataFrame:
     """One rate per (month, currency): null cells dropped, identical repeats
-    collapsed.  Adds ``variants``, the number of different values seen."""
+    collapsed.  Adds ``lowest``: it differs from ``rate`` exactly when the
+    sources give different values."""
     return (
         rates.where(F.col("rate").isNotNull() & F.col("month").isNotNull())
         .groupBy("month", "currency")
-        .agg(F.max("rate").alias("rate"), F.count_distinct("rate").alias("variants"))
+        .agg(F.max("rate").alias("rate"), F.min("rate").alias("lowest"))
     )
 
 
@@ -75,15 +76,16 @@ def checked_lookup(rates: DataFrame) -> DataFrame:
     finds conflicts; the table is broadcast only when that count is small.
     """
     collapsed = collapse_rates(rates)
+    same = F.col("lowest") == F.col("rate")
     stats = collapsed.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.max("variants").alias("worst"),
-        F.min_by(F.struct("month", "currency"), -F.col("variants")).alias("example"),
+        F.count_if(~same).alias("conflicts"),
+        F.min_by(F.struct("month", "currency", "lowest", "rate"), same).alias("example"),
     ).first()
-    if stats["worst"] is not None and stats["worst"] > 1:
+    if stats["conflicts"]:
         ex = stats["example"]
         raise ConflictingRatesError(
-            f"conflicting rates for {ex['currency']} in {ex['month']}: {stats['worst']} values"
+            f"conflicting rates for {ex['currency']} in {ex['month']}: {ex['lowest']} and {ex['rate']}"
         )
     lookup = collapsed.select("month", "currency", "rate")
     return F.broadcast(lookup) if stats["rows"] <= BROADCAST_MAX_ROWS else lookup

@@ -27,6 +27,7 @@ from salarium.functions.money import (
 )
 from salarium.functions.text import clean_cell
 from salarium.operators.rates import attach_monthly_rate, clean_bounds
+from salarium.workspace import spread_thin_scan
 
 
 def is_complete(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
@@ -124,8 +125,11 @@ def strict_rows(cells: DataFrame) -> DataFrame:
 
 
 def priced_postings(postings: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Postings with NaN bounds nulled, plus ``month`` and the monthly ``rate``."""
-    return attach_monthly_rate(clean_bounds(postings), lookup)
+    """Postings with NaN bounds nulled, plus ``month`` and the monthly ``rate``.
+
+    A thin scan is spread over the cores first (see ``spread_thin_scan``).
+    """
+    return attach_monthly_rate(clean_bounds(spread_thin_scan(postings, "published_at")), lookup)
 
 
 def frame_salary() -> Column:

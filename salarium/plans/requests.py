@@ -21,6 +21,7 @@ from salarium.operators.year_stats import floored_mean
 from salarium.plans import inputs
 from salarium.settings import FIRST_YEAR, LAST_YEAR
 from salarium.sources.tables import read_table
+from salarium.workspace import checkpointed
 
 REQUESTS_PER_SCAN = 48
 
@@ -31,7 +32,8 @@ def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS)
     priced = vacancy_rows.priced_postings(p, inputs.rate_lookup(spark, tables_dir))
     return priced.select(
-        "name",
+        F.lower("name").alias("lname"),
+        matching.ascii_lower(F.col("name")).alias("aname"),
         vacancy_rows.frame_salary().alias("fsal"),
         vacancy_rows.sql_salary().alias("ssal"),
         dates.local_year(F.col("published_at")).alias("fyear"),
@@ -44,16 +46,18 @@ def _chunk_report(spark: SparkSession, rows: DataFrame, chunk: list) -> DataFram
     sql = [r for r in chunk if r["profile"] == "sql"]
     aggs: list[Column] = [F.count(F.lit(1)).alias("n_all"), F.sum("fsal").alias("s_all")]
     for r in frame:
-        m = matching.match_regex(F.col("name"), r["profession"])
+        m = matching.regex_on_lowered(F.col("lname"), r["profession"])
         aggs += [F.count_if(m).alias(f"fn_{r['request_id']}"), F.sum(F.when(m, F.col("fsal"))).alias(f"fs_{r['request_id']}")]
     for r in sql:
-        m = matching.match_suffix(F.col("name"), r["profession"])
+        m = matching.suffix_on_folded(F.col("aname"), r["profession"])
         aggs += [
             F.count_if(m).alias(f"sr_{r['request_id']}"),
             F.count(F.when(m, F.col("ssal"))).alias(f"sk_{r['request_id']}"),
             F.sum(F.when(m, F.col("ssal"))).alias(f"st_{r['request_id']}"),
         ]
-    keyed = rows.groupBy("fyear", "syear").agg(*aggs)
+    # One row per (local year, stored month's year): a few dozen rows, read
+    # by both branches below, so it is computed once.
+    keyed = checkpointed(rows.groupBy("fyear", "syear").agg(*aggs))
     parts = []
     if frame:
         per_year = keyed.where(F.col("fyear").isNotNull()).groupBy(F.col("fyear").alias("year")).agg(

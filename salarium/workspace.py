@@ -38,6 +38,33 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder.
+
+    For small intermediate results that several branches of a plan read:
+    they are computed once, and a lost executor never forces the work
+    before them to run again.
+    """
+    spark = df.sparkSession
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+    return df.checkpoint(eager=True)
+
+
+def spread_thin_scan(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread rows over the session's cores when a scan came out in
+    fewer partitions than that (a small input stored as one row group).
+
+    Large inputs already arrive in many splits and are returned unchanged,
+    so no shuffle is added where the scan is already parallel.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, *keys) if keys else df.repartition(want)
+
+
 def new_dir(spark: SparkSession, name: str) -> str:
     """A folder path that no run has used before, under the work root."""
     return f"{work_root(spark)}/salarium/{name}/{uuid.uuid4().hex}"
