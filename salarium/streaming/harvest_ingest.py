@@ -69,9 +69,12 @@ def _paths(table_dir: str) -> dict[str, str]:
     }
 
 
-def _landed(spark: SparkSession, path: str) -> DataFrame:
-    """Landed usable pages, one row per fetch_id."""
-    return spark.read.schema(_LANDED_SCHEMA).parquet(path).dropDuplicates(["fetch_id"])
+def _landed(spark: SparkSession, path: str, slices: DataFrame) -> DataFrame:
+    """Landed usable pages of the given (run_id, slice_no) slices, one row
+    per fetch_id.  The table is partitioned by run_id, so the semi-join lets
+    the scan skip the folders of other runs."""
+    pages = spark.read.schema(_LANDED_SCHEMA).parquet(path)
+    return pages.join(slices, ["run_id", "slice_no"], "left_semi").dropDuplicates(["fetch_id"])
 
 
 def ingest_batch(table_dir: str, batch: DataFrame, batch_id: int) -> None:
@@ -91,7 +94,7 @@ def ingest_batch(table_dir: str, batch: DataFrame, batch_id: int) -> None:
         touched = good.select("run_id", "slice_no").distinct()
     finally:
         parsed.unpersist()
-    landed = _landed(spark, paths["landed"]).join(touched, ["run_id", "slice_no"], "left_semi")
+    landed = _landed(spark, paths["landed"], touched)
     kept = kept_pages(landed, require_pages=False).select("fetch_id")
     bodies = landed.join(kept, "fetch_id", "left_semi")
     rows = bodies.select(
