@@ -107,20 +107,35 @@ def top_share_frame(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     return top.select("rank", "area_name", "share")
 
 
+def strict_share_of(cities: DataFrame) -> DataFrame:
+    """``strict_share`` for a table already summed per city: (area_name, n, _sum)."""
+    return with_shares(cities).withColumn("share", F.bround(F.col("share"), 4))
+
+
 def top_salary_strict(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     """(rank, area_name, avg_salary): qualifying cities by unfloored mean."""
-    cities = strict_share(rows).where(strict_qualifies())
-    cities = cities.withColumn("_mean", F.col("_sum") / F.col("n")).withColumn(
+    return top_salary_strict_of(city_sums(rows, drop_null_city=False), k)
+
+
+def top_salary_strict_of(cities: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``top_salary_strict`` for a table already summed per city."""
+    qualifying = strict_share_of(cities).where(strict_qualifies())
+    qualifying = qualifying.withColumn("_mean", F.col("_sum") / F.col("n")).withColumn(
         "avg_salary", floored_mean(F.col("_sum"), F.col("n"))
     )
-    top = ranked(cities, [F.desc("_mean"), F.asc("area_name")], k)
+    top = ranked(qualifying, [F.desc("_mean"), F.asc("area_name")], k)
     return top.select("rank", "area_name", "avg_salary")
 
 
 def top_share_strict(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     """(rank, area_name, share): qualifying cities by rounded share."""
-    cities = strict_share(rows).where(strict_qualifies())
-    top = ranked(cities, [F.desc("share"), F.asc("area_name")], k)
+    return top_share_strict_of(city_sums(rows, drop_null_city=False), k)
+
+
+def top_share_strict_of(cities: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``top_share_strict`` for a table already summed per city."""
+    qualifying = strict_share_of(cities).where(strict_qualifies())
+    top = ranked(qualifying, [F.desc("share"), F.asc("area_name")], k)
     return top.select("rank", "area_name", "share")
 
 

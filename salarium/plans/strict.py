@@ -7,6 +7,8 @@ the whole report runs; the smaller jobs return their series alone.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from salarium.operators import city_stats, vacancy_rows, year_stats
 from salarium.plans import inputs
 from salarium.settings import DEFAULT_TERM, TOP_K
 from salarium.sources.csv_files import write_csv
-from salarium.workspace import new_dir
+from salarium.workspace import checkpointed, new_dir
+
+log = logging.getLogger(__name__)
 
 _CELL_TEXT = (
     "name",
@@ -170,24 +174,64 @@ def _report_cities(rows: DataFrame, k: int) -> DataFrame:
     )
 
 
+def report_summary(rows: DataFrame, term: str) -> DataFrame:
+    """Counts and salary sums per (year, city), overall and for rows whose
+    title holds ``term``: everything both sheets of the report need, in a
+    table of at most years x cities rows."""
+    m = matching.match_contains(F.col("name"), term)
+    return rows.groupBy("year", "area_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("salary").alias("s"),
+        F.count_if(m).alias("pn"),
+        F.sum(F.when(m, F.col("salary"))).alias("ps"),
+    )
+
+
+def years_of(summary: DataFrame) -> DataFrame:
+    """The year sheet from ``report_summary``."""
+    per_year = summary.groupBy("year").agg(
+        F.sum("n").alias("vacancies"), F.sum("s").alias("_s"),
+        F.sum("pn").alias("prof_vacancies"), F.sum("ps").alias("_ps"),
+    )
+    return per_year.select(
+        "year",
+        year_stats.floored_mean(F.col("_s"), F.col("vacancies")).alias("avg_salary"),
+        year_stats.floored_mean(F.col("_ps"), F.col("prof_vacancies")).alias("prof_avg_salary"),
+        "vacancies",
+        "prof_vacancies",
+    )
+
+
+def cities_of(summary: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The city sheet from ``report_summary``."""
+    cities = summary.groupBy("area_name").agg(F.sum("n").alias("n"), F.sum("s").alias("_sum"))
+    return city_stats.side_by_side(
+        city_stats.top_salary_strict_of(cities, k), city_stats.top_share_strict_of(cities, k)
+    )
+
+
 def strict_report_years(
     spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM, k: int = TOP_K
 ) -> DataFrame:
     """The whole strict report.
 
     Checks the input first (an empty file or one without complete rows is
-    reported and yields an empty report), then writes the year sheet and the
-    city sheet as CSV.  Returns the year sheet.
+    logged and recorded next to the sheets, and yields an empty report),
+    then writes the input status, the year sheet and the city sheet as CSV.
+    Returns the year sheet.  The text rows are read and cleaned once, into
+    a small per (year, city) summary that both sheets are cut from.
     """
     cells = inputs.cells(spark, tables_dir)
-    status = vacancy_rows.input_check(cells).first()["status"]
-    rows = vacancy_rows.strict_rows(cells)
-    years = _report_years(rows, term)
+    check = vacancy_rows.input_check(cells)
+    status = check.first()["status"]
     if status != "ok":
-        print(f"strict report input: {status}")
+        log.warning("strict report input: %s", status)
+    summary = checkpointed(report_summary(vacancy_rows.strict_rows(cells), term))
     out = new_dir(spark, "strict_report")
+    write_csv(check, f"{out}/input_status", overwrite=True)
+    years = years_of(summary)
     write_csv(years.orderBy("year"), f"{out}/years", overwrite=True)
-    write_csv(_report_cities(rows, k).orderBy("rank"), f"{out}/cities", overwrite=True)
+    write_csv(cities_of(summary, k).orderBy("rank"), f"{out}/cities", overwrite=True)
     return years
 
 
