@@ -143,3 +143,45 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     for b in batches[1:]:
         out = out.unionByName(b, allowMissingColumns=True)
     return out
+
+
+def run_quality(pages: DataFrame) -> DataFrame:
+    """One row per harvest run: how complete and clean its landing was.
+
+    (run_id, slices, fetches, distinct_pages, repeated_fetches, error_pages,
+    unparsable_pages, missing_pages, kept_pages, items).  Every part is an
+    aggregate per run over key columns; the tables joined are one row per
+    run.
+    """
+    parsed = parse_pages(pages, *_PAGE_COLUMNS)
+    fetches = parsed.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(F.col("http_status") != 200).alias("error_pages"),
+        F.count_if((F.col("http_status") == 200) & ~F.col("is_json")).alias("unparsable_pages"),
+    )
+    per_page = parsed.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("copies"))
+    pages_per_run = per_page.groupBy("run_id").agg(
+        F.count_distinct("slice_no").alias("slices"),
+        F.count(F.lit(1)).alias("distinct_pages"),
+        F.sum(F.col("copies") - 1).alias("repeated_fetches"),
+    )
+    missing = missing_pages(pages).groupBy("run_id").agg(F.count(F.lit(1)).alias("missing_pages"))
+    kept = kept_pages(parsed, require_pages=False)
+    kept_per_run = kept.groupBy("run_id").agg(F.count(F.lit(1)).alias("kept_pages"))
+    bodies = parsed.join(kept.select("fetch_id"), "fetch_id", "left_semi")
+    items = bodies.groupBy("run_id").agg(F.sum(F.coalesce(F.size("items"), F.lit(0))).alias("items"))
+    out = fetches.join(pages_per_run, "run_id")
+    for part in (missing, kept_per_run, items):
+        out = out.join(part, "run_id", "left")
+    return out.select(
+        "run_id",
+        "slices",
+        "fetches",
+        "distinct_pages",
+        "repeated_fetches",
+        "error_pages",
+        "unparsable_pages",
+        F.coalesce("missing_pages", F.lit(0)).alias("missing_pages"),
+        F.coalesce("kept_pages", F.lit(0)).alias("kept_pages"),
+        F.coalesce("items", F.lit(0)).cast("long").alias("items"),
+    )

@@ -14,10 +14,10 @@ from salarium.workspace import new_dir
 # Page bodies that are JSON objects, with their integer page count.
 PARSED_PAGES_SQL = """
 SELECT fetch_id, run_id, slice_no, page_no, http_status, date_from, date_to, body,
-       json_valid(body) AND json_type(body) = 'OBJECT' AS is_json,
-       CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+       coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS is_json,
+       CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT'
                  AND json_type(body, '$.pages') IN ('UBIGINT', 'BIGINT')
-            THEN CAST(json_extract(body, '$.pages') AS INTEGER) END AS reported_pages
+            THEN CAST(json_extract(body, '$.pages') AS INTEGER) END END AS reported_pages
 FROM api_pages"""
 
 _ITEM_COLUMNS_SQL = """
@@ -40,8 +40,9 @@ def vacancies_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 VACANCIES_FROM_JSON_SQL = f"""
 SELECT fetch_id, {_ITEM_COLUMNS_SQL}
-FROM (SELECT fetch_id, unnest(CAST(json_extract(body, '$.items') AS JSON[])) AS it
-      FROM ({PARSED_PAGES_SQL}) WHERE is_json AND json_type(body, '$.items') = 'ARRAY')
+FROM (SELECT fetch_id, unnest(CASE WHEN is_json AND json_type(body, '$.items') = 'ARRAY'
+                                   THEN CAST(json_extract(body, '$.items') AS JSON[]) END) AS it
+      FROM ({PARSED_PAGES_SQL}))
 """
 
 
@@ -78,9 +79,10 @@ def harvest_recent_postings(spark: SparkSession, tables_dir: str, run_id: int |
 HARVEST_RECENT_POSTINGS_SQL = f"""
 WITH kept AS ({_KEPT_SQL.format(parsed=PARSED_PAGES_SQL, cond="is_json")})
 SELECT {_ITEM_COLUMNS_SQL}
-FROM (SELECT unnest(CAST(json_extract(a.body, '$.items') AS JSON[])) AS it
+FROM (SELECT unnest(CASE WHEN json_valid(a.body) AND json_type(a.body, '$.items') = 'ARRAY'
+                          THEN CAST(json_extract(a.body, '$.items') AS JSON[]) END) AS it
       FROM api_pages a JOIN kept k USING (fetch_id)
-      WHERE a.run_id = (SELECT min(run_id) FROM api_pages) AND json_type(a.body, '$.items') = 'ARRAY')
+      WHERE a.run_id = (SELECT min(run_id) FROM api_pages))
 """
 
 
@@ -111,3 +113,27 @@ SELECT e.run_id, e.slice_no, CAST(e.page_no AS INTEGER) AS page_no, e.date_from,
 WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.run_id = e.run_id AND p.slice_no = e.slice_no
                   AND p.page_no = e.page_no AND p.http_status = 200 AND p.reported_pages IS NOT NULL)
 """
+
+
+def harvest_run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per harvest run: slices, fetches, distinct and repeated pages, error
+    and unparsable pages, pages still missing, pages kept and items."""
+    return harvest.run_quality(inputs.pages(spark, tables_dir))
+
+
+HARVEST_RUN_QUALITY_SQL = f"""
+WITH p AS ({PARSED_PAGES_SQL}),
+     f AS (SELECT run_id, count(*) AS fetches, count_if(http_status <> 200) AS error_pages,
+                  count_if(http_status = 200 AND NOT is_json) AS unparsable_pages FROM p GROUP BY run_id),
+     k AS (SELECT run_id, count(DISTINCT slice_no) AS slices, count(DISTINCT (slice_no, page_no)) AS distinct_pages,
+                  count(*) - count(DISTINCT (slice_no, page_no)) AS repeated_fetches FROM p GROUP BY run_id),
+     m AS (SELECT run_id, count(*) AS missing_pages FROM ({MISSING_HARVEST_PAGES_SQL}) GROUP BY run_id),
+     kept AS ({_KEPT_SQL.format(parsed=PARSED_PAGES_SQL, cond="is_json")}),
+     kp AS (SELECT run_id, count(*) AS kept_pages FROM kept GROUP BY run_id),
+     it AS (SELECT a.run_id, sum(coalesce(CASE WHEN json_valid(a.body) THEN json_array_length(a.body, '$.items') END, 0)) AS items
+            FROM api_pages a JOIN kept USING (fetch_id) GROUP BY a.run_id)
+SELECT f.run_id, k.slices, f.fetches, k.distinct_pages, k.repeated_fetches, f.error_pages, f.unparsable_pages,
+       coalesce(m.missing_pages, 0) AS missing_pages, coalesce(kp.kept_pages, 0) AS kept_pages,
+       CAST(coalesce(it.items, 0) AS BIGINT) AS items
+FROM f JOIN k USING (run_id) LEFT JOIN m USING (run_id) LEFT JOIN kp USING (run_id) LEFT JOIN it USING (run_id)
+"""

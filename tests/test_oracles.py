@@ -62,6 +62,7 @@ DOCS_AND_PAGES = [
     (harvest.harvest_pages, harvest.HARVEST_PAGES_SQL),
     (harvest.harvest_recent_postings, harvest.HARVEST_RECENT_POSTINGS_SQL),
     (harvest.missing_harvest_pages, harvest.MISSING_HARVEST_PAGES_SQL),
+    (harvest.harvest_run_quality, harvest.HARVEST_RUN_QUALITY_SQL),
     (database.load_rates_store, database.LOAD_RATES_STORE_SQL),
 ]
 
