@@ -14,7 +14,7 @@ from salarium.operators import bundle, city_stats, rates, vacancy_rows, year_sta
 from salarium.plans import inputs
 from salarium.plans.postings import YEAR_SQL
 from salarium.settings import DEFAULT_PATTERN, TOP_K
-from salarium.sources.csv_files import write_csv
+from salarium.sources.csv_files import read_csv_text, write_csv
 from salarium.workspace import new_dir
 
 # Stored rates as (month, currency, rate): null cells dropped, identical
@@ -222,8 +222,6 @@ def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The folder is created by this run; salary reads back as an integer.
     """
-    from salarium.sources.csv_files import read_csv_text
-
     p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS)
     out = vacancy_rows.normalised_postings(p, inputs.rate_lookup(spark, tables_dir))
     target = new_dir(spark, "csv_sink")

@@ -1,4 +1,4 @@
-"""Where jobs write their tables and files, and size-checked broadcasts.
+"""Where jobs write their tables and files, and how small inputs are spread.
 
 Jobs write under the shared folder that the cluster names in
 ``spark.checkpoint.dir``, so every executor sees the same files and a lost
@@ -12,9 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from salarium.settings import BROADCAST_MAX_ROWS
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -68,14 +65,3 @@ def spread_thin_scan(df: DataFrame, *keys: str) -> DataFrame:
 def new_dir(spark: SparkSession, name: str) -> str:
     """A folder path that no run has used before, under the work root."""
     return f"{work_root(spark)}/salarium/{name}/{uuid.uuid4().hex}"
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; larger tables shuffle instead.
-
-    Use this for lookup tables whose size is bounded by their keys (months x
-    currencies, slices) rather than by the data.  The count is a small job
-    over the lookup table alone.
-    """
-    rows = df.count()
-    return F.broadcast(df) if rows <= max_rows else df

@@ -128,3 +128,11 @@ def test_odd_conflicting_rates_fail(spark, odd_dir, case):
     # The odd tables hold two different USD rates for one month.
     with pytest.raises(ConflictingRatesError):
         case[0](spark, odd_dir).collect()
+
+
+def test_rate_table_with_a_lower_threshold(spark, small_con, small_dir):
+    # At this scale no currency passes the default threshold; 20 postings do.
+    sql = rate_docs.BUILD_RATE_TABLE_SQL.replace("count(*) > 5000", "count(*) > 20")
+    out = rate_docs.build_rate_table(spark, small_dir, threshold=20)
+    assert out.count() > 0
+    assert_same(out, small_con, sql)
