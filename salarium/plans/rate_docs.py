@@ -170,3 +170,29 @@ WITH span AS (SELECT min(left(published_at, 7)) AS lo, max(left(published_at, 7)
 SELECT months.date, codes.currency, r.rate FROM months CROSS JOIN codes
 LEFT JOIN r ON r.month = months.date AND r.currency = codes.currency
 """
+
+
+def rate_doc_quality(spark: SparkSession, tables_dir: str, codes: Sequence[str] = REPORT_CODES) -> DataFrame:
+    """Per requested month: documents landed, distinct bodies, the date the
+    documents state and how far it lies before the month, entries quoted,
+    and how many of the reported currencies no document quotes."""
+    return docs_source.document_summary(inputs.rate_docs(spark, tables_dir), codes)
+
+
+RATE_DOC_QUALITY_SQL = f"""
+WITH d AS (
+  SELECT month, sha256(body) AS digest,
+         try_strptime(regexp_extract(body, '<ValCurs Date="([^"]*)"', 1), '%d.%m.%Y')::DATE AS doc_date,
+         len(regexp_extract_all(body, '<Valute[ >]')) AS valutes,
+         regexp_extract_all(body, '<CharCode>([^<]*)</CharCode>', 1) AS quoted
+  FROM rate_docs),
+m AS (
+  SELECT month, count(*) AS documents, count(DISTINCT digest) AS distinct_bodies, min(doc_date) AS doc_date,
+         max(valutes) AS valutes, list_distinct(flatten(list(quoted))) AS seen
+  FROM d GROUP BY month)
+SELECT month, documents, distinct_bodies, doc_date,
+       CAST(date_diff('day', doc_date, CAST(month || '-01' AS DATE)) AS INTEGER) AS days_before,
+       CAST(valutes AS INTEGER) AS valutes,
+       CAST(len(list_filter([{", ".join(f"'{c}'" for c in REPORT_CODES)}], lambda c: NOT list_contains(seen, c))) AS INTEGER) AS missing_codes
+FROM m
+"""

@@ -79,3 +79,43 @@ def rates_from_xml(docs: DataFrame, codes: Iterable[str] | None = None) -> DataF
             parse_decimal_comma(F.col("value_text")), parse_decimal_comma(F.col("nominal_text"))
         ).alias("rate"),
     )
+
+
+def document_summary(docs: DataFrame, codes: Iterable[str]) -> DataFrame:
+    """One row per requested month: how its landed documents look.
+
+    (month, documents, distinct_bodies, doc_date, days_before, valutes,
+    missing_codes): ``doc_date`` is the earliest date a document states,
+    ``days_before`` how many days that lies before the first of the
+    requested month, ``valutes`` the most entries in one document and
+    ``missing_codes`` how many of ``codes`` no document of the month quotes.
+    """
+    wanted = F.array(*(F.lit(c) for c in codes))
+    parsed = docs.select(
+        "month",
+        F.sha2("body", 256).alias("digest"),
+        F.from_xml("body", VALCURS_SCHEMA).alias("x"),
+    ).select(
+        "month",
+        "digest",
+        F.try_to_date(F.col("x._Date"), "dd.MM.yyyy").alias("doc_date"),
+        F.coalesce(F.size("x.Valute"), F.lit(0)).alias("valutes"),
+        F.coalesce(F.col("x.Valute.CharCode"), F.array().cast("array<string>")).alias("quoted"),
+    )
+    per_month = parsed.groupBy("month").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count_distinct("digest").alias("distinct_bodies"),
+        F.min("doc_date").alias("doc_date"),
+        F.max("valutes").alias("valutes"),
+        F.array_distinct(F.flatten(F.collect_list(F.array_intersect("quoted", wanted)))).alias("_seen"),
+    )
+    first_day = F.try_to_date(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd")
+    return per_month.select(
+        "month",
+        "documents",
+        "distinct_bodies",
+        "doc_date",
+        F.datediff(first_day, F.col("doc_date")).alias("days_before"),
+        F.col("valutes").cast("int").alias("valutes"),
+        F.size(F.array_except(wanted, F.col("_seen"))).alias("missing_codes"),
+    )

@@ -63,6 +63,7 @@ DOCS_AND_PAGES = [
     (harvest.harvest_recent_postings, harvest.HARVEST_RECENT_POSTINGS_SQL),
     (harvest.missing_harvest_pages, harvest.MISSING_HARVEST_PAGES_SQL),
     (harvest.harvest_run_quality, harvest.HARVEST_RUN_QUALITY_SQL),
+    (rate_docs.rate_doc_quality, rate_docs.RATE_DOC_QUALITY_SQL),
     (database.load_rates_store, database.LOAD_RATES_STORE_SQL),
 ]
 
