@@ -1,8 +1,11 @@
 """Statistics per city, thresholds and the ten-city rankings.
 
 A city aggregate is one grouped count and sum; partial aggregation before
-the shuffle absorbs the hot city (about a tenth of all rows).  Totals are
-scalar subqueries, evaluated once.  Rankings are ``orderBy().limit(k)``,
+the shuffle absorbs the hot city (about a tenth of all rows).  The city
+table (one row per city, however many postings) is written to the
+checkpoint folder once, and the total, the shares and both rankings read
+that small table, so the postings are scanned once per report.  Totals
+are scalar subqueries, evaluated once.  Rankings are ``orderBy().limit(k)``,
 which Spark runs as a per-partition top-k followed by a merge of k rows
 per partition; only those k rows meet in one task.
 """
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from salarium.functions.formatting import percent_text
 from salarium.operators.year_stats import floored_mean
 from salarium.settings import OTHERS_LABEL, TOP_K
+from salarium.workspace import checkpointed
 
 
 def count_by_city(rows: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ def salary_by_city(rows: DataFrame) -> DataFrame:
 
 def frame_share(rows: DataFrame) -> DataFrame:
     """(area_name, n, total, share) over rows with a city, unrounded."""
-    return with_shares(count_by_city(rows.where(F.col("area_name").isNotNull())))
+    return with_shares(checkpointed(count_by_city(rows.where(F.col("area_name").isNotNull()))))
 
 
 def frame_qualifies() -> Column:
@@ -63,8 +67,7 @@ def frame_qualifies() -> Column:
 def strict_share(rows: DataFrame) -> DataFrame:
     """(area_name, n, _sum, total, share): share = n / total rounded half to
     even at four decimals; every row counts in the total."""
-    cities = with_shares(city_sums(rows, drop_null_city=False))
-    return cities.withColumn("share", F.bround(F.col("share"), 4))
+    return strict_share_of(checkpointed(city_sums(rows, drop_null_city=False)))
 
 
 def strict_qualifies() -> Column:
@@ -75,7 +78,7 @@ def strict_qualifies() -> Column:
 def sql_share(rows: DataFrame) -> DataFrame:
     """(area_name, k, share): salaried rows per city over all rows, rounded
     half away from zero to four decimals; a null city is a group."""
-    cities = with_shares(city_sums(rows, drop_null_city=False))
+    cities = with_shares(checkpointed(city_sums(rows, drop_null_city=False)))
     return cities.select(
         "area_name",
         F.col("_known").alias("k"),
@@ -94,16 +97,26 @@ def ranked(df: DataFrame, order: list[Column], k: int = TOP_K) -> DataFrame:
 
 def top_salary_frame(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     """(rank, area_name, avg_salary): best floored means among qualifying cities."""
-    cities = with_shares(city_sums(rows)).withColumn(
+    return top_salary_frame_of(checkpointed(city_sums(rows)), k)
+
+
+def top_salary_frame_of(cities: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``top_salary_frame`` for a table summed per non-null city: (area_name, n, _sum)."""
+    qualifying = with_shares(cities).where(frame_qualifies()).withColumn(
         "avg_salary", floored_mean(F.col("_sum"), F.col("n"))
     )
-    top = ranked(cities.where(frame_qualifies()), [F.desc("avg_salary"), F.asc("area_name")], k)
+    top = ranked(qualifying, [F.desc("avg_salary"), F.asc("area_name")], k)
     return top.select("rank", "area_name", "avg_salary")
 
 
 def top_share_frame(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     """(rank, area_name, share): largest qualifying cities by rows."""
-    top = ranked(frame_share(rows).where(frame_qualifies()), [F.desc("n"), F.asc("area_name")], k)
+    return top_share_frame_of(checkpointed(count_by_city(rows.where(F.col("area_name").isNotNull()))), k)
+
+
+def top_share_frame_of(cities: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``top_share_frame`` for a table counted per non-null city: (area_name, n)."""
+    top = ranked(with_shares(cities).where(frame_qualifies()), [F.desc("n"), F.asc("area_name")], k)
     return top.select("rank", "area_name", "share")
 
 
@@ -114,7 +127,7 @@ def strict_share_of(cities: DataFrame) -> DataFrame:
 
 def top_salary_strict(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     """(rank, area_name, avg_salary): qualifying cities by unfloored mean."""
-    return top_salary_strict_of(city_sums(rows, drop_null_city=False), k)
+    return top_salary_strict_of(checkpointed(city_sums(rows, drop_null_city=False)), k)
 
 
 def top_salary_strict_of(cities: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -129,7 +142,7 @@ def top_salary_strict_of(cities: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def top_share_strict(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     """(rank, area_name, share): qualifying cities by rounded share."""
-    return top_share_strict_of(city_sums(rows, drop_null_city=False), k)
+    return top_share_strict_of(checkpointed(city_sums(rows, drop_null_city=False)), k)
 
 
 def top_share_strict_of(cities: DataFrame, k: int = TOP_K) -> DataFrame:

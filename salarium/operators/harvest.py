@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salarium.sources.api_pages import flatten_items, parse_pages
+from salarium.workspace import checkpointed
 
 _KEYS = ("run_id", "slice_no", "page_no")
 _PAGE_COLUMNS = ("fetch_id", "run_id", "slice_no", "page_no", "http_status", "date_from", "date_to")
@@ -85,7 +86,11 @@ def missing_pages(pages: DataFrame) -> DataFrame:
     its good pages (status 200 and an integer 'pages'); a slice without a
     good page expects page 0.
     """
-    parsed = parse_pages(pages, *_PAGE_COLUMNS)
+    return missing_of(parse_pages(pages, *_PAGE_COLUMNS))
+
+
+def missing_of(parsed: DataFrame) -> DataFrame:
+    """``missing_pages`` for pages already run through ``parse_pages``."""
     good = (F.col("http_status") == 200) & F.col("has_pages")
     slices = parsed.groupBy("run_id", "slice_no").agg(
         F.min("date_from").alias("date_from"),
@@ -149,29 +154,36 @@ def run_quality(pages: DataFrame) -> DataFrame:
     """One row per harvest run: how complete and clean its landing was.
 
     (run_id, slices, fetches, distinct_pages, repeated_fetches, error_pages,
-    unparsable_pages, missing_pages, kept_pages, items).  Every part is an
-    aggregate per run over key columns; the tables joined are one row per
-    run.
+    unparsable_pages, missing_pages, kept_pages, items).  Bodies are parsed
+    once into key columns and an item count, written to the checkpoint
+    folder; every part below is an aggregate per run over that projection,
+    and the tables joined are one row per run.
     """
     parsed = parse_pages(pages, *_PAGE_COLUMNS)
-    fetches = parsed.groupBy("run_id").agg(
+    keys = checkpointed(
+        parsed.select(
+            *_PAGE_COLUMNS, "is_json", "has_pages", "reported_pages",
+            F.coalesce(F.size("items"), F.lit(0)).alias("n_items"),
+        )
+    )
+    fetches = keys.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(F.col("http_status") != 200).alias("error_pages"),
         F.count_if((F.col("http_status") == 200) & ~F.col("is_json")).alias("unparsable_pages"),
     )
-    per_page = parsed.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("copies"))
+    per_page = keys.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("copies"))
     pages_per_run = per_page.groupBy("run_id").agg(
         F.count_distinct("slice_no").alias("slices"),
         F.count(F.lit(1)).alias("distinct_pages"),
         F.sum(F.col("copies") - 1).alias("repeated_fetches"),
     )
-    missing = missing_pages(pages).groupBy("run_id").agg(F.count(F.lit(1)).alias("missing_pages"))
-    kept = kept_pages(parsed, require_pages=False)
-    kept_per_run = kept.groupBy("run_id").agg(F.count(F.lit(1)).alias("kept_pages"))
-    bodies = parsed.join(kept.select("fetch_id"), "fetch_id", "left_semi")
-    items = bodies.groupBy("run_id").agg(F.sum(F.coalesce(F.size("items"), F.lit(0))).alias("items"))
+    missing = missing_of(keys).groupBy("run_id").agg(F.count(F.lit(1)).alias("missing_pages"))
+    kept = kept_pages(keys, require_pages=False)
+    kept_per_run = keys.join(kept.select("fetch_id"), "fetch_id", "left_semi").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("kept_pages"), F.sum("n_items").alias("items")
+    )
     out = fetches.join(pages_per_run, "run_id")
-    for part in (missing, kept_per_run, items):
+    for part in (missing, kept_per_run):
         out = out.join(part, "run_id", "left")
     return out.select(
         "run_id",

@@ -15,7 +15,7 @@ from salarium.plans import inputs
 from salarium.plans.postings import YEAR_SQL
 from salarium.settings import DEFAULT_PATTERN, TOP_K
 from salarium.sources.csv_files import read_csv_text, write_csv
-from salarium.workspace import new_dir
+from salarium.workspace import checkpointed, new_dir
 
 # Stored rates as (month, currency, rate): null cells dropped, identical
 # repeats collapsed.
@@ -173,8 +173,10 @@ FROM ({_FRAME_CITY_SUMS_SQL}) WHERE n * 100 > total ORDER BY avg_salary DESC, ar
 
 def frame_city_report(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """Ten best-paying and ten largest cities, side by side."""
-    rows = _frame_rows(spark, tables_dir)
-    return city_stats.side_by_side(city_stats.top_salary_frame(rows, k), city_stats.top_share_frame(rows, k))
+    cities = checkpointed(city_stats.city_sums(_frame_rows(spark, tables_dir)))
+    return city_stats.side_by_side(
+        city_stats.top_salary_frame_of(cities, k), city_stats.top_share_frame_of(cities, k)
+    )
 
 
 FRAME_CITY_REPORT_SQL = f"""

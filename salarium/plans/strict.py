@@ -169,8 +169,9 @@ def _report_years(rows: DataFrame, term: str) -> DataFrame:
 
 
 def _report_cities(rows: DataFrame, k: int) -> DataFrame:
+    cities = checkpointed(city_stats.city_sums(rows, drop_null_city=False))
     return city_stats.side_by_side(
-        city_stats.top_salary_strict(rows, k), city_stats.top_share_strict(rows, k)
+        city_stats.top_salary_strict_of(cities, k), city_stats.top_share_strict_of(cities, k)
     )
 
 
