@@ -48,7 +48,7 @@ REPORT_ROWS_SQL = f"SELECT name, salary, area_name, published_at, {_MONTH_YEAR_S
 
 
 def _stored(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
-    p = inputs.postings(spark, tables_dir, *keep, *inputs.POSTING_FIELDS)
+    p = inputs.postings(spark, tables_dir, *keep, *inputs.POSTING_FIELDS, spread=True)
     lookup = inputs.rate_lookup(spark, tables_dir)
     if keep:
         priced = vacancy_rows.priced_postings(p, lookup)

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salarium.operators.rates import stored_rate_lookup
 from salarium.sources.tables import CELL_COLUMNS, read_table
+from salarium.workspace import spread_thin_scan
 
 POSTING_FIELDS = ("name", "salary_from", "salary_to", "salary_currency", "area_name", "published_at")
 
 
-def postings(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, tables_dir, "postings", *columns)
+def postings(spark: SparkSession, tables_dir: str, *columns: str, spread: bool = False) -> DataFrame:
+    """The postings table.  ``spread`` hash-spreads a scan that came out in
+    fewer splits than the session has cores, for jobs whose per-row work
+    (rate join, regular expressions) outweighs one small shuffle."""
+    df = read_table(spark, tables_dir, "postings", *columns)
+    return spread_thin_scan(df, "published_at") if spread else df
 
 
 def cells(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ _OUT = "request_id bigint, profile string, year int, mean bigint, count bigint,
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS)
+    p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS, spread=True)
     priced = vacancy_rows.priced_postings(p, inputs.rate_lookup(spark, tables_dir))
     return priced.select(
         F.lower("name").alias("lname"),
