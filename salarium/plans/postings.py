@@ -3,7 +3,7 @@ currency and date summaries, and the city shares of the frame report.
 
 Each job takes the session and the folder of landed tables.  The SQL
 constants state the same results for DuckDB over the same tables and are
-used by the tests as independent references.
+used by the tests as independent checks.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Year sheets for every stored report request in one job.
 
 The request table is small and of fixed size, so its rows are read on
-the driver and turned into expressions: one scan of the postings computes
+the Spark driver and turned into expressions: one scan of the postings computes
 every request's counts and sums as conditional aggregates, grouped by the
 two year keys (local year for the frame rules, stored month's year for the
 database rules).  No posting is paired with a request row, so the work

@@ -1,4 +1,4 @@
-"""Reference values and defaults shared by every profile."""
+"""Fixed values and defaults shared by every profile."""
 
 from __future__ import annotations
 
