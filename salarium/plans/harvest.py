@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salarium.operators import harvest, vacancy_rows
 from salarium.plans import inputs
+from salarium.plans.frame import FRAME_SALARY_SQL, RATES_CTE_SQL
 from salarium.sources import api_pages
 from salarium.sources.csv_files import write_csv
 from salarium.workspace import new_dir
@@ -62,6 +63,10 @@ WHERE c.cut IS NULL OR f.page_no < c.cut"""
 
 HARVEST_PAGES_SQL = _KEPT_SQL.format(parsed=PARSED_PAGES_SQL, cond="reported_pages IS NOT NULL")
 
+# Kept pages of every run when any JSON object body counts as usable.
+KEPT_ANY_JSON_SQL = _KEPT_SQL.format(parsed=PARSED_PAGES_SQL, cond="is_json")
+ITEM_COLUMNS_SQL = _ITEM_COLUMNS_SQL
+
 
 def harvest_recent_postings(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
     """Flat six-column postings of one harvest run (the first run by id when
@@ -137,3 +142,14 @@ SELECT f.run_id, k.slices, f.fetches, k.distinct_pages, k.repeated_fetches, f.er
        CAST(coalesce(it.items, 0) AS BIGINT) AS items
 FROM f JOIN k USING (run_id) LEFT JOIN m USING (run_id) LEFT JOIN kp USING (run_id) LEFT JOIN it USING (run_id)
 """
+
+
+HARVEST_TO_SALARIES_SQL = f"""
+WITH {RATES_CTE_SQL},
+     h AS ({HARVEST_RECENT_POSTINGS_SQL}),
+     priced AS (
+       SELECT h.*, h.salary_from AS lo, h.salary_to AS hi,
+              CASE WHEN h.salary_currency = 'RUR' THEN CAST(1 AS DOUBLE) ELSE r.rate END AS rate
+       FROM h LEFT JOIN rates r ON r.month = left(h.published_at, 7) AND r.currency = h.salary_currency)
+SELECT name, {FRAME_SALARY_SQL} AS salary, area_name, published_at FROM priced
+"""

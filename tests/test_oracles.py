@@ -69,6 +69,7 @@ DOCS_AND_PAGES = [
 
 WITH_STORED_RATES = [
     (rate_docs.build_rate_table, rate_docs.BUILD_RATE_TABLE_SQL),
+    (harvest.harvest_to_salaries, harvest.HARVEST_TO_SALARIES_SQL),
     (frame.normalise_postings, frame.NORMALISE_POSTINGS_SQL),
     (frame.monthly_rate_join, frame.MONTHLY_RATE_JOIN_SQL),
     (frame.salary_frame, frame.SALARY_FRAME_SQL),
