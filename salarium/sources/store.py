@@ -18,9 +18,19 @@ from pyspark.sql import functions as F
 _LOG = "_versions"
 
 
+def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows grouped by the partition columns into evenly sized write tasks.
+
+    Without it every write task would emit a file per partition value.  The
+    rebalance hint lets adaptive execution split large partition values
+    (recent years hold most postings) and merge small ones.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Create the table if missing, else append the rows to it."""
-    writer = df.write.mode("append")
+    writer = _balanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -33,7 +43,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """
     version = f"v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
     folder = f"{path}/{version}"
-    writer = df.write.mode("errorifexists")
+    writer = _balanced(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
