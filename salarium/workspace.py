@@ -50,16 +50,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def spread_thin_scan(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread rows over the session's cores when a scan came out in
-    fewer partitions than that (a small input stored as one row group).
+    """Hash-spread rows when a scan came out in fewer partitions than the
+    session has cores (a small input stored as one row group).
 
-    Large inputs already arrive in many splits and are returned unchanged,
-    so no shuffle is added where the scan is already parallel.
+    The shuffle takes no fixed partition count, so adaptive execution sizes
+    the partitions by the data.  Large inputs already arrive in many splits
+    and are returned unchanged, so no shuffle is added where the scan is
+    already parallel.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
         return df
-    return df.repartition(want, *keys) if keys else df.repartition(want)
+    return df.repartition(*keys) if keys else df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def new_dir(spark: SparkSession, name: str) -> str:
