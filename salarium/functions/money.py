@@ -69,10 +69,11 @@ def salary_frame(lo: Column, hi: Column, rate: Column) -> Column:
     """Monthly-rate salary: floor of the converted midpoint with two bounds,
     the converted single bound truncated toward zero with one, else null.
 
-    ``lo`` and ``hi`` must already have NaN turned into null.
+    ``lo`` and ``hi`` must already have NaN turned into null.  A value
+    outside the bigint range gives null rather than failing the job.
     """
     both = F.floor(rate * (lo + hi) / F.lit(2.0))
-    one = (rate * F.coalesce(lo, hi)).cast("long")
+    one = (rate * F.coalesce(lo, hi)).try_cast("long")
     return F.when(rate.isNull(), None).when(lo.isNotNull() & hi.isNotNull(), both).otherwise(one)
 
 
@@ -85,7 +86,7 @@ def salary_sql(lo: Column, hi: Column, rate: Column) -> Column:
     """Database-path salary: bounds, midpoint and rate through single
     precision, then midpoint x rate in double truncated toward zero."""
     mid = to_single(salary_midpoint(to_single(lo), to_single(hi)))
-    return (mid * to_single(rate)).cast("long")
+    return (mid * to_single(rate)).try_cast("long")
 
 
 def base_or_rate(code: Column, looked_up: Column) -> Column:
