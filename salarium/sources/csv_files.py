@@ -103,7 +103,7 @@ def csv_scan_typed(
     for name, type_name in types.items():
         col = null_tokens(F.col(f"`{name}`"), tokens)
         if type_name in ("bigint", "long", "int", "integer", "smallint"):
-            col = col.try_cast("double").cast(type_name)
+            col = col.try_cast("double").try_cast(type_name)
         elif type_name != "string":
             col = col.try_cast(type_name)
         out.append(col.alias(name))
