@@ -58,3 +58,15 @@ def match_suffix(name: Column, term: Column | str) -> Column:
 def suffix_on_folded(folded_name: Column, term: Column | str) -> Column:
     """``match_suffix`` for a title already passed through ``ascii_lower``."""
     return F.coalesce(F.like(folded_name, suffix_like_pattern(term)), F.lit(False))
+
+
+def region_key(c: Column | str) -> Column:
+    """A city or region name as it is compared: lower-cased, surrounding
+    spaces removed."""
+    return F.lower(F.trim(_as_column(c)))
+
+
+def in_region(area_name: Column, region: Column | str) -> Column:
+    """True when the posting's city is the region, whatever the case of
+    either; a null city or region never matches."""
+    return F.coalesce(region_key(area_name) == region_key(region), F.lit(False))

@@ -47,8 +47,9 @@ _MONTH_YEAR_SQL = (
 REPORT_ROWS_SQL = f"SELECT name, salary, area_name, published_at, {_MONTH_YEAR_SQL} AS year_text FROM ({STORED_ROWS_SQL})"
 
 
-def _stored(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
-    p = inputs.postings(spark, tables_dir, *keep, *inputs.POSTING_FIELDS, spread=True)
+def _stored(spark: SparkSession, tables_dir: str, *keep: str, region: str | None = None) -> DataFrame:
+    only = None if region is None else matching.in_region(F.col("area_name"), region)
+    p = inputs.postings(spark, tables_dir, *keep, *inputs.POSTING_FIELDS, spread=True, where=only)
     lookup = inputs.rate_lookup(spark, tables_dir)
     if keep:
         priced = vacancy_rows.priced_postings(p, lookup)
@@ -56,8 +57,8 @@ def _stored(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
     return vacancy_rows.stored_vacancies(p, lookup)
 
 
-def _report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vacancy_rows.with_month_year(_stored(spark, tables_dir))
+def _report_rows(spark: SparkSession, tables_dir: str, region: str | None = None) -> DataFrame:
+    return vacancy_rows.with_month_year(_stored(spark, tables_dir, region=region))
 
 
 def salary_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,8 +158,8 @@ FROM ({REPORT_ROWS_SQL}) WHERE year_text IS NOT NULL GROUP BY year_text
 """
 
 
-def _profession_stats(spark: SparkSession, tables_dir: str, term: str) -> DataFrame:
-    rows = _report_rows(spark, tables_dir).where(matching.match_suffix(F.col("name"), term))
+def _profession_stats(spark: SparkSession, tables_dir: str, term: str, region: str | None = None) -> DataFrame:
+    rows = _report_rows(spark, tables_dir, region).where(matching.match_suffix(F.col("name"), term))
     stats = year_stats.rounded_year_stats(rows)
     return stats.select("year", F.col("mean").cast("long").alias("mean"), "count")
 
@@ -169,10 +170,13 @@ def sql_profession_report(
     term: str = DEFAULT_TERM,
     first: int = FIRST_YEAR,
     last: int = LAST_YEAR,
+    region: str | None = None,
 ) -> DataFrame:
     """Yearly rounded mean and count of salaried postings whose title ends
-    like ``term``, zero-filled over ``first``..``last``."""
-    return year_stats.fill_years(spark, _profession_stats(spark, tables_dir, term), first, last)
+    like ``term``, zero-filled over ``first``..``last``; with ``region``,
+    over the postings of that city alone."""
+    stats = _profession_stats(spark, tables_dir, term, region)
+    return year_stats.fill_years(spark, stats, first, last)
 
 
 SQL_PROFESSION_REPORT_SQL = f"""

@@ -13,7 +13,7 @@ from salarium.functions import matching
 from salarium.operators import bundle, city_stats, rates, vacancy_rows, year_stats
 from salarium.plans import inputs
 from salarium.plans.postings import YEAR_SQL
-from salarium.settings import DEFAULT_PATTERN, TOP_K
+from salarium.settings import DEFAULT_PATTERN, DEFAULT_REGION, TOP_K
 from salarium.sources.csv_files import read_csv_text, write_csv
 from salarium.workspace import checkpointed, new_dir
 
@@ -53,8 +53,9 @@ SELECT name, {FRAME_SALARY_SQL} AS salary, area_name, published_at, vacancy_id,
 FROM priced"""
 
 
-def _frame_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS, spread=True)
+def _frame_rows(spark: SparkSession, tables_dir: str, region: str | None = None) -> DataFrame:
+    only = None if region is None else matching.in_region(F.col("area_name"), region)
+    p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS, spread=True, where=only)
     return vacancy_rows.frame_rows(p, inputs.rate_lookup(spark, tables_dir))
 
 
@@ -129,9 +130,12 @@ FROM ({FRAME_ROWS_SQL}) WHERE year IS NOT NULL AND m GROUP BY year
 """
 
 
-def frame_year_report(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Yearly mean salary and counts, overall and for a profession pattern."""
-    rows = _frame_rows(spark, tables_dir)
+def frame_year_report(
+    spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_PATTERN, region: str | None = None
+) -> DataFrame:
+    """Yearly mean salary and counts, overall and for a profession pattern;
+    with ``region``, over the postings of that city alone."""
+    rows = _frame_rows(spark, tables_dir, region)
     return year_stats.year_report(rows, matching.match_regex(F.col("name"), pattern))
 
 
@@ -146,6 +150,30 @@ FROM ({FRAME_ROWS_SQL}) WHERE year IS NOT NULL GROUP BY year
 """
 
 
+def region_year_report(
+    spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_PATTERN, region: str = DEFAULT_REGION
+) -> DataFrame:
+    """The yearly sheet of ``frame_year_report`` for one region: postings
+    whose city is ``region`` (case and surrounding spaces ignored), overall
+    and for the profession pattern.  Years without a posting in the region
+    give no row.  The city filter runs before the rate join, so only the
+    region's postings are priced."""
+    return frame_year_report(spark, tables_dir, pattern, region)
+
+
+REGION_YEAR_REPORT_SQL = f"""
+SELECT year,
+       CAST(floor(coalesce(sum(salary), 0) / count(*)) AS BIGINT) AS avg_salary,
+       CASE WHEN count_if(m) > 0
+            THEN CAST(floor(coalesce(sum(salary) FILTER (WHERE m), 0) / count_if(m)) AS BIGINT)
+            ELSE 0 END AS prof_avg_salary,
+       count(*) AS vacancies, count_if(m) AS prof_vacancies
+FROM ({FRAME_ROWS_SQL})
+WHERE year IS NOT NULL AND lower(trim(area_name)) = lower(trim('{DEFAULT_REGION}'))
+GROUP BY year
+"""
+
+
 def salary_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean salary per city, null salaries diluting the mean."""
     return city_stats.salary_by_city(_frame_rows(spark, tables_dir))

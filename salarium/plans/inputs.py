@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from salarium.operators.rates import stored_rate_lookup
 from salarium.sources.tables import CELL_COLUMNS, read_table
@@ -11,11 +11,16 @@ from salarium.workspace import spread_thin_scan
 POSTING_FIELDS = ("name", "salary_from", "salary_to", "salary_currency", "area_name", "published_at")
 
 
-def postings(spark: SparkSession, tables_dir: str, *columns: str, spread: bool = False) -> DataFrame:
-    """The postings table.  ``spread`` hash-spreads a scan that came out in
-    fewer splits than the session has cores, for jobs whose per-row work
-    (rate join, regular expressions) outweighs one small shuffle."""
+def postings(
+    spark: SparkSession, tables_dir: str, *columns: str, spread: bool = False, where: Column | None = None
+) -> DataFrame:
+    """The postings table, optionally only the rows ``where`` holds.
+    ``spread`` hash-spreads a scan that came out in fewer splits than the
+    session has cores, for jobs whose per-row work (rate join, regular
+    expressions) outweighs one small shuffle; the filter runs first."""
     df = read_table(spark, tables_dir, "postings", *columns)
+    if where is not None:
+        df = df.where(where)
     return spread_thin_scan(df, "published_at") if spread else df
 
 

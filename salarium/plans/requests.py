@@ -8,6 +8,9 @@ database rules).  No posting is paired with a request row, so the work
 grows with postings x requests evaluated in place, not with a join
 product.  Requests are taken in chunks so a long request list splits into
 a few scans instead of one huge projection.
+
+The regional variant scopes each request's counts to the postings of its
+stored region, after dropping postings outside every requested region.
 """
 
 from __future__ import annotations
@@ -26,14 +29,19 @@ from salarium.workspace import checkpointed
 REQUESTS_PER_SCAN = 48
 
 _OUT = "request_id bigint, profile string, year int, mean bigint, count bigint, prof_mean bigint, prof_count bigint"
+_REGION_OUT = (
+    "request_id bigint, profile string, region string, year int, mean bigint, count bigint, "
+    "prof_mean bigint, prof_count bigint"
+)
 
 
-def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS, spread=True)
+def _rows(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS, spread=True, where=where)
     priced = vacancy_rows.priced_postings(p, inputs.rate_lookup(spark, tables_dir))
     return priced.select(
         F.lower("name").alias("lname"),
         matching.ascii_lower(F.col("name")).alias("aname"),
+        matching.region_key(F.col("area_name")).alias("akey"),
         vacancy_rows.frame_salary().alias("fsal"),
         vacancy_rows.sql_salary().alias("ssal"),
         dates.local_year(F.col("published_at")).alias("fyear"),
@@ -41,15 +49,31 @@ def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _chunk_report(spark: SparkSession, rows: DataFrame, chunk: list) -> DataFrame:
+def _scope(request, scoped: bool) -> Column:
+    """Rows a request reports on: its region's postings, or all of them."""
+    if not scoped:
+        return F.lit(True)
+    return F.col("akey") == matching.region_key(F.lit(request["region"]))
+
+
+def _chunk_report(spark: SparkSession, rows: DataFrame, chunk: list, scoped: bool = False) -> DataFrame:
     frame = [r for r in chunk if r["profile"] == "frame"]
     sql = [r for r in chunk if r["profile"] == "sql"]
-    aggs: list[Column] = [F.count(F.lit(1)).alias("n_all"), F.sum("fsal").alias("s_all")]
+    aggs: list[Column] = []
     for r in frame:
-        m = matching.regex_on_lowered(F.col("lname"), r["profession"])
-        aggs += [F.count_if(m).alias(f"fn_{r['request_id']}"), F.sum(F.when(m, F.col("fsal"))).alias(f"fs_{r['request_id']}")]
+        rid = r["request_id"]
+        base = _scope(r, scoped)
+        m = base & matching.regex_on_lowered(F.col("lname"), r["profession"])
+        # Unscoped requests share one base count and sum: equal aggregates
+        # are computed once.
+        aggs += [
+            F.count_if(base).alias(f"fa_{rid}"),
+            F.sum(F.when(base, F.col("fsal"))).alias(f"fb_{rid}"),
+            F.count_if(m).alias(f"fn_{rid}"),
+            F.sum(F.when(m, F.col("fsal"))).alias(f"fs_{rid}"),
+        ]
     for r in sql:
-        m = matching.suffix_on_folded(F.col("aname"), r["profession"])
+        m = _scope(r, scoped) & matching.suffix_on_folded(F.col("aname"), r["profession"])
         aggs += [
             F.count_if(m).alias(f"sr_{r['request_id']}"),
             F.count(F.when(m, F.col("ssal"))).alias(f"sk_{r['request_id']}"),
@@ -61,17 +85,18 @@ def _chunk_report(spark: SparkSession, rows: DataFrame, chunk: list) -> DataFram
     parts = []
     if frame:
         per_year = keyed.where(F.col("fyear").isNotNull()).groupBy(F.col("fyear").alias("year")).agg(
-            *(F.sum(c).alias(c) for c in keyed.columns if c in ("n_all", "s_all") or c.startswith("f"))
+            *(F.sum(c).alias(c) for c in keyed.columns if c[:3] in ("fa_", "fb_", "fn_", "fs_"))
         )
         entries = [
             F.struct(
                 F.lit(r["request_id"]).cast("long").alias("request_id"),
                 F.lit("frame").alias("profile"),
-                floored_mean(F.col("s_all"), F.col("n_all")).alias("mean"),
-                F.col("n_all").alias("count"),
+                F.lit(r["region"]).cast("string").alias("region"),
+                floored_mean(F.col(f"fb_{r['request_id']}"), F.col(f"fa_{r['request_id']}")).alias("mean"),
+                F.col(f"fa_{r['request_id']}").alias("count"),
                 floored_mean(F.col(f"fs_{r['request_id']}"), F.col(f"fn_{r['request_id']}")).alias("prof_mean"),
                 F.col(f"fn_{r['request_id']}").alias("prof_count"),
-                F.lit(True).alias("keep"),
+                (F.col(f"fa_{r['request_id']}") > 0).alias("keep"),
             )
             for r in frame
         ]
@@ -93,6 +118,7 @@ def _chunk_report(spark: SparkSession, rows: DataFrame, chunk: list) -> DataFram
                 F.struct(
                     F.lit(rid).cast("long").alias("request_id"),
                     F.lit("sql").alias("profile"),
+                    F.lit(r["region"]).cast("string").alias("region"),
                     mean.alias("mean"),
                     k.alias("count"),
                     mean.alias("prof_mean"),
@@ -104,9 +130,11 @@ def _chunk_report(spark: SparkSession, rows: DataFrame, chunk: list) -> DataFram
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
+    region = [F.col("e.region").alias("region")] if scoped else []
     return out.where("e.keep").select(
         F.col("e.request_id").alias("request_id"),
         F.col("e.profile").alias("profile"),
+        *region,
         F.col("year").cast("int").alias("year"),
         F.col("e.mean").cast("long").alias("mean"),
         F.col("e.count").cast("long").alias("count"),
@@ -115,21 +143,51 @@ def _chunk_report(spark: SparkSession, rows: DataFrame, chunk: list) -> DataFram
     )
 
 
-def multi_profession_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Year sheets of every stored request with a profession, each under its
-    own profile's rules ('frame' or 'sql'); 'strict' requests give no rows.
-    The region is stored with the request and not applied."""
-    requests = (
-        read_table(spark, tables_dir, "report_requests", "request_id", "profession", "profile")
-        .where(F.col("profession").isNotNull() & F.col("profile").isin("frame", "sql"))
+def _requests(spark: SparkSession, tables_dir: str, regional: bool) -> list:
+    """Stored requests a report can run: a profession and the 'frame' or
+    'sql' profile, and for regional reports a region that is not blank."""
+    wanted = F.col("profession").isNotNull() & F.col("profile").isin("frame", "sql")
+    if regional:
+        wanted = wanted & F.coalesce(matching.region_key(F.col("region")) != "", F.lit(False))
+    return (
+        read_table(spark, tables_dir, "report_requests", "request_id", "profession", "profile", "region")
+        .where(wanted)
         .orderBy("request_id")
         .collect()
     )
-    if not requests:
-        return spark.createDataFrame([], _OUT)
-    rows = _rows(spark, tables_dir)
+
+
+def _report(spark: SparkSession, rows: DataFrame, requests: list, scoped: bool) -> DataFrame:
     chunks = [requests[i : i + REQUESTS_PER_SCAN] for i in range(0, len(requests), REQUESTS_PER_SCAN)]
-    out = _chunk_report(spark, rows, chunks[0])
+    out = _chunk_report(spark, rows, chunks[0], scoped)
     for chunk in chunks[1:]:
-        out = out.unionByName(_chunk_report(spark, rows, chunk))
+        out = out.unionByName(_chunk_report(spark, rows, chunk, scoped))
     return out
+
+
+def multi_profession_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year sheets of every stored request with a profession, each under its
+    own profile's rules ('frame' or 'sql'); 'strict' requests give no rows.
+    The region is stored with the request and not applied."""
+    requests = _requests(spark, tables_dir, regional=False)
+    if not requests:
+        return spark.createDataFrame([], _OUT)
+    return _report(spark, _rows(spark, tables_dir), requests, scoped=False)
+
+
+def region_request_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year sheets of every stored request with a profession and a region,
+    each over its region's postings alone (city and region compared without
+    case or surrounding spaces) and under its own profile's rules: 'frame'
+    as ``region_year_report``, 'sql' as ``sql_profession_report`` of the
+    region.  Requests without a region, and 'strict' ones, give no rows.
+
+    Postings outside every requested region are dropped right after the
+    scan, before any rate is looked up.
+    """
+    requests = _requests(spark, tables_dir, regional=True)
+    if not requests:
+        return spark.createDataFrame([], _REGION_OUT)
+    regions = sorted({r["region"] for r in requests})
+    wanted = matching.region_key(F.col("area_name")).isin([matching.region_key(F.lit(x)) for x in regions])
+    return _report(spark, _rows(spark, tables_dir, where=wanted), requests, scoped=True)

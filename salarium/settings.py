@@ -27,6 +27,9 @@ REPORT_CODES: tuple[str, ...] = ("USD", "EUR", "KZT", "UAH", "BYR")
 DEFAULT_TERM = "Программист"
 DEFAULT_PATTERN = "Программист|IT|Senior|Middle|Junior|Аналитик"
 
+# Default region of the regional year sheet.
+DEFAULT_REGION = "Москва"
+
 # Label of the remainder slice of the city share pie chart ("others").
 OTHERS_LABEL = "Другие"
 

@@ -91,3 +91,42 @@ def test_strict_report_sheets_agree_with_parts(spark, small_dir):
     assert {r["year"]: r["avg_salary"] for r in years.collect()} == a
     assert cols == ["year", "avg_salary", "prof_avg_salary", "vacancies", "prof_vacancies"]
     assert years.where(F.col("vacancies") <= 0).count() == 0
+
+
+def test_region_requests_equal_each_regional_report_alone(spark, small_dir):
+    got = collections.defaultdict(set)
+    for r in requests.region_request_reports(spark, small_dir).collect():
+        got[r["request_id"]].add(
+            (r["profile"], r["region"], r["year"], r["mean"], r["count"], r["prof_mean"], r["prof_count"])
+        )
+    expected_ids = set()
+    for q in read_table(spark, small_dir, "report_requests").collect():
+        region = q["region"]
+        if q["profession"] is None or q["profile"] not in ("frame", "sql") or not (region or "").strip():
+            assert q["request_id"] not in got
+            continue
+        expected_ids.add(q["request_id"])
+        if q["profile"] == "frame":
+            alone = frame.region_year_report(spark, small_dir, pattern=q["profession"], region=region).collect()
+            want = {
+                ("frame", region, r["year"], r["avg_salary"], r["vacancies"], r["prof_avg_salary"], r["prof_vacancies"])
+                for r in alone
+            }
+        else:
+            alone = database.sql_profession_report(spark, small_dir, term=q["profession"], region=region).collect()
+            want = {("sql", region, r["year"], r["mean"], r["count"], r["mean"], r["count"]) for r in alone}
+        assert got[q["request_id"]] == want, q["request_id"]
+    assert set(got) == expected_ids
+
+
+def test_region_report_counts_only_the_region(spark, small_dir):
+    # Region names are matched without case or surrounding spaces.
+    upper = {r["year"]: r for r in frame.region_year_report(spark, small_dir, region="  МОСКВА ").collect()}
+    plain = {r["year"]: r for r in frame.region_year_report(spark, small_dir, region="Москва").collect()}
+    assert upper == plain
+    p = read_table(spark, small_dir, "postings", "area_name", "published_at")
+    moscow = p.where(F.lower(F.col("area_name")) == "москва").where(F.col("published_at").rlike("^[0-9]{4}"))
+    want = {r["y"]: r["n"] for r in moscow.groupBy(F.substring("published_at", 1, 4).cast("int").alias("y")).count()
+            .withColumnRenamed("count", "n").collect()}
+    assert {y: r["vacancies"] for y, r in plain.items()} == want
+    assert frame.region_year_report(spark, small_dir, region="no such city").count() == 0

@@ -77,6 +77,7 @@ WITH_STORED_RATES = [
     (frame.salary_by_year_frame, frame.SALARY_BY_YEAR_FRAME_SQL),
     (frame.profession_by_year_frame, frame.PROFESSION_BY_YEAR_FRAME_SQL),
     (frame.frame_year_report, frame.FRAME_YEAR_REPORT_SQL),
+    (frame.region_year_report, frame.REGION_YEAR_REPORT_SQL),
     (frame.salary_by_city, frame.SALARY_BY_CITY_SQL),
     (frame.top_salary_cities_frame, frame.TOP_SALARY_CITIES_FRAME_SQL),
     (frame.frame_city_report, frame.FRAME_CITY_REPORT_SQL),
