@@ -50,5 +50,7 @@ TOP_K = 10
 # Tokens read as missing in inferred and typed CSV scans.
 NA_TOKENS: tuple[str, ...] = ("NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A")
 
-# Largest lookup table (rows) that may be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest lookup table (rows) that may be broadcast to every executor.  A
+# (month, currency, rate) row takes about 50 bytes, so this is about 12 MB;
+# the real table (months x reported codes) is a few thousand rows.
+BROADCAST_MAX_ROWS = 250_000

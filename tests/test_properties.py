@@ -65,3 +65,18 @@ def test_bundle_equals_separate_series(spark, small_dir):
         "year", "avg_salary", F.col("prof_avg_salary"), F.col("n").alias("vacancies"), F.col("prof_n").alias("prof_vacancies")
     )
     assert spark_rows(years) == spark_rows(frame.frame_year_report(spark, small_dir).select(*years.columns))
+
+
+def test_rate_join_by_shuffle_gives_the_same_rows(spark, small_dir, monkeypatch):
+    p = inputs.postings(spark, small_dir, *inputs.POSTING_FIELDS)
+    broadcast = year_stats.salary_by_year(vacancy_rows.frame_rows(p, inputs.rate_lookup(spark, small_dir)))
+    want = spark_rows(broadcast)
+    # A lookup above the size limit is joined by shuffle instead.
+    monkeypatch.setattr(rates, "BROADCAST_MAX_ROWS", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = year_stats.salary_by_year(vacancy_rows.frame_rows(p, inputs.rate_lookup(spark, small_dir)))
+        assert spark_rows(shuffled) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
