@@ -1,16 +1,20 @@
 """Year sheets for every stored report request in one job.
 
 The request table is small and of fixed size, so its rows are read on
-the Spark driver and turned into expressions: one scan of the postings computes
-every request's counts and sums as conditional aggregates, grouped by the
-two year keys (local year for the frame rules, stored month's year for the
-database rules).  No posting is paired with a request row, so the work
-grows with postings x requests evaluated in place, not with a join
-product.  Requests are taken in chunks so a long request list splits into
-a few scans instead of one huge projection.
-
-The regional variant scopes each request's counts to the postings of its
-stored region, after dropping postings outside every requested region.
+the Spark driver and turned into expressions.  The postings are read once
+and grouped by title and the two year keys (local year for the frame
+rules, stored month's year for the database rules), with partial sums
+combined before the shuffle.  Titles repeat a great deal, so every
+request's match is then evaluated once per distinct title and year, as a
+conditional aggregate grouped by the two year keys.  No posting is paired
+with a request row, so the work does not grow with a join product.
+Requests are taken in chunks so a long request list splits into a few
+passes over the grouped table (written once to the checkpoint folder)
+instead of one huge projection.
+
+The regional variant keeps the city in the grouping and scopes each
+request's counts to the postings of its stored region, after dropping
+postings outside every requested region.
 """
 
 from __future__ import annotations
@@ -35,18 +39,38 @@ _REGION_OUT = (
 )
 
 
-def _rows(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+def _rows(spark: SparkSession, tables_dir: str, where: Column | None = None, scoped: bool = False) -> DataFrame:
+    """Postings grouped by title and the two year keys (and the city, for
+    regional reports): row count, sum of frame salaries, count and sum of
+    database salaries.  Titles repeat a great deal, so every request's
+    pattern is then tried once per distinct title and year instead of once
+    per posting; the grouping combines partial sums before its shuffle, so a
+    very common title never lands on one task whole."""
     p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS, spread=True, where=where)
     priced = vacancy_rows.priced_postings(p, inputs.rate_lookup(spark, tables_dir))
-    return priced.select(
-        F.lower("name").alias("lname"),
-        matching.ascii_lower(F.col("name")).alias("aname"),
-        matching.region_key(F.col("area_name")).alias("akey"),
-        vacancy_rows.frame_salary().alias("fsal"),
-        vacancy_rows.sql_salary().alias("ssal"),
+    keys = [
+        F.col("name"),
         dates.local_year(F.col("published_at")).alias("fyear"),
         dates.year_of_month(F.col("month")).cast("int").alias("syear"),
+    ]
+    if scoped:
+        keys.append(matching.region_key(F.col("area_name")).alias("akey"))
+    per_title = priced.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(vacancy_rows.frame_salary()).alias("fsal"),
+        F.count(vacancy_rows.sql_salary()).alias("sn"),
+        F.sum(vacancy_rows.sql_salary()).alias("ssal"),
     )
+    return per_title.select(
+        "*",
+        F.lower("name").alias("lname"),
+        matching.ascii_lower(F.col("name")).alias("aname"),
+    )
+
+
+def _rows_where(cond: Column) -> Column:
+    """Postings of the title groups where ``cond`` holds (0 when none)."""
+    return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0).cast("long"))
 
 
 def _scope(request, scoped: bool) -> Column:
@@ -67,16 +91,16 @@ def _chunk_report(spark: SparkSession, rows: DataFrame, chunk: list, scoped: boo
         # Unscoped requests share one base count and sum: equal aggregates
         # are computed once.
         aggs += [
-            F.count_if(base).alias(f"fa_{rid}"),
+            _rows_where(base).alias(f"fa_{rid}"),
             F.sum(F.when(base, F.col("fsal"))).alias(f"fb_{rid}"),
-            F.count_if(m).alias(f"fn_{rid}"),
+            _rows_where(m).alias(f"fn_{rid}"),
             F.sum(F.when(m, F.col("fsal"))).alias(f"fs_{rid}"),
         ]
     for r in sql:
         m = _scope(r, scoped) & matching.suffix_on_folded(F.col("aname"), r["profession"])
         aggs += [
-            F.count_if(m).alias(f"sr_{r['request_id']}"),
-            F.count(F.when(m, F.col("ssal"))).alias(f"sk_{r['request_id']}"),
+            _rows_where(m).alias(f"sr_{r['request_id']}"),
+            F.sum(F.when(m, F.col("sn"))).alias(f"sk_{r['request_id']}"),
             F.sum(F.when(m, F.col("ssal"))).alias(f"st_{r['request_id']}"),
         ]
     # One row per (local year, stored month's year): a few dozen rows, read
@@ -159,6 +183,8 @@ def _requests(spark: SparkSession, tables_dir: str, regional: bool) -> list:
 
 def _report(spark: SparkSession, rows: DataFrame, requests: list, scoped: bool) -> DataFrame:
     chunks = [requests[i : i + REQUESTS_PER_SCAN] for i in range(0, len(requests), REQUESTS_PER_SCAN)]
+    if len(chunks) > 1:
+        rows = checkpointed(rows)
     out = _chunk_report(spark, rows, chunks[0], scoped)
     for chunk in chunks[1:]:
         out = out.unionByName(_chunk_report(spark, rows, chunk, scoped))
@@ -190,4 +216,4 @@ def region_request_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], _REGION_OUT)
     regions = sorted({r["region"] for r in requests})
     wanted = matching.region_key(F.col("area_name")).isin([matching.region_key(F.lit(x)) for x in regions])
-    return _report(spark, _rows(spark, tables_dir, where=wanted), requests, scoped=True)
+    return _report(spark, _rows(spark, tables_dir, where=wanted, scoped=True), requests, scoped=True)

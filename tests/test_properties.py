@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from salarium.operators import latest, rates, vacancy_rows, year_stats
-from salarium.plans import frame, inputs, postings, rate_docs
+from salarium.plans import frame, inputs, postings, rate_docs, requests
 from salarium.sources import store
 from salarium.workspace import new_dir
 from tests.oracle import spark_rows
@@ -80,3 +80,11 @@ def test_rate_join_by_shuffle_gives_the_same_rows(spark, small_dir, monkeypatch)
         assert spark_rows(shuffled) == want
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_request_chunks_change_nothing(spark, small_dir, monkeypatch):
+    one_pass = spark_rows(requests.multi_profession_reports(spark, small_dir))
+    regional = spark_rows(requests.region_request_reports(spark, small_dir))
+    monkeypatch.setattr(requests, "REQUESTS_PER_SCAN", 7)
+    assert spark_rows(requests.multi_profession_reports(spark, small_dir)) == one_pass
+    assert spark_rows(requests.region_request_reports(spark, small_dir)) == regional
