@@ -21,7 +21,7 @@ def postings(
     df = read_table(spark, tables_dir, "postings", *columns)
     if where is not None:
         df = df.where(where)
-    return spread_thin_scan(df, "published_at") if spread else df
+    return spread_thin_scan(df) if spread else df
 
 
 def cells(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,18 +49,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread_thin_scan(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread rows when a scan came out in fewer partitions than the
-    session has cores (a small input stored as one row group).
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread rows when a scan came out in fewer partitions than the session
+    has cores (a small input stored as one row group).
 
-    The shuffle takes no fixed partition count, so adaptive execution sizes
-    the partitions by the data.  Large inputs already arrive in many splits
-    and are returned unchanged, so no shuffle is added where the scan is
-    already parallel.
+    The spread is round-robin (a rebalance with no key), so no value, however
+    common, can pile its rows onto one task, and adaptive execution sizes the
+    partitions by the data.  Large inputs already arrive in many splits and
+    are returned unchanged, so no shuffle is added where the scan is already
+    parallel.
     """
     if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
         return df
-    return df.repartition(*keys) if keys else df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return df.hint("rebalance")
 
 
 def new_dir(spark: SparkSession, name: str) -> str:

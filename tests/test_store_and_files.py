@@ -76,10 +76,10 @@ def test_typed_scan_binds_by_name(spark):
 
 def test_spread_and_checkpoint_keep_rows(spark):
     df = spark.range(100).select(F.col("id"), (F.col("id") % 7).alias("k"))
-    spread = spread_thin_scan(df.coalesce(1), "k")
+    spread = spread_thin_scan(df.coalesce(1))
     assert sorted(r["id"] for r in spread.collect()) == list(range(100))
     many = df.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_thin_scan(many, "k") is many
+    assert spread_thin_scan(many) is many
     kept = checkpointed(df.groupBy("k").count())
     assert kept.agg(F.sum("count")).first()[0] == 100
 
