@@ -15,8 +15,8 @@ def postings(
     spark: SparkSession, tables_dir: str, *columns: str, spread: bool = False, where: Column | None = None
 ) -> DataFrame:
     """The postings table, optionally only the rows ``where`` holds.
-    ``spread`` hash-spreads a scan that came out in fewer splits than the
-    session has cores, for jobs whose per-row work (rate join, regular
+    ``spread`` spreads a scan that came out in fewer splits than the session
+    has cores round-robin, for jobs whose per-row work (rate join, regular
     expressions) outweighs one small shuffle; the filter runs first."""
     df = read_table(spark, tables_dir, "postings", *columns)
     if where is not None:
