@@ -53,8 +53,15 @@ SELECT name, {FRAME_SALARY_SQL} AS salary, area_name, published_at, vacancy_id,
 FROM priced"""
 
 
-def _frame_rows(spark: SparkSession, tables_dir: str, region: str | None = None) -> DataFrame:
+def _frame_rows(
+    spark: SparkSession, tables_dir: str, region: str | None = None, pattern: str | None = None
+) -> DataFrame:
+    """Frame rows, optionally only those of one region or whose title
+    matches a pattern; the filters run before any rate is looked up."""
     only = None if region is None else matching.in_region(F.col("area_name"), region)
+    if pattern is not None:
+        title = matching.match_regex(F.col("name"), pattern)
+        only = title if only is None else only & title
     p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS, spread=True, where=only)
     return vacancy_rows.frame_rows(p, inputs.rate_lookup(spark, tables_dir))
 
@@ -218,6 +225,39 @@ FROM a JOIN b ON a.rank = b.rank
 """
 
 
+def profession_city_report(
+    spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_PATTERN, k: int = TOP_K
+) -> DataFrame:
+    """The city sheet of ``frame_city_report`` for one profession: ten
+    best-paying and ten largest cities among postings whose title matches
+    ``pattern``, a city qualifying with more than one percent of those
+    postings that have a city."""
+    cities = checkpointed(city_stats.city_sums(_frame_rows(spark, tables_dir, pattern=pattern)))
+    return city_stats.side_by_side(
+        city_stats.top_salary_frame_of(cities, k), city_stats.top_share_frame_of(cities, k)
+    )
+
+
+_PROFESSION_CITY_SUMS_SQL = f"""
+SELECT area_name, n, avg_salary, CAST(n AS DOUBLE) / total AS share, total FROM (
+  SELECT area_name, count(*) AS n, CAST(floor(coalesce(sum(salary), 0) / count(*)) AS BIGINT) AS avg_salary,
+         sum(count(*)) OVER () AS total
+  FROM ({FRAME_ROWS_SQL}) WHERE area_name IS NOT NULL AND m GROUP BY area_name)
+"""
+
+PROFESSION_CITY_REPORT_SQL = f"""
+WITH a AS (SELECT CAST(row_number() OVER (ORDER BY avg_salary DESC, area_name) AS INTEGER) AS rank,
+                  area_name, avg_salary
+           FROM ({_PROFESSION_CITY_SUMS_SQL}) WHERE n * 100 > total
+           ORDER BY avg_salary DESC, area_name LIMIT {TOP_K}),
+     b AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, area_name) AS INTEGER) AS rank, area_name, share
+           FROM ({_PROFESSION_CITY_SUMS_SQL}) WHERE n * 100 > total
+           ORDER BY n DESC, area_name LIMIT {TOP_K})
+SELECT a.rank, a.area_name AS salary_city, a.avg_salary, b.area_name AS share_city, b.share
+FROM a JOIN b ON a.rank = b.rank
+"""
+
+
 def statistics_bundle(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Year, city and whole-table series of the frame report in one result."""
     rows = _frame_rows(spark, tables_dir)

@@ -81,6 +81,7 @@ WITH_STORED_RATES = [
     (frame.salary_by_city, frame.SALARY_BY_CITY_SQL),
     (frame.top_salary_cities_frame, frame.TOP_SALARY_CITIES_FRAME_SQL),
     (frame.frame_city_report, frame.FRAME_CITY_REPORT_SQL),
+    (frame.profession_city_report, frame.PROFESSION_CITY_REPORT_SQL),
     (frame.statistics_bundle, frame.STATISTICS_BUNDLE_SQL),
     (frame.csv_sink, frame.CSV_SINK_SQL),
     (database.salary_sql, database.SALARY_SQL_SQL),
