@@ -3,6 +3,7 @@ running their parts one by one."""
 
 import collections
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -130,3 +131,29 @@ def test_region_report_counts_only_the_region(spark, small_dir):
             .withColumnRenamed("count", "n").collect()}
     assert {y: r["vacancies"] for y, r in plain.items()} == want
     assert frame.region_year_report(spark, small_dir, region="no such city").count() == 0
+
+
+def test_profession_city_report_against_plain_python(spark, small_dir):
+    pattern = "Developer|Разработчик"
+    rows = frame.normalise_postings(spark, small_dir).collect()
+    cities = collections.defaultdict(lambda: [0, 0])
+    for r in rows:
+        if r["name"] is None or r["area_name"] is None or not re.search(pattern.lower(), r["name"].lower()):
+            continue
+        cities[r["area_name"]][0] += 1
+        cities[r["area_name"]][1] += r["salary"] or 0
+    total = sum(n for n, _ in cities.values())
+    ok = {c: v for c, v in cities.items() if v[0] * 100 > total}
+    by_pay = sorted(ok, key=lambda c: (-(ok[c][1] // ok[c][0]), c))[:10]
+    by_size = sorted(ok, key=lambda c: (-ok[c][0], c))[:10]
+    want = [
+        (i + 1, a, ok[a][1] // ok[a][0], b, ok[b][0] / total)
+        for i, (a, b) in enumerate(zip(by_pay, by_size))
+    ]
+    got = sorted(
+        (r["rank"], r["salary_city"], r["avg_salary"], r["share_city"], r["share"])
+        for r in frame.profession_city_report(spark, small_dir, pattern=pattern).collect()
+    )
+    assert len(want) > 0
+    assert [g[:4] for g in got] == [w[:4] for w in want]
+    assert all(math.isclose(g[4], w[4]) for g, w in zip(got, want))
