@@ -28,3 +28,11 @@ def test_ranking_is_top_k(spark, small_dir):
     df = postings.top_share_cities_frame(spark, small_dir)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in text or "Limit" in text
+
+
+def test_region_filter_runs_before_the_rate_join(spark, small_dir):
+    text = plan_text(frame.region_year_report(spark, small_dir, region="Москва"))
+    # The plan prints parents first: a filter below the join comes after it.
+    assert "москва" in text
+    assert text.index("москва") > text.index("BroadcastHashJoin")
+    assert "EvalPython" not in text
