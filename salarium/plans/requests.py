@@ -30,7 +30,7 @@ from salarium.settings import FIRST_YEAR, LAST_YEAR
 from salarium.sources.tables import read_table
 from salarium.workspace import checkpointed
 
-REQUESTS_PER_SCAN = 48
+REQUESTS_PER_PASS = 48
 
 _OUT = "request_id bigint, profile string, year int, mean bigint, count bigint, prof_mean bigint, prof_count bigint"
 _REGION_OUT = (
@@ -182,7 +182,7 @@ def _requests(spark: SparkSession, tables_dir: str, regional: bool) -> list:
 
 
 def _report(spark: SparkSession, rows: DataFrame, requests: list, scoped: bool) -> DataFrame:
-    chunks = [requests[i : i + REQUESTS_PER_SCAN] for i in range(0, len(requests), REQUESTS_PER_SCAN)]
+    chunks = [requests[i : i + REQUESTS_PER_PASS] for i in range(0, len(requests), REQUESTS_PER_PASS)]
     if len(chunks) > 1:
         rows = checkpointed(rows)
     out = _chunk_report(spark, rows, chunks[0], scoped)

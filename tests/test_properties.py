@@ -85,6 +85,6 @@ def test_rate_join_by_shuffle_gives_the_same_rows(spark, small_dir, monkeypatch)
 def test_request_chunks_change_nothing(spark, small_dir, monkeypatch):
     one_pass = spark_rows(requests.multi_profession_reports(spark, small_dir))
     regional = spark_rows(requests.region_request_reports(spark, small_dir))
-    monkeypatch.setattr(requests, "REQUESTS_PER_SCAN", 7)
+    monkeypatch.setattr(requests, "REQUESTS_PER_PASS", 7)
     assert spark_rows(requests.multi_profession_reports(spark, small_dir)) == one_pass
     assert spark_rows(requests.region_request_reports(spark, small_dir)) == regional
