@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salarium.llm.tables import map_rows, read_table
+from salarium.llm.tables import map_rows, read_table, with_text_results
 
 #: Hashed n-grams, their lengths, and training documents of each language.
 N_FEATURES, GRAM_LENGTHS, DOCS_PER_LANGUAGE = 1 << 16, (1, 2, 3), 600
@@ -178,19 +178,17 @@ def train_language_model(docs: DataFrame, docs_per_language: int = DOCS_PER_LANG
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with lang_pred and score (its probability).
+    """``docs`` with lang_pred and score (its probability), which replace columns of these names.
 
     The prediction sees the text alone.  A null text and one without a letter
     are undetermined with score 0.
     """
-    kept = docs.drop("lang_pred", "score")  # older columns of these names are replaced
-    names = kept.columns
 
-    def rows(batch: dict) -> list:
-        found = [model.predict(text) for text in batch["text"]]
-        return [*(batch[name] for name in names), [lang for lang, _ in found], [score for _, score in found]]
+    def results(texts: list) -> list:
+        found = [model.predict(text) for text in texts]
+        return [[lang for lang, _ in found], [score for _, score in found]]
 
-    return map_rows(kept, f"{kept.schema.simpleString()[7:-1]},lang_pred:string,score:double", rows)
+    return with_text_results(docs, "lang_pred string, score double", results)
 
 
 def is_held_out() -> Column:

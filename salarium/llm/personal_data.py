@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salarium.llm.tables import map_rows, read_table
+from salarium.llm.tables import map_rows, read_table, with_text_results
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -303,7 +303,6 @@ def redact(docs: DataFrame, labelled: Sequence[str] = LABELLED_LINES) -> DataFra
     All other columns stay; null and clean texts stay as they are.
     """
     tagger = trained_tagger(tuple(labelled))
-    names = docs.columns
 
     def clean(text: str | None, spans: dict[str, list[Span]]) -> str | None:
         done, parts = 0, []
@@ -313,12 +312,11 @@ def redact(docs: DataFrame, labelled: Sequence[str] = LABELLED_LINES) -> DataFra
             done = max(done, end)
         return "".join([*parts, text[done:]]) if parts else text
 
-    def rows(batch: dict) -> list:
-        found = find_spans([t or "" for t in batch["text"]], tagger)
-        batch["text"] = [clean(t, spans) for t, (_, spans) in zip(batch["text"], found, strict=True)]
-        return [batch[name] for name in names]
+    def results(texts: list) -> list:
+        found = find_spans([t or "" for t in texts], tagger)
+        return [[clean(t, spans) for t, (_, spans) in zip(texts, found, strict=True)]]
 
-    return map_rows(docs, docs.schema.simpleString()[7:-1], rows)
+    return with_text_results(docs, "text string", results)
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

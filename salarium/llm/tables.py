@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,7 +22,7 @@ def map_rows(df: DataFrame, schema: str, rows: Callable[[dict], list]) -> DataFr
     columns in the order of ``schema``.  One Arrow batch is held at a time,
     so memory does not depend on the size of a partition.
     """
-    arrow_schema = _arrow_schema(df.sparkSession, schema)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -34,8 +36,23 @@ def map_rows(df: DataFrame, schema: str, rows: Callable[[dict], list]) -> DataFr
     return df.mapInArrow(run, schema)
 
 
-def _arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
+def with_text_results(df: DataFrame, schema: str, results: Callable[[list], list]) -> DataFrame:
+    """``df`` with columns computed from the column ``text``.
 
-    return to_arrow_schema(StructType.fromDDL(schema))
+    ``results`` gets the texts of a batch and returns the columns of
+    ``schema``.  They replace columns of the same names; all others pass
+    through untouched.
+    """
+    new = StructType.fromDDL(schema)
+    kept = [f for f in df.schema if f.name not in new.names or f.name == "text"]
+    fields = [next((n for n in new if n.name == f.name), f) for f in kept]
+    fields += [n for n in new if n.name not in {f.name for f in kept}]
+    arrow_schema = to_arrow_schema(StructType(fields))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = dict(zip(new.names, results(batch.column("text").to_pylist()), strict=True))
+            columns = [pa.array(made[f.name], type=f.type) if f.name in made else batch.column(f.name) for f in arrow_schema]
+            yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+
+    return df.select([f.name for f in kept]).mapInArrow(run, StructType(fields))
