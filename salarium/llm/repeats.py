@@ -5,11 +5,14 @@ A text is a sequence of symbols (bytes or words).  Every window has an
 anchor: the short run inside it whose hash is smallest.  Equal windows have
 equal anchors, so only windows whose anchor occurs twice can repeat.  Around
 each such anchor the text is cut out (its context), contexts of one anchor
-meet in one task, and an index over them decides window by window.
+meet in one task, and an index over them decides window by window.  Copies
+within a batch are settled before the shuffle, so text that very many
+documents share does not pile up where its anchor is judged.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -96,18 +99,25 @@ def repeated_windows(
 
     placed = map_rows(texts, "anchor long, doc_id long, spot long", found)
     shared = placed.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    wanted = (
-        placed.join(shared, "anchor").groupBy("doc_id")
-        .agg(F.collect_list("anchor").alias("anchors"), F.collect_list("spot").alias("spots"))
-    )
+    wanted = placed.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("spot").alias("spots"))
 
     def cut(batch: dict) -> list:
+        """Contexts of a batch.  One that an earlier text of the batch has as
+        well is a repeat for certain; it goes on without symbols and anywhere."""
         out: list[list] = [[], [], [], []]
-        for doc_id, text, own, spots in zip(*(batch[c] for c in ("doc_id", "text", "anchors", "spots")), strict=True):
+        known: dict[bytes, int] = {}
+        texts = sorted(zip(batch["doc_id"], batch["text"], batch["spots"], strict=True), key=lambda row: row[0])
+        for doc_id, text, spots in texts:
             codes = symbols(text)
-            for anchor, spot in zip(own, spots, strict=True):
-                first, more = spot >> 16, (spot >> 8) & 255
-                row = (anchor, doc_id, spot, codes[first : first + more + window].tobytes())
+            for spot in sorted(spots):
+                first = spot >> 16
+                own = codes[first : first + ((spot >> 8) & 255) + window].tobytes()
+                if known.setdefault(own, doc_id) < doc_id:
+                    row = (hash((doc_id, spot)), doc_id, spot, b"")
+                else:
+                    at = first + (spot & 255)
+                    found = codes[at : at + run].tobytes()
+                    row = ((zlib.crc32(found) << 31) ^ zlib.adler32(found), doc_id, spot, own)
                 for column, value in zip(out, row, strict=True):
                     column.append(value)
         return out
@@ -121,20 +131,35 @@ def repeated_windows(
         current, group, out = None, [], []
         for batch in batches:
             for anchor, doc_id, spot, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                first = spot >> 16
+                last = first + ((spot >> 8) & 255)
+                if not own:
+                    out.append((doc_id, first, last))
+                    continue
                 if anchor != current:
-                    out += resolve(group) if len(group) > 1 else []
+                    out += _joined(resolve(group)) if len(group) > 1 else []
                     current, group = anchor, []
-                first = spot >> 16
-                group.append(Context(doc_id, first, first + ((spot >> 8) & 255), spot & 255, own))
+                group.append(Context(doc_id, first, last, spot & 255, own))
             if out:
                 yield _ranges(out, schema)
                 out = []
-        if len(group) > 1 and (out := resolve(group)):
+        if len(group) > 1 and (out := _joined(resolve(group))):
             yield _ranges(out, schema)
 
     return dealt.mapInArrow(resolved, "doc_id long, first long, last long")
 
 
+def _joined(ranges: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The same windows in as few ranges as possible."""
+    out: list[tuple[int, int, int]] = []
+    for doc_id, first, last in sorted(ranges):
+        if out and out[-1][0] == doc_id and first <= out[-1][2] + 1:
+            out[-1] = (doc_id, out[-1][1], max(out[-1][2], last))
+        else:
+            out.append((doc_id, first, last))
+    return out
+
+
 def _ranges(rows: list[tuple[int, int, int]], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, type=pa.int64()) for c in zip(*rows, strict=True)], schema=schema)
 

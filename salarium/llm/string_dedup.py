@@ -15,7 +15,7 @@ from salarium.llm.repeats import Context, remove_repeats
 from salarium.llm.tables import read_table
 
 #: Bytes of a repeated string, and of the runs by which strings find each other.
-STRING_BYTES, ANCHOR_BYTES = 100, 28
+STRING_BYTES, ANCHOR_BYTES = 100, 24
 
 
 def suffix_array(symbols: list[int]) -> list[int]:
