@@ -28,14 +28,22 @@ def fixed_rate(code: Column) -> Column:
     return F.try_element_at(_code_map((c, rate) for c, _, rate in FIXED_CURRENCIES), code)
 
 
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def nan_to_null(c: Column) -> Column:
     """A double column with NaN turned into null."""
     return F.when(~F.isnan(c), c)
 
 
 def text_to_double(c: Column) -> Column:
-    """Trimmed text as a double; null if it is not a finite number."""
-    x = F.trim(c).try_cast("double")
+    """Trimmed text as a double; null if it is not a finite number.
+
+    The pattern keeps out what a cast would take as well, such as the type
+    suffix of ``100d``.
+    """
+    text = F.trim(c)
+    x = F.when(text.rlike(_NUMBER), text.try_cast("double"))
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
@@ -52,7 +60,7 @@ def to_roubles(value: Column, nominal: Column, amount: Column | float = 1.0) ->
 
 def floor_div(total: Column, n: Column) -> Column:
     """Exact integer floor of total / n for integral columns (Python's //)."""
-    return ((total - F.pmod(total, n)) / n).cast("long")
+    return F.call_function("div", total - F.pmod(total, n), n)
 
 
 def salary_strict(lo: Column, hi: Column, rate: Column) -> Column:

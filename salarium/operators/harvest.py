@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salarium.sources.api_pages import flatten_items, parse_pages
@@ -49,15 +49,17 @@ def rejected_pages(parsed: DataFrame) -> DataFrame:
 
 
 def kept_pages(parsed: DataFrame, require_pages: bool = True) -> DataFrame:
-    """(fetch_id, run_id, slice_no, page_no) of the pages a harvest keeps."""
-    good = usable(parsed, require_pages)
-    firsts = good.groupBy(*_KEYS).agg(F.min("fetch_id").alias("fetch_id"))
-    cuts = good.groupBy("run_id", "slice_no").agg(
-        F.min(F.when(F.col("page_no") == F.col("reported_pages"), F.col("page_no"))).alias("cut")
-    )
-    kept = firsts.join(cuts, ["run_id", "slice_no"]).where(
-        F.col("cut").isNull() | (F.col("page_no") < F.col("cut"))
-    )
+    """(fetch_id, run_id, slice_no, page_no) of the pages a harvest keeps.
+
+    Of repeated fetches of a page the earliest counts, and only those left
+    decide where their slice ends.
+    """
+    firsts = usable(parsed, require_pages).groupBy(*_KEYS).agg(
+        F.min(F.struct("fetch_id", "reported_pages")).alias("first")
+    ).select(*_KEYS, "first.*")
+    ends = F.when(F.col("page_no") == F.col("reported_pages"), F.col("page_no"))
+    cut = F.min(ends).over(Window.partitionBy("run_id", "slice_no"))
+    kept = firsts.withColumn("cut", cut).where(F.col("cut").isNull() | (F.col("page_no") < F.col("cut")))
     return kept.select("fetch_id", *_KEYS)
 
 

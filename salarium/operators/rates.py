@@ -91,9 +91,10 @@ def checked_lookup(rates: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if stats["rows"] <= BROADCAST_MAX_ROWS else lookup
 
 
-def stored_rate_lookup(currency_rates: DataFrame, codes: Sequence[str] = REPORT_CODES) -> DataFrame:
-    """Checked lookup table from the stored wide monthly rate table."""
-    return checked_lookup(rates_long(currency_rates, codes))
+def stored_rate_lookup(currency_rates: DataFrame) -> DataFrame:
+    """Checked lookup table from the stored wide monthly rate table, with
+    every currency that has a column there."""
+    return checked_lookup(rates_long(currency_rates, [c for c in currency_rates.columns if c != "date"]))
 
 
 def attach_monthly_rate(

@@ -49,7 +49,7 @@ REPORT_ROWS_SQL = f"SELECT name, salary, area_name, published_at, {_MONTH_YEAR_S
 
 def _stored(spark: SparkSession, tables_dir: str, *keep: str, region: str | None = None) -> DataFrame:
     only = None if region is None else matching.in_region(F.col("area_name"), region)
-    p = inputs.postings(spark, tables_dir, *keep, *inputs.POSTING_FIELDS, spread=True, where=only)
+    p = inputs.postings(spark, tables_dir, *keep, *inputs.POSTING_FIELDS, where=only)
     lookup = inputs.rate_lookup(spark, tables_dir)
     if keep:
         priced = vacancy_rows.priced_postings(p, lookup)

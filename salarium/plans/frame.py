@@ -62,13 +62,13 @@ def _frame_rows(
     if pattern is not None:
         title = matching.match_regex(F.col("name"), pattern)
         only = title if only is None else only & title
-    p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS, spread=True, where=only)
+    p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS, where=only)
     return vacancy_rows.frame_rows(p, inputs.rate_lookup(spark, tables_dir))
 
 
 def normalise_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One rouble salary per posting at its month's rate, also written as CSV."""
-    p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS, spread=True)
+    p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS)
     out = vacancy_rows.normalised_postings(p, inputs.rate_lookup(spark, tables_dir))
     write_csv(out, new_dir(spark, "normalised_postings"), overwrite=True)
     return out
@@ -89,7 +89,7 @@ MONTHLY_RATE_JOIN_SQL = f"SELECT vacancy_id, salary_currency, month, rate FROM (
 
 def salary_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frame rouble salary of each posting."""
-    p = inputs.postings(spark, tables_dir, "vacancy_id", *inputs.POSTING_FIELDS, spread=True)
+    p = inputs.postings(spark, tables_dir, "vacancy_id", *inputs.POSTING_FIELDS)
     out = vacancy_rows.normalised_postings(p, inputs.rate_lookup(spark, tables_dir), "vacancy_id")
     return out.select("vacancy_id", "salary")
 
@@ -292,7 +292,7 @@ def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The folder is created by this run; salary reads back as an integer.
     """
-    p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS, spread=True)
+    p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS)
     out = vacancy_rows.normalised_postings(p, inputs.rate_lookup(spark, tables_dir))
     target = new_dir(spark, "csv_sink")
     write_csv(out, target, overwrite=True)

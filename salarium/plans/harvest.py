@@ -54,10 +54,10 @@ def harvest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _KEPT_SQL = """
 WITH good AS (SELECT * FROM ({parsed}) WHERE http_status = 200 AND {cond}),
-     firsts AS (SELECT run_id, slice_no, page_no, min(fetch_id) AS fetch_id FROM good
-                GROUP BY run_id, slice_no, page_no),
+     firsts AS (SELECT * FROM good
+                QUALIFY row_number() OVER (PARTITION BY run_id, slice_no, page_no ORDER BY fetch_id) = 1),
      cuts AS (SELECT run_id, slice_no, min(page_no) FILTER (WHERE page_no = reported_pages) AS cut
-              FROM good GROUP BY run_id, slice_no)
+              FROM firsts GROUP BY run_id, slice_no)
 SELECT f.fetch_id, f.run_id, f.slice_no, f.page_no FROM firsts f JOIN cuts c USING (run_id, slice_no)
 WHERE c.cut IS NULL OR f.page_no < c.cut"""
 

@@ -6,22 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from salarium.operators.rates import stored_rate_lookup
 from salarium.sources.tables import CELL_COLUMNS, read_table
-from salarium.workspace import spread_thin_scan
 
 POSTING_FIELDS = ("name", "salary_from", "salary_to", "salary_currency", "area_name", "published_at")
 
 
-def postings(
-    spark: SparkSession, tables_dir: str, *columns: str, spread: bool = False, where: Column | None = None
-) -> DataFrame:
-    """The postings table, optionally only the rows ``where`` holds.
-    ``spread`` spreads a scan that came out in fewer splits than the session
-    has cores round-robin, for jobs whose per-row work (rate join, regular
-    expressions) outweighs one small shuffle; the filter runs first."""
+def postings(spark: SparkSession, tables_dir: str, *columns: str, where: Column | None = None) -> DataFrame:
+    """The postings table, optionally only the rows ``where`` holds."""
     df = read_table(spark, tables_dir, "postings", *columns)
-    if where is not None:
-        df = df.where(where)
-    return spread_thin_scan(df) if spread else df
+    return df if where is None else df.where(where)
 
 
 def cells(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def _rows(spark: SparkSession, tables_dir: str, where: Column | None = None, sco
     pattern is then tried once per distinct title and year instead of once
     per posting; the grouping combines partial sums before its shuffle, so a
     very common title never lands on one task whole."""
-    p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS, spread=True, where=where)
+    p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS, where=where)
     priced = vacancy_rows.priced_postings(p, inputs.rate_lookup(spark, tables_dir))
     keys = [
         F.col("name"),

@@ -1,4 +1,4 @@
-"""Where jobs write their tables and files, and how small inputs are spread.
+"""Where jobs write their tables and files.
 
 Jobs write under the shared folder that the cluster names in
 ``spark.checkpoint.dir``, so every executor sees the same files and a lost
@@ -30,7 +30,6 @@ def work_root(spark: SparkSession) -> str:
         )
     # Local session only: every thread of the single JVM sees this folder.
     root = tempfile.mkdtemp(prefix="salarium-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -49,21 +48,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spread rows when a scan came out in fewer partitions than the session
-    has cores (a small input stored as one row group).
-
-    The spread is round-robin (a rebalance with no key), so no value, however
-    common, can pile its rows onto one task, and adaptive execution sizes the
-    partitions by the data.  Large inputs already arrive in many splits and
-    are returned unchanged, so no shuffle is added where the scan is already
-    parallel.
-    """
-    if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
-        return df
-    return df.hint("rebalance")
-
-
 def new_dir(spark: SparkSession, name: str) -> str:
     """A folder path that no run has used before, under the work root."""
     return f"{work_root(spark)}/salarium/{name}/{uuid.uuid4().hex}"

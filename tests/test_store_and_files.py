@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salarium.sources import store
 from salarium.sources.csv_files import csv_scan_typed, read_csv_text, write_csv
-from salarium.workspace import checkpointed, new_dir, spread_thin_scan
+from salarium.workspace import checkpointed, new_dir
 
 
 def test_replace_keeps_old_versions_and_reads_newest(spark):
@@ -74,12 +74,8 @@ def test_typed_scan_binds_by_name(spark):
     assert sorted(tuple(r) for r in out.collect()) == [("x", None, None, "2019-02"), ("Программист", 125, "Москва", "2019-01")]
 
 
-def test_spread_and_checkpoint_keep_rows(spark):
+def test_checkpoint_keeps_rows(spark):
     df = spark.range(100).select(F.col("id"), (F.col("id") % 7).alias("k"))
-    spread = spread_thin_scan(df.coalesce(1))
-    assert sorted(r["id"] for r in spread.collect()) == list(range(100))
-    many = df.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_thin_scan(many) is many
     kept = checkpointed(df.groupBy("k").count())
     assert kept.agg(F.sum("count")).first()[0] == 100
 
