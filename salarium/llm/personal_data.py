@@ -36,6 +36,9 @@ LABELLED_LINES = (
     "from abroad [phone:001 (212) 555-0188] only",
     "mobile [phone:+49 (151) 555-0134] and home",
     "text [phone:+1 (212) 555-0188] any time",
+    "call [phone:(212) 555-0188] v2.0 is out",
+    "call [phone:(030) 555-0134] 3 times",
+    "ring [phone:(415) 555-0101] 24/7",
     "write to [email:ann.lee@example.com] soon",
     "mail [email:bob7@mail2.example.org] or call",
     "ask [email:info@example] for it",
