@@ -7,7 +7,8 @@ equal anchors, so only windows whose anchor occurs twice can repeat.  Around
 each such anchor the text is cut out (its context), contexts of one anchor
 meet in one task, and an index over them decides window by window.  Copies
 within a batch are settled before the shuffle, so text that very many
-documents share does not pile up where its anchor is judged.
+documents share does not pile up where its anchor is judged.  Whole texts that
+an earlier document has need no anchors at all.
 """
 
 from __future__ import annotations
@@ -79,13 +80,20 @@ def anchors(symbols: np.ndarray, window: int, run: int) -> tuple[np.ndarray, np.
     return grams[places[first]].view(np.int64), (first << 16) | (more << 8) | (places[first] - first)
 
 
+def first_holders(texts: DataFrame) -> DataFrame:
+    """Ids of the documents with a text that no document of a smaller id has."""
+    digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    return digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+
+
 def repeated_windows(
-    texts: DataFrame, symbols: Callable[[str], np.ndarray], window: int, run: int, resolve: Resolver
+    texts: DataFrame, holders: DataFrame, symbols: Callable[[str], np.ndarray], window: int, run: int, resolve: Resolver
 ) -> DataFrame:
     """Rows (doc_id, first, last): windows that start there occur earlier too.
 
-    ``texts`` has doc_id and text without nulls.  ``symbols`` turns a text
-    into an array whose items stand for its symbols.
+    ``texts`` has doc_id and text without nulls; only documents of ``holders``
+    are searched.  ``symbols`` turns a text into an array whose items stand
+    for its symbols.
     """
 
     def found(batch: dict) -> list:
@@ -97,7 +105,7 @@ def repeated_windows(
             np.concatenate([s for _, _, s in out]),
         ]
 
-    placed = map_rows(texts, "anchor long, doc_id long, spot long", found)
+    placed = map_rows(texts.join(holders, "doc_id", "left_semi"), "anchor long, doc_id long, spot long", found)
     shared = placed.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     wanted = placed.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("spot").alias("spots"))
 
@@ -188,16 +196,24 @@ def remove_repeats(
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # One shuffle of the texts serves every step that reads them.
     texts = docs.filter("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition(parts, "doc_id")
+    holders = first_holders(texts)
     spans = (
-        repeated_windows(texts, symbols, window, run, resolve).groupBy("doc_id")
+        repeated_windows(texts, holders, symbols, window, run, resolve).groupBy("doc_id")
         .agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
     )
+    judged = texts.join(holders.withColumn("holder", F.lit(True)), "doc_id", "left").join(spans, "doc_id", "left")
+
+    def runs(text: str, holder: bool | None, firsts: list[int] | None, lasts: list[int] | None) -> list[tuple[int, int]]:
+        if holder:
+            return covered(list(zip(firsts or [], lasts or [], strict=True)), window)
+        size = len(symbols(text))  # a copy goes as a whole, unless it is shorter than a window
+        return [(0, size)] if size >= window else []
 
     def rows(batch: dict) -> list:
         out = [
-            (doc_id, *remove(text, covered(list(zip(firsts or [], lasts or [], strict=True)), window)))
-            for doc_id, text, firsts, lasts in zip(*(batch[c] for c in ("doc_id", "text", "firsts", "lasts")), strict=True)
+            (doc_id, *remove(text, runs(text, *found)))
+            for doc_id, text, *found in zip(*(batch[c] for c in ("doc_id", "text", "holder", "firsts", "lasts")), strict=True)
         ]
         return [list(c) for c in zip(*out, strict=True)]
 
-    return map_rows(texts.join(spans, "doc_id", "left"), f"doc_id long, {schema}", rows)
+    return map_rows(judged, f"doc_id long, {schema}", rows)
