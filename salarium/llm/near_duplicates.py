@@ -3,10 +3,11 @@
 Each text becomes the set of its n-grams.  MinHash values of the set are cut
 into bands, as many and as long as the wanted recall needs, and texts that
 share a band are compared on their full sets.  Texts with equal sets are one
-text from the start.  In a small bucket all pairs are compared; in a large
-one every text is compared with the few that share most bands with others,
-the likely originals, so that a group of many copies costs no more than its
-size.
+text from the start.  In a small bucket all pairs are compared.  In a large
+one every text is compared with the likely originals first, the few that share
+most bands with others, so that a group of many copies costs no more than its
+size.  Texts of a large bucket that are still in different classes then meet
+in blocks: pairs whose MinHash values agree often enough are compared as well.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import math
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,9 @@ from salarium.workspace import checkpointed
 NGRAM_WORDS, LEAST_LIKENESS, TARGET_RECALL = 5, 0.8, 0.9999
 
 #: MinHash values of a text at most; texts in a bucket whose pairs are all
-#: compared; originals that a larger bucket is compared with.
-MOST_HASHES, SMALL_BUCKET, ORIGINALS = 80, 12, 3
+#: compared; originals that a larger bucket is compared with first; texts in a
+#: block of a larger bucket.
+MOST_HASHES, SMALL_BUCKET, ORIGINALS, BLOCK_TEXTS = 80, 12, 3, 2000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -63,7 +66,7 @@ def ngram_set(text: str | None, n: int = NGRAM_WORDS) -> np.ndarray:
 
 
 class BandHasher:
-    """Band hashes of n-gram sets."""
+    """MinHash values of n-gram sets, and the hashes of their bands."""
 
     def __init__(self, bands: int, rows: int, seed: int = 7) -> None:
         self.bands, self.rows = bands, rows
@@ -71,11 +74,14 @@ class BandHasher:
         self.factors = random.integers(0, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         self.offsets = random.integers(0, 2**63, bands * rows, dtype=np.uint64)
 
-    def __call__(self, grams: np.ndarray) -> np.ndarray:
+    def values(self, grams: np.ndarray) -> np.ndarray:
         least = np.full(len(self.factors), np.iinfo(np.uint64).max, dtype=np.uint64)
         for part in range(0, len(grams), 4096):
             values = grams[part : part + 4096, None] * self.factors + self.offsets
             np.minimum(least, (values ^ (values >> np.uint64(32))).min(axis=0), out=least)
+        return least
+
+    def band_hashes(self, least: np.ndarray) -> np.ndarray:
         out = np.arange(1, self.bands + 1, dtype=np.uint64)
         for row in least.reshape(self.bands, self.rows).T:
             out = (out ^ row) * _MIX
@@ -83,8 +89,8 @@ class BandHasher:
         return out.view(np.int64)
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of texts to compare."""
+def _candidates(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs (a, b), a < b, of texts to compare, and the rows (band, text_id) of large buckets."""
     entries = checkpointed(sketches.select("text_id", F.explode("bands").alias("band")))
     sizes = entries.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     shared = checkpointed(entries.join(sizes, "band"))
@@ -108,7 +114,52 @@ def _candidates(sketches: DataFrame) -> DataFrame:
         .select("text_id", F.explode(F.array_distinct(F.array(*(f"o{i}" for i in range(ORIGINALS))))).alias("original"))
         .filter("text_id <> original").select(*order("text_id", "original"))
     )
-    return small.union(to_originals).distinct()
+    return small.union(to_originals).distinct(), large.select("band", "text_id")
+
+
+def _apart(large: DataFrame, classes: DataFrame, sketches: DataFrame, enough: int) -> DataFrame:
+    """Distinct pairs (a, b), a < b, that share a large bucket but no class, and
+    agree in at least ``enough`` MinHash values.
+
+    Texts outside the largest class of their bucket meet the whole bucket,
+    block by block, so no task holds more than two blocks.
+    """
+    placed = large.join(classes, F.col("text_id") == F.col("node"), "left").select(
+        "band", "text_id", F.coalesce("component", "text_id").alias("component")
+    )
+    buckets = (
+        placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+        .groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
+        .filter("n > main.n")
+        .select(
+            "band", F.col("main.component").alias("main"), F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"),
+            F.ceil((F.col("n") - F.col("main.n")) / BLOCK_TEXTS).alias("stray_blocks"),
+        )
+    )
+    members = placed.join(buckets, "band").join(sketches.select("text_id", "marks"), "text_id")
+    dealt = lambda count: F.pmod(F.xxhash64("text_id"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    columns = ["band", "stray_block", "block", "text_id", "component", "marks"]
+    strays = (
+        members.filter("component <> main").withColumn("stray_block", dealt("stray_blocks")).withColumn("block", every("blocks"))
+    )
+    others = members.withColumn("block", dealt("blocks")).withColumn("stray_block", every("stray_blocks"))
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def meet(strays: pa.Table, others: pa.Table) -> pa.Table:
+        pairs: list[tuple[int, int]] = []
+        if strays.num_rows and others.num_rows:
+            ids, classes = (others[c].to_numpy() for c in ("text_id", "component"))
+            marks = np.array([np.frombuffer(m, dtype=np.uint8) for m in others["marks"].to_pylist()])
+            for text_id, own_class, own in zip(*(strays[c].to_pylist() for c in columns[3:]), strict=True):
+                agreeing = np.count_nonzero(marks == np.frombuffer(own, dtype=np.uint8), axis=1)
+                found = ids[(agreeing >= enough) & (classes != own_class)]
+                pairs += [(min(text_id, other), max(text_id, other)) for other in found.tolist()]
+        return pa.Table.from_arrays([pa.array([p[i] for p in pairs], type=pa.int64()) for i in (0, 1)], schema=schema)
+
+    # toDF gives both sides columns of their own, though they come from one table.
+    sides = [side.select(columns).toDF(*columns).groupBy(columns[:3]) for side in (strays, others)]
+    return sides[0].cogroup(sides[1]).applyInArrow(meet, "a long, b long").distinct()
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, least: float, n: int) -> DataFrame:
@@ -142,28 +193,40 @@ def near_duplicate_classes(
     ``docs`` has doc_id and text; other columns are ignored, and so are rows
     without an id.
     Returns doc_id, class_id (smallest id of the class), text_id (smallest id
-    with the same n-gram set) and n_links (other texts found to be alike).
+    with the same n-gram set) and n_links (the compared texts that are alike; of
+    a large group not all pairs are compared, only as many as show its class).
     Rows with the same id and text give one row.  A text without words is
     alike to nothing, not even to another one.
     """
     hasher = BandHasher(*band_shape(least, recall))
+    hashes = hasher.bands * hasher.rows
+    # Five standard deviations below what a pair of the least likeness agrees in.
+    enough = math.floor(hashes * least - 5 * math.sqrt(hashes * least * (1 - least)))
 
     def sketch(batch: dict) -> list:
-        out: list[list] = [[], []]
+        out: list[list] = [[], [], []]
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
             grams = ngram_set(text, n)
+            values = hasher.values(grams)
             key = grams.tobytes() if len(grams) else b"empty %d" % doc_id
             out[0].append(hashlib.blake2b(key, digest_size=16).digest())
-            out[1].append(hasher(grams) if len(grams) else [])
+            out[1].append(hasher.band_hashes(values) if len(grams) else [])
+            out[2].append(values.astype(np.uint8).tobytes())
         return [batch["doc_id"], *out]
 
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
-    sketched = checkpointed(map_rows(docs, "doc_id long, digest binary, bands array<long>", sketch))
+    sketched = checkpointed(map_rows(docs, "doc_id long, digest binary, bands array<long>, marks binary", sketch))
     texts = checkpointed(sketched.groupBy("digest").agg(F.min("doc_id").alias("text_id")))
-    sketches = sketched.join(texts, "digest").filter("doc_id = text_id").dropDuplicates(["text_id"]).select("text_id", "bands")
-    links = checkpointed(_verified(_candidates(sketches), docs, least, n))
+    sketches = sketched.join(texts, "digest").filter("doc_id = text_id").dropDuplicates(["text_id"]).select("text_id", "bands", "marks")
+    pairs, large = _candidates(sketches)
+    links = checkpointed(_verified(pairs, docs, least, n))
+    components = connected_components(links)
+    more = checkpointed(_verified(_apart(large, components, sketches, enough), docs, least, n))
+    if not more.isEmpty():
+        links = links.union(more)
+        components = connected_components(links)
     ends = links.select(F.col("a").alias("text_id")).union(links.select(F.col("b").alias("text_id")))
-    classes = connected_components(links).join(
+    classes = components.join(
         ends.groupBy("text_id").agg(F.count("*").alias("n_links")), F.col("node") == F.col("text_id")
     ).select("text_id", "component", "n_links")
     return (

@@ -125,6 +125,34 @@ def test_large_group_around_one_original_is_one_class(spark):
     assert {r["class_id"] for r in got.collect()} == {0}
 
 
+def test_large_buckets_lose_no_link_between_copies_of_different_originals(spark, monkeypatch):
+    """A common beginning puts texts of many small groups into the same buckets."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 15)
+    common, rows = words(21, 260), []
+    for group in range(40):
+        own = words(100 + group, 90)
+        for copy in range(3):
+            rows.append((len(rows), " ".join([*common, *own[: 88 + copy], f"end{copy}"])))
+    got = by_id(near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")))
+    sets = {i: set(near_duplicates.ngram_set(t).tolist()) for i, t in rows}
+    assert all(len(sets[0] & sets[i]) < 0.8 * len(sets[0] | sets[i]) for i in range(3, len(rows)))
+    assert {i: r["class_id"] for i, r in got.items()} == {i: i - i % 3 for i in sets}
+
+
+def test_texts_of_a_large_bucket_meet_across_classes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
+    pick = random.Random(9)
+    kinds = [bytes(pick.randrange(256) for _ in range(72)) for _ in range(20)]
+    texts = [(i, pick.choice(kinds), 0 if i < 30 else i - i % 3) for i in range(60)]
+    large = spark.createDataFrame([(band, i) for band in (1, 2) for i in range(60)], "band long, text_id long")
+    classes = spark.createDataFrame([(i, c) for i, _, c in texts if i < 50], "node long, component long")
+    sketches = spark.createDataFrame([(i, m) for i, m, _ in texts], "text_id long, marks binary")
+    found = near_duplicates._apart(large, classes, sketches, 40).collect()
+    own = {i: c if i < 50 else i for i, _, c in texts}
+    expected = {(a, b) for a, m, _ in texts for b, n, _ in texts if a < b and m == n and own[a] != own[b]}
+    assert len(found) == len(expected) > 20 and {tuple(r) for r in found} == expected
+
+
 def test_mix_reaches_targets_and_does_not_depend_on_partitions(docs, texts):
     mixed = by_id(source_mix.mix_sources(docs))
     assert mixed == by_id(source_mix.mix_sources(docs.repartition(1)))
