@@ -105,7 +105,8 @@ def repeated_windows(
             np.concatenate([s for _, _, s in out]),
         ]
 
-    placed = map_rows(texts.join(holders, "doc_id", "left_semi"), "anchor long, doc_id long, spot long", found)
+    # Not a semi-join: that would move below the shuffle of the texts and need one of its own.
+    placed = map_rows(texts.join(holders, "doc_id"), "anchor long, doc_id long, spot long", found)
     shared = placed.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     wanted = placed.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("spot").alias("spots"))
 
