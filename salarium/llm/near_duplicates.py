@@ -7,7 +7,8 @@ text from the start.  In a small bucket all pairs are compared.  In a large
 one every text is compared with the likely originals first, the few that share
 most bands with others, so that a group of many copies costs no more than its
 size.  Texts of a large bucket that are still in different classes then meet
-in blocks: pairs whose MinHash values agree often enough are compared as well.
+in blocks.  Each is first compared with the likeliest text of another class,
+until that joins no more classes; what is still apart is compared in full.
 """
 
 from __future__ import annotations
@@ -117,9 +118,10 @@ def _candidates(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return small.union(to_originals).distinct(), large.select("band", "text_id")
 
 
-def _apart(large: DataFrame, classes: DataFrame, sketches: DataFrame, enough: int) -> DataFrame:
+def _apart(large: DataFrame, classes: DataFrame, sketches: DataFrame, enough: int, likeliest: bool = False) -> DataFrame:
     """Distinct pairs (a, b), a < b, that share a large bucket but no class, and
-    agree in at least ``enough`` MinHash values.
+    agree in at least ``enough`` MinHash values; with ``likeliest`` only the
+    pair that agrees most for each text of a block.
 
     Texts outside the largest class of their bucket meet the whole bucket,
     block by block, so no task holds more than two blocks.
@@ -153,7 +155,9 @@ def _apart(large: DataFrame, classes: DataFrame, sketches: DataFrame, enough: in
             marks = np.array([np.frombuffer(m, dtype=np.uint8) for m in others["marks"].to_pylist()])
             for text_id, own_class, own in zip(*(strays[c].to_pylist() for c in columns[3:]), strict=True):
                 agreeing = np.count_nonzero(marks == np.frombuffer(own, dtype=np.uint8), axis=1)
-                found = ids[(agreeing >= enough) & (classes != own_class)]
+                agreeing[classes == own_class] = 0
+                wanted = max(enough, agreeing.max()) if likeliest else enough
+                found = ids[agreeing >= wanted][: 1 if likeliest else None]
                 pairs += [(min(text_id, other), max(text_id, other)) for other in found.tolist()]
         return pa.Table.from_arrays([pa.array([p[i] for p in pairs], type=pa.int64()) for i in (0, 1)], schema=schema)
 
@@ -221,10 +225,15 @@ def near_duplicate_classes(
     pairs, large = _candidates(sketches)
     links = checkpointed(_verified(pairs, docs, least, n))
     components = connected_components(links)
-    more = checkpointed(_verified(_apart(large, components, sketches, enough), docs, least, n))
-    if not more.isEmpty():
-        links = links.union(more)
-        components = connected_components(links)
+    for likeliest in (True, False):
+        joined = True
+        while joined:
+            more = checkpointed(_verified(_apart(large, components, sketches, enough, likeliest), docs, least, n))
+            joined = not more.isEmpty()
+            if joined:
+                links = links.union(more)
+                components = connected_components(links)
+            joined = joined and likeliest  # the full comparison leaves nothing to repeat
     ends = links.select(F.col("a").alias("text_id")).union(links.select(F.col("b").alias("text_id")))
     classes = components.join(
         ends.groupBy("text_id").agg(F.count("*").alias("n_links")), F.col("node") == F.col("text_id")
