@@ -1,7 +1,7 @@
 """All six report series from one aggregate.
 
-Year, city and whole-table statistics are grouping sets of one
-aggregation, so the rows are scanned and shuffled once.
+Postings are summed per year and city once; year, city and whole-table
+statistics are grouping sets over that small table.
 """
 
 from __future__ import annotations
@@ -22,13 +22,19 @@ def statistics_bundle(rows: DataFrame, matched: Column) -> DataFrame:
     """
     m = F.coalesce(matched, F.lit(False))
     dated = rows.where(F.col("year").isNotNull())
-    agg = dated.groupingSets([["year"], ["area_name"], []], "year", "area_name").agg(
-        F.grouping_id().alias("_gid"),
+    per_pair = dated.groupBy("year", "area_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("salary").alias("_sum"),
         F.count_if(m).alias("_prof_n"),
         F.sum(F.when(m, F.col("salary"))).alias("_prof_sum"),
     )
+    agg = per_pair.groupingSets([["year"], ["area_name"], []], "year", "area_name").agg(
+        F.grouping_id().alias("_gid"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+        F.sum("_sum").alias("_sum"),
+        F.coalesce(F.sum("_prof_n"), F.lit(0)).alias("_prof_n"),
+        F.sum("_prof_sum").alias("_prof_sum"),
+    )
     level = F.when(F.col("_gid") == 1, "year").when(F.col("_gid") == 2, "city").otherwise("total")
     is_city = F.col("_gid") == 2
     out = agg.where(~is_city | F.col("area_name").isNotNull()).select(

@@ -80,6 +80,18 @@ def harvested_postings(pages: DataFrame, *keep: str) -> DataFrame:
     return flatten_items(bodies, *keep)
 
 
+def page_keys(parsed: DataFrame) -> DataFrame:
+    """What the page rules look at, without the bodies, with each page's
+    number of items.  Bodies are parsed once for it: it is written to the
+    checkpoint folder, where every rule reads it."""
+    return checkpointed(
+        parsed.select(
+            *_PAGE_COLUMNS, "is_json", "has_pages", "reported_pages",
+            F.coalesce(F.size("items"), F.lit(0)).alias("n_items"),
+        )
+    )
+
+
 def missing_pages(pages: DataFrame) -> DataFrame:
     """(run_id, slice_no, page_no, date_from, date_to) of expected pages that
     have no good landing, for re-fetching.
@@ -88,7 +100,7 @@ def missing_pages(pages: DataFrame) -> DataFrame:
     its good pages (status 200 and an integer 'pages'); a slice without a
     good page expects page 0.
     """
-    return missing_of(parse_pages(pages, *_PAGE_COLUMNS))
+    return missing_of(page_keys(parse_pages(pages, *_PAGE_COLUMNS)))
 
 
 def missing_of(parsed: DataFrame) -> DataFrame:
@@ -161,13 +173,7 @@ def run_quality(pages: DataFrame) -> DataFrame:
     folder; every part below is an aggregate per run over that projection,
     and the tables joined are one row per run.
     """
-    parsed = parse_pages(pages, *_PAGE_COLUMNS)
-    keys = checkpointed(
-        parsed.select(
-            *_PAGE_COLUMNS, "is_json", "has_pages", "reported_pages",
-            F.coalesce(F.size("items"), F.lit(0)).alias("n_items"),
-        )
-    )
+    keys = page_keys(parse_pages(pages, *_PAGE_COLUMNS))
     fetches = keys.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(F.col("http_status") != 200).alias("error_pages"),

@@ -80,8 +80,9 @@ def profession_or_zeros(rows: DataFrame, matched: Column) -> DataFrame:
         .groupBy("year")
         .agg(F.count_if(m).alias("n"), F.sum(F.when(m, F.col("salary"))).alias("_sum"))
     )
-    total = per_year.select(F.coalesce(F.sum("n"), F.lit(0))).scalar()
-    kept = per_year.where((F.col("n") > 0) | (total == 0))
+    # The window runs over one row per calendar year, not over the postings.
+    totalled = per_year.withColumn("_total", F.sum("n").over(Window.partitionBy()))
+    kept = totalled.where((F.col("n") > 0) | (F.col("_total") == 0))
     return kept.select("year", floored_mean(F.col("_sum"), F.col("n")).alias("avg_salary"), "n")
 
 
@@ -110,12 +111,14 @@ def fill_years(
 
     Existing rows, including years outside the range and null means, stay.
     """
-    spine = spark.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
-    absent = spine.join(stats.select("year"), "year", "left_anti")
-    zeros = absent.select(
-        "year", F.lit(0).cast("long").alias("mean"), F.lit(0).cast("long").alias("count")
+    zero = F.lit(0).cast("long")
+    spine = spark.range(first, last + 1).select(
+        F.col("id").cast("int").alias("year"), zero.alias("mean"), zero.alias("count"), F.lit(False).alias("_found")
     )
-    return stats.unionByName(zeros)
+    # Both have one row a year; a year's own row wins over that of the spine.
+    both = stats.select("year", "mean", "count", F.lit(True).alias("_found")).unionByName(spine)
+    won = both.groupBy("year").agg(F.max_by(F.struct("mean", "count"), "_found").alias("_row"))
+    return won.select("year", "_row.mean", "_row.count")
 
 
 def sort_by_year(stats: DataFrame) -> DataFrame:

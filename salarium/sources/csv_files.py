@@ -74,7 +74,8 @@ def csv_scan_inferred(spark: SparkSession, path: str, tokens=NA_TOKENS) -> DataF
         col = F.col(f"`{c}`")
         checks += [
             F.count(col).alias(f"n{len(checks)}"),
-            F.count_if(col.rlike(_INTEGER_TEXT)).alias(f"n{len(checks) + 1}"),
+            # Digits beyond bigint are numbers, but not integers of a column.
+            F.count_if(col.rlike(_INTEGER_TEXT) & col.try_cast("long").isNotNull()).alias(f"n{len(checks) + 1}"),
             F.count(col.try_cast("double")).alias(f"n{len(checks) + 2}"),
         ]
     counts = cleaned.agg(*checks).first()
@@ -96,14 +97,16 @@ def csv_scan_typed(
 ) -> DataFrame:
     """Declared types bound by header name, in the order of ``types``.
 
-    Integer columns go through double, so '125.0' reads as 125.
+    Integer text is read exactly; other numbers of an integer column go
+    through double, so '125.0' reads as 125.
     """
     raw = _read_text(spark, path)
     out = []
     for name, type_name in types.items():
         col = null_tokens(F.col(f"`{name}`"), tokens)
         if type_name in ("bigint", "long", "int", "integer", "smallint"):
-            col = col.try_cast("double").try_cast(type_name)
+            exact = F.when(col.rlike(_INTEGER_TEXT), col.try_cast(type_name))
+            col = F.coalesce(exact, col.try_cast("double").try_cast(type_name))
         elif type_name != "string":
             col = col.try_cast(type_name)
         out.append(col.alias(name))
