@@ -3,12 +3,10 @@
 Each text becomes the set of its n-grams.  MinHash values of the set are cut
 into bands, as many and as long as the wanted recall needs, and texts that
 share a band are compared on their full sets.  Texts with equal sets are one
-text from the start.  In a small bucket all pairs are compared.  In a large
-one every text is compared with the likely originals first, the few that share
-most bands with others, so that a group of many copies costs no more than its
-size.  Texts of a large bucket that are still in different classes then meet
-in blocks.  Each is first compared with the likeliest text of another class,
-until that joins no more classes; what is still apart is compared in full.
+text from the start.  In a small bucket the pairs are listed and compared.
+The texts of a large one meet in blocks that hold their sets; a block counts
+the links of each text and says which texts belong together, so what leaves it
+grows with the texts and not with the pairs.
 """
 
 from __future__ import annotations
@@ -29,10 +27,9 @@ from salarium.workspace import checkpointed
 #: Words in an n-gram, least likeness, and the share of such pairs that must meet in a band.
 NGRAM_WORDS, LEAST_LIKENESS, TARGET_RECALL = 5, 0.8, 0.9999
 
-#: MinHash values of a text at most; texts in a bucket whose pairs are all
-#: compared; originals that a larger bucket is compared with first; texts in a
-#: block of a larger bucket.
-MOST_HASHES, SMALL_BUCKET, ORIGINALS, BLOCK_TEXTS = 80, 12, 3, 2000
+#: MinHash values of a text at most; texts in a bucket whose pairs are listed;
+#: texts and n-grams in a block of a larger bucket.
+MOST_HASHES, SMALL_BUCKET, BLOCK_TEXTS, BLOCK_GRAMS = 80, 12, 2000, 2_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -90,103 +87,99 @@ class BandHasher:
         return out.view(np.int64)
 
 
-def _candidates(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct pairs (a, b), a < b, of texts to compare, and the rows (band, text_id) of large buckets."""
-    entries = checkpointed(sketches.select("text_id", F.explode("bands").alias("band")))
-    sizes = entries.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = checkpointed(entries.join(sizes, "band"))
-    order = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    small = (
-        shared.filter(F.col("n") <= SMALL_BUCKET).groupBy("band").agg(F.collect_list("text_id").alias("texts"))
-        .select("texts", F.explode("texts").alias("x")).select("x", F.explode("texts").alias("y"))
-        .filter("x < y").select(F.col("x").alias("a"), F.col("y").alias("b"))
-    )
-    large = shared.filter(F.col("n") > SMALL_BUCKET)
-    standing = shared.groupBy("text_id").agg(F.sum("n").alias("standing"))
-    ranked = large.join(standing, "text_id")
-    originals = ranked.groupBy("band").agg(
-        *(
-            F.max(F.struct("standing", F.xxhash64("text_id", F.lit(i)), "text_id"))["text_id"].alias(f"o{i}")
-            for i in range(ORIGINALS)
-        )
-    )
-    to_originals = (
-        large.join(originals, "band")
-        .select("text_id", F.explode(F.array_distinct(F.array(*(f"o{i}" for i in range(ORIGINALS))))).alias("original"))
-        .filter("text_id <> original").select(*order("text_id", "original"))
+def _listed_pairs(small: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of texts that share a small bucket."""
+    return (
+        small.groupBy("band").agg(F.collect_list("text_id").alias("texts"))
+        .select("texts", F.explode("texts").alias("a")).select("a", F.explode("texts").alias("b"))
+        .filter("a < b").distinct()
     )
-    return small.union(to_originals).distinct(), large.select("band", "text_id")
 
 
-def _apart(large: DataFrame, classes: DataFrame, sketches: DataFrame, enough: int, likeliest: bool = False) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that share a large bucket but no class, and
-    agree in at least ``enough`` MinHash values; with ``likeliest`` only the
-    pair that agrees most for each text of a block.
-
-    Texts outside the largest class of their bucket meet the whole bucket,
-    block by block, so no task holds more than two blocks.
-    """
-    placed = large.join(classes, F.col("text_id") == F.col("node"), "left").select(
-        "band", "text_id", F.coalesce("component", "text_id").alias("component")
-    )
-    buckets = (
-        placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-        .groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
-        .filter("n > main.n")
-        .select(
-            "band", F.col("main.component").alias("main"), F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"),
-            F.ceil((F.col("n") - F.col("main.n")) / BLOCK_TEXTS).alias("stray_blocks"),
-        )
-    )
-    members = placed.join(buckets, "band").join(sketches.select("text_id", "marks"), "text_id")
-    dealt = lambda count: F.pmod(F.xxhash64("text_id"), F.col(count))
-    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    columns = ["band", "stray_block", "block", "text_id", "component", "marks"]
-    strays = (
-        members.filter("component <> main").withColumn("stray_block", dealt("stray_blocks")).withColumn("block", every("blocks"))
-    )
-    others = members.withColumn("block", dealt("blocks")).withColumn("stray_block", every("stray_blocks"))
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-    def meet(strays: pa.Table, others: pa.Table) -> pa.Table:
-        pairs: list[tuple[int, int]] = []
-        if strays.num_rows and others.num_rows:
-            ids, classes = (others[c].to_numpy() for c in ("text_id", "component"))
-            marks = np.array([np.frombuffer(m, dtype=np.uint8) for m in others["marks"].to_pylist()])
-            for text_id, own_class, own in zip(*(strays[c].to_pylist() for c in columns[3:]), strict=True):
-                agreeing = np.count_nonzero(marks == np.frombuffer(own, dtype=np.uint8), axis=1)
-                agreeing[classes == own_class] = 0
-                wanted = max(enough, agreeing.max()) if likeliest else enough
-                found = ids[agreeing >= wanted][: 1 if likeliest else None]
-                pairs += [(min(text_id, other), max(text_id, other)) for other in found.tolist()]
-        return pa.Table.from_arrays([pa.array([p[i] for p in pairs], type=pa.int64()) for i in (0, 1)], schema=schema)
-
-    # toDF gives both sides columns of their own, though they come from one table.
-    sides = [side.select(columns).toDF(*columns).groupBy(columns[:3]) for side in (strays, others)]
-    return sides[0].cogroup(sides[1]).applyInArrow(meet, "a long, b long").distinct()
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, least: float, n: int) -> DataFrame:
-    """Pairs (a, b, likeness) whose full n-gram sets are alike."""
-    pairs = checkpointed(pairs)
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    texts = docs.join(wanted, "doc_id", "left_semi")
-    sets = map_rows(
-        texts, "doc_id long, grams binary", lambda batch: [batch["doc_id"], [ngram_set(t, n).astype(np.uint32).tobytes() for t in batch["text"]]]
-    )
-    sets = checkpointed(sets.dropDuplicates(["doc_id"]))
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("grams").alias(f"{name}_grams"))
+def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) whose n-gram sets are alike."""
+    side = lambda name: sets.select(F.col("text_id").alias(name), F.col("grams").alias(f"{name}_grams"))
 
     def compare(batch: dict) -> list:
         alike = []
         for a, b in zip(batch["a_grams"], batch["b_grams"], strict=True):
-            a, b = np.unique(np.frombuffer(a, dtype=np.uint32)), np.unique(np.frombuffer(b, dtype=np.uint32))
+            a, b = np.frombuffer(a, dtype=np.uint32), np.frombuffer(b, dtype=np.uint32)
             both = len(np.intersect1d(a, b, assume_unique=True)) if min(len(a), len(b)) >= least * max(len(a), len(b)) else 0
-            alike.append(both / (len(a) + len(b) - both))
+            alike.append(both / (len(a) + len(b) - both) >= least)
         return [batch["a"], batch["b"], alike]
 
     joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_grams", "b_grams")
-    return map_rows(joined, "a long, b long, likeness double", compare).filter(F.col("likeness") >= least)
+    return map_rows(joined, "a long, b long, alike boolean", compare).filter("alike").select("a", "b")
+
+
+def links_in_block(
+    sets: list[np.ndarray], bands: np.ndarray, listed: np.ndarray, place: int, blocks: np.ndarray, least: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """(links of each text, first text of its group) among the texts of a block pair.
+
+    ``bands`` has a row of band hashes for each text, and ``listed`` says which
+    of them belong to small buckets.  A pair counts only in the first large
+    bucket that it shares, here that of band ``place``, and not if it shares a
+    small one.  Texts of two different blocks are compared across them only.
+    """
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    own = np.zeros(codes.max() + 1, dtype=np.uint8)
+    links, group = np.zeros(len(sets), dtype=np.int64), np.arange(len(sets))
+    across = blocks.min() != blocks.max()
+    for i in range(len(sets) - 1):
+        mine = codes[starts[i] : starts[i] + sizes[i]]
+        own[mine] = 1
+        both = np.add.reduceat(own[codes[starts[i + 1] :]], starts[i + 1 :] - starts[i + 1], dtype=np.int64)
+        own[mine] = 0
+        alike = i + 1 + np.flatnonzero(both / (sizes[i] + sizes[i + 1 :] - both) >= least)
+        if across:
+            alike = alike[blocks[alike] != blocks[i]]
+        shared = bands[alike] == bands[i]
+        alike = alike[(shared.argmax(axis=1) == place) & ~(shared & listed[i]).any(axis=1)] if len(alike) else alike
+        if len(alike):
+            links[i] += len(alike)
+            links[alike] += 1
+            joined = np.zeros(len(sets), dtype=bool)
+            joined[group[alike]] = joined[group[i]] = True
+            group[joined[group]] = np.flatnonzero(joined)[0]
+    return links, group
+
+
+def _block_links(large: DataFrame, sketches: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Rows (a, b, n): text a has n links in a block, by which it belongs to text b.
+
+    ``large`` has the rows (place, band, text_id) of large buckets, ``sketches``
+    the bands of their texts and which of these are listed.  A bucket is dealt
+    into blocks of bounded size, and every two blocks meet in a task.
+    """
+    members = large.join(sketches, "text_id").join(sets, "text_id")
+    sizes = (
+        large.join(sets.select("text_id", F.length("grams").alias("size")), "text_id").groupBy("place", "band")
+        .agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / (4 * BLOCK_GRAMS))).alias("blocks"))
+    )
+    dealt = (
+        members.join(sizes, ["place", "band"]).withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select(
+            "place", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+            "block", "text_id", "bands", "listed", "grams",
+        )
+    )
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())])
+
+    def meet(block: pa.Table) -> pa.Table:
+        ids = block["text_id"].to_numpy()
+        matrix = lambda name: np.array(block[name].to_pylist())
+        grams = [np.frombuffer(g, dtype=np.uint32) for g in block["grams"].to_pylist()]
+        links, group = links_in_block(
+            grams, matrix("bands"), matrix("listed"), block["place"][0].as_py(), block["block"].to_numpy(), least
+        )
+        found = np.flatnonzero(links)
+        return pa.Table.from_arrays([pa.array(c) for c in (ids[found], ids[group[found]], links[found])], schema=schema)
+
+    return dealt.groupBy("place", "band", "low", "high").applyInArrow(meet, "a long, b long, n long")
 
 
 def near_duplicate_classes(
@@ -196,47 +189,52 @@ def near_duplicate_classes(
 
     ``docs`` has doc_id and text; other columns are ignored, and so are rows
     without an id.
-    Returns doc_id, class_id (smallest id of the class), text_id (smallest id
-    with the same n-gram set) and n_links (the compared texts that are alike; of
+    Returns doc_id, class_id (smallest id of the class), text_id (smallest
+    id with the same n-gram set) and n_links (the compared texts that are alike; of
     a large group not all pairs are compared, only as many as show its class).
     Rows with the same id and text give one row.  A text without words is
     alike to nothing, not even to another one.
     """
     hasher = BandHasher(*band_shape(least, recall))
-    hashes = hasher.bands * hasher.rows
-    # Five standard deviations below what a pair of the least likeness agrees in.
-    enough = math.floor(hashes * least - 5 * math.sqrt(hashes * least * (1 - least)))
 
     def sketch(batch: dict) -> list:
-        out: list[list] = [[], [], []]
+        out: list[list] = [[], []]
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
             grams = ngram_set(text, n)
-            values = hasher.values(grams)
             key = grams.tobytes() if len(grams) else b"empty %d" % doc_id
             out[0].append(hashlib.blake2b(key, digest_size=16).digest())
-            out[1].append(hasher.band_hashes(values) if len(grams) else [])
-            out[2].append(values.astype(np.uint8).tobytes())
+            out[1].append(hasher.band_hashes(hasher.values(grams)) if len(grams) else [])
         return [batch["doc_id"], *out]
 
+    def gram_bytes(batch: dict) -> list:
+        return [batch["doc_id"], [np.unique(ngram_set(t, n).astype(np.uint32)).tobytes() for t in batch["text"]]]
+
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
-    sketched = checkpointed(map_rows(docs, "doc_id long, digest binary, bands array<long>, marks binary", sketch))
+    sketched = checkpointed(map_rows(docs, "doc_id long, digest binary, bands array<long>", sketch))
     texts = checkpointed(sketched.groupBy("digest").agg(F.min("doc_id").alias("text_id")))
-    sketches = sketched.join(texts, "digest").filter("doc_id = text_id").dropDuplicates(["text_id"]).select("text_id", "bands", "marks")
-    pairs, large = _candidates(sketches)
-    links = checkpointed(_verified(pairs, docs, least, n))
-    components = connected_components(links)
-    for likeliest in (True, False):
-        joined = True
-        while joined:
-            more = checkpointed(_verified(_apart(large, components, sketches, enough, likeliest), docs, least, n))
-            joined = not more.isEmpty()
-            if joined:
-                links = links.union(more)
-                components = connected_components(links)
-            joined = joined and likeliest  # the full comparison leaves nothing to repeat
-    ends = links.select(F.col("a").alias("text_id")).union(links.select(F.col("b").alias("text_id")))
-    classes = components.join(
-        ends.groupBy("text_id").agg(F.count("*").alias("n_links")), F.col("node") == F.col("text_id")
+    sketches = sketched.join(texts, "digest").filter("doc_id = text_id").dropDuplicates(["text_id"]).select("text_id", "bands")
+    entries = checkpointed(sketches.select("text_id", F.posexplode("bands").alias("place", "band")))
+    sizes = entries.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = checkpointed(entries.join(sizes, "band"))
+    small, large = shared.filter(F.col("n") <= SMALL_BUCKET), shared.filter(F.col("n") > SMALL_BUCKET).drop("n")
+
+    wanted = shared.select(F.col("text_id").alias("doc_id")).distinct()
+    sets = map_rows(docs.join(wanted, "doc_id", "left_semi"), "text_id long, grams binary", gram_bytes)
+    sets = checkpointed(sets.dropDuplicates(["text_id"]))
+    crowded = shared.groupBy("text_id").agg(
+        F.max(F.col("n") > SMALL_BUCKET).alias("crowded"), F.collect_list(F.when(F.col("n") <= SMALL_BUCKET, F.col("band"))).alias("small")
+    ).filter("crowded")
+    placed = sketches.join(crowded, "text_id").select(
+        "text_id", "bands", F.transform("bands", lambda band: F.array_contains("small", band)).alias("listed")
+    )
+    pairs = _verified(_listed_pairs(small), sets, least)
+    both_ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link")
+    links = checkpointed(
+        pairs.select(both_ways).select("link.a", "link.b", F.lit(1).cast("long").alias("n"))
+        .union(_block_links(large, placed, sets, least))
+    )
+    classes = connected_components(links).join(
+        links.groupBy(F.col("a").alias("text_id")).agg(F.sum("n").alias("n_links")), F.col("node") == F.col("text_id")
     ).select("text_id", "component", "n_links")
     return (
         sketched.select("doc_id", "digest").distinct().join(texts, "digest").join(classes, "text_id", "left")

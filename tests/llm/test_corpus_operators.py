@@ -139,18 +139,24 @@ def test_large_buckets_lose_no_link_between_copies_of_different_originals(spark,
     assert {i: r["class_id"] for i, r in got.items()} == {i: i - i % 3 for i in sets}
 
 
-def test_texts_of_a_large_bucket_meet_across_classes(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
-    pick = random.Random(9)
-    kinds = [bytes(pick.randrange(256) for _ in range(72)) for _ in range(20)]
-    texts = [(i, pick.choice(kinds), 0 if i < 30 else i - i % 3) for i in range(60)]
-    large = spark.createDataFrame([(band, i) for band in (1, 2) for i in range(60)], "band long, text_id long")
-    classes = spark.createDataFrame([(i, c) for i, _, c in texts if i < 50], "node long, component long")
-    sketches = spark.createDataFrame([(i, m) for i, m, _ in texts], "text_id long, marks binary")
-    found = near_duplicates._apart(large, classes, sketches, 40).collect()
-    own = {i: c if i < 50 else i for i, _, c in texts}
-    expected = {(a, b) for a, m, _ in texts for b, n, _ in texts if a < b and m == n and own[a] != own[b]}
-    assert len(found) == len(expected) > 20 and {tuple(r) for r in found} == expected
+@pytest.mark.parametrize(("texts_in_block", "grams_in_block"), [(2000, 2_000_000), (9, 2_000_000), (2000, 900)])
+def test_every_link_counts_once(spark, monkeypatch, texts_in_block, grams_in_block):
+    """Texts share small and large buckets, in one block or in several."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", texts_in_block)
+    monkeypatch.setattr(near_duplicates, "BLOCK_GRAMS", grams_in_block)
+    pick, rows = random.Random(9), []
+    for original in (words(31, 150), words(32, 150)):
+        for _ in range(45):
+            copy = list(original)
+            for place in pick.sample(range(150), pick.randrange(5)):
+                copy[place] = f"new{len(rows)}"
+            rows.append((len(rows), " ".join(copy)))
+    got = by_id(near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)))
+    sets = {i: set(near_duplicates.ngram_set(t).tolist()) for i, t in rows}
+    alike = lambda a, b: len(a & b) / len(a | b) >= 0.8
+    expected = {i: sum(alike(sets[i], s) for s in {frozenset(s) for s in sets.values()} if s != sets[i]) for i in sets}
+    assert {i: r["n_links"] for i, r in got.items()} == expected
+    assert 10 < max(expected.values()) < 45
 
 
 def test_mix_reaches_targets_and_does_not_depend_on_partitions(docs, texts):
