@@ -12,6 +12,18 @@ from pyspark.sql import functions as F
 from salarium.operators.year_stats import floored_mean
 
 
+def per_year_and_city(rows: DataFrame, matched: Column) -> DataFrame:
+    """Counts and salary sums per (year, area_name), overall and of matching
+    rows; rows without a year are left out."""
+    m = F.coalesce(matched, F.lit(False))
+    return rows.where(F.col("year").isNotNull()).groupBy("year", "area_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("salary").alias("_sum"),
+        F.count_if(m).alias("_prof_n"),
+        F.sum(F.when(m, F.col("salary"))).alias("_prof_sum"),
+    )
+
+
 def statistics_bundle(rows: DataFrame, matched: Column) -> DataFrame:
     """(level, year, area_name, n, avg_salary, prof_n, prof_avg_salary).
 
@@ -20,14 +32,11 @@ def statistics_bundle(rows: DataFrame, matched: Column) -> DataFrame:
     'city' has n and avg_salary per non-null city; level 'total' has the
     whole table.  Means are floor(sum of known salaries / rows).
     """
-    m = F.coalesce(matched, F.lit(False))
-    dated = rows.where(F.col("year").isNotNull())
-    per_pair = dated.groupBy("year", "area_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("salary").alias("_sum"),
-        F.count_if(m).alias("_prof_n"),
-        F.sum(F.when(m, F.col("salary"))).alias("_prof_sum"),
-    )
+    return levels(per_year_and_city(rows, matched))
+
+
+def levels(per_pair: DataFrame) -> DataFrame:
+    """``statistics_bundle`` from ``per_year_and_city``."""
     agg = per_pair.groupingSets([["year"], ["area_name"], []], "year", "area_name").agg(
         F.grouping_id().alias("_gid"),
         F.coalesce(F.sum("n"), F.lit(0)).alias("n"),

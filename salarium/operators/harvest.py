@@ -20,6 +20,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salarium.sources import store
 from salarium.sources.api_pages import flatten_items, parse_pages
 from salarium.workspace import checkpointed
 
@@ -80,6 +81,36 @@ def harvested_postings(pages: DataFrame, *keep: str) -> DataFrame:
     return flatten_items(bodies, *keep)
 
 
+_SIGHTING = ("loaded_at", "fetch_id", "place")
+
+
+def sightings(pages: DataFrame) -> DataFrame:
+    """Vacancies on the pages that ``harvest_pages`` keeps: vacancy_id, the six
+    posting columns, and which sighting it is (page time, fetch, place in the
+    items).  Items without a whole number as id are left out."""
+    parsed = parse_pages(pages, *_PAGE_COLUMNS, "fetched_at")
+    bodies = parsed.join(kept_pages(parsed).select("fetch_id"), "fetch_id", "left_semi")
+    items = bodies.select("fetch_id", F.col("fetched_at").cast("timestamp_ntz").alias("loaded_at"), F.posexplode("items").alias("place", "it"))
+    one_each = items.select("fetch_id", "loaded_at", "place", F.col("it.id").alias("id"), F.array("it").alias("items"))
+    found = flatten_items(one_each, "id", *_SIGHTING)
+    return found.withColumn("vacancy_id", F.col("id").try_cast("long")).where("vacancy_id IS NOT NULL").drop("id")
+
+
+def merge_sightings(spark: SparkSession, path: str, pages: DataFrame, first: bool) -> DataFrame:
+    """Merge the vacancies of landed pages into the table stored at ``path``:
+    one row for each, its last sighting.  ``first`` starts the table.
+
+    Runs can be merged in any order and more than once.
+    """
+    new = sightings(pages)
+    if not first:
+        new = store.read_stored(spark, path).unionByName(new)
+    values = [c for c in new.columns if c not in (*_SIGHTING, "vacancy_id")]
+    last = new.groupBy("vacancy_id").agg(F.max(F.struct(*_SIGHTING, *values)).alias("last"))
+    store.replace_table(last.select("vacancy_id", "last.*"), path)
+    return store.read_stored(spark, path)
+
+
 def page_keys(parsed: DataFrame) -> DataFrame:
     """What the page rules look at, without the bodies, with each page's
     number of items.  Bodies are parsed once for it: it is written to the

@@ -106,8 +106,9 @@ def strict_salary(cells: DataFrame) -> Column:
     )
 
 
-def strict_rows(cells: DataFrame) -> DataFrame:
+def strict_rows(cells: DataFrame, *keep: str) -> DataFrame:
     """Rows of the strict report: (line_no, name, area_name, salary, year).
+    ``keep`` adds cleaned cells.
 
     Complete rows only, decided before cleaning; then every text cell is
     cleaned; rows whose salary or year is null are dropped.
@@ -119,6 +120,7 @@ def strict_rows(cells: DataFrame) -> DataFrame:
         "area_name",
         strict_salary(cleaned).alias("salary"),
         local_year(F.col("published_at")).alias("year"),
+        *keep,
     )
     return rows.where(F.col("salary").isNotNull() & F.col("year").isNotNull())
 

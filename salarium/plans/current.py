@@ -1,9 +1,11 @@
-"""The current-postings table: one row per vacancy, latest load winning."""
+"""Stored postings by vacancy: the current table, latest load winning, and the
+history of all versions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salarium.operators.history import merge_history
 from salarium.operators.latest import LATEST_COLUMNS, upsert_latest
 from salarium.plans import inputs
 from salarium.sources import store
@@ -28,3 +30,22 @@ FROM (SELECT vacancy_id,
                   'published_at': published_at}) AS w
       FROM postings GROUP BY vacancy_id)
 """
+
+
+def posting_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the landed postings into a new history table and return it."""
+    return merge_history(spark, new_dir(spark, "posting_history"), inputs.postings(spark, tables_dir, *LATEST_COLUMNS))
+
+
+POSTING_HISTORY_SQL = """
+WITH l AS (SELECT DISTINCT vacancy_id, loaded_at,
+                  {'name': name, 'salary_from': CASE WHEN isnan(salary_from) THEN NULL ELSE salary_from END,
+                   'salary_to': CASE WHEN isnan(salary_to) THEN NULL ELSE salary_to END,
+                   'salary_currency': salary_currency, 'area_name': area_name, 'published_at': published_at} AS v
+           FROM postings),
+     s AS (SELECT * FROM l WINDOW w AS (PARTITION BY vacancy_id ORDER BY loaded_at)
+           QUALIFY row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w)
+SELECT vacancy_id, unnest(v), loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY vacancy_id ORDER BY loaded_at) AS valid_to
+FROM s
+"""

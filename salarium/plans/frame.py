@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salarium.functions import matching
-from salarium.operators import bundle, city_stats, rates, vacancy_rows, year_stats
+from salarium.operators import bundle, city_stats, rates, spread, vacancy_rows, year_stats
 from salarium.plans import inputs
 from salarium.plans.postings import YEAR_SQL
 from salarium.settings import DEFAULT_PATTERN, DEFAULT_REGION, TOP_K
@@ -301,3 +301,25 @@ def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CSV_SINK_SQL = NORMALISE_POSTINGS_SQL
+
+
+def pay_spread_report(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Quartiles of rouble salaries per year, per city and over all postings,
+    and the median of those whose title matches ``pattern``."""
+    return spread.pay_spread(_frame_rows(spark, tables_dir), matching.match_regex(F.col("name"), pattern))
+
+
+PAY_SPREAD_REPORT_SQL = f"""
+WITH f AS (SELECT * FROM ({FRAME_ROWS_SQL}) WHERE year IS NOT NULL AND salary IS NOT NULL),
+     g AS (SELECT 'year' AS level, year, NULL AS area_name, salary, m FROM f
+           UNION ALL SELECT 'city', NULL, area_name, salary, m FROM f WHERE area_name IS NOT NULL
+           UNION ALL SELECT 'total', NULL, NULL, salary, m FROM f),
+     r AS (SELECT *, row_number() OVER (PARTITION BY level, year, area_name ORDER BY salary) AS i,
+                  count(*) OVER (PARTITION BY level, year, area_name) AS n,
+                  row_number() OVER (PARTITION BY level, year, area_name, m ORDER BY salary) AS pi,
+                  count_if(m) OVER (PARTITION BY level, year, area_name) AS pn FROM g)
+SELECT level, year, area_name, count(*) AS n, min(salary) FILTER (WHERE i >= 0.25 * n) AS q1,
+       min(salary) FILTER (WHERE i >= 0.5 * n) AS median, min(salary) FILTER (WHERE i >= 0.75 * n) AS q3,
+       count_if(m) AS prof_n, min(salary) FILTER (WHERE m AND pi >= 0.5 * pn) AS prof_median
+FROM r GROUP BY level, year, area_name
+"""

@@ -10,6 +10,7 @@ from salarium.plans import inputs
 from salarium.plans.frame import FRAME_SALARY_SQL, RATES_CTE_SQL
 from salarium.sources import api_pages
 from salarium.sources.csv_files import write_csv
+from salarium.sources.tables import POSTING_COLUMNS
 from salarium.workspace import new_dir
 
 # Page bodies that are JSON objects, with their integer page count.
@@ -153,3 +154,22 @@ WITH {RATES_CTE_SQL},
        FROM h LEFT JOIN rates r ON r.month = left(h.published_at, 7) AND r.currency = h.salary_currency)
 SELECT name, {FRAME_SALARY_SQL} AS salary, area_name, published_at FROM priced
 """
+
+
+def harvest_to_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current posting for each vacancy of all landed runs, merged into a
+    new stored table; rejected pages are written to a quarantine table."""
+    pages, out = inputs.pages(spark, tables_dir), new_dir(spark, "harvested_postings")
+    parsed = api_pages.parse_pages(pages, "fetch_id", "run_id", "slice_no", "page_no", "http_status")
+    harvest.rejected_pages(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return harvest.merge_sightings(spark, f"{out}/postings", pages, first=True).select(*POSTING_COLUMNS)
+
+
+HARVEST_TO_POSTINGS_SQL = f"""
+WITH p AS (SELECT a.fetch_id, a.fetched_at, CAST(json_extract(a.body, '$.items') AS JSON[]) AS items
+           FROM api_pages a JOIN ({HARVEST_PAGES_SQL}) USING (fetch_id) WHERE json_type(a.body, '$.items') = 'ARRAY'),
+     i AS (SELECT fetch_id, fetched_at, unnest(items) AS it, generate_subscripts(items, 1) AS place FROM p)
+SELECT TRY_CAST(it ->> 'id' AS BIGINT) AS vacancy_id, {_ITEM_COLUMNS_SQL}, CAST(fetched_at AS TIMESTAMP) AS loaded_at
+FROM i WHERE TRY_CAST(it ->> 'id' AS BIGINT) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY TRY_CAST(it ->> 'id' AS BIGINT) ORDER BY fetched_at DESC, fetch_id DESC, place DESC) = 1
+"""

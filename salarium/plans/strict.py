@@ -82,7 +82,7 @@ def _double_sql(c: str) -> str:
 # Complete rows, cleaned, typed; rows without salary or year dropped.
 STRICT_ROWS_SQL = f"""
 SELECT * FROM (
-  SELECT line_no, name, area_name,
+  SELECT line_no, name, area_name, key_skills,
          CAST(floor(({FIXED_RATE_CASE_SQL.format(c='salary_currency')})
                     * ({_double_sql('salary_from')} + {_double_sql('salary_to')}) / 2) AS BIGINT) AS salary,
          CASE WHEN regexp_full_match(left(published_at, 4), '[0-9]{{4}}')

@@ -3,7 +3,7 @@
 import pytest
 
 from salarium.operators.rates import ConflictingRatesError
-from salarium.plans import current, database, frame, harvest, postings, rate_docs, strict
+from salarium.plans import current, database, frame, harvest, postings, rate_docs, strict, strict_series
 from tests.oracle import assert_same, connect
 
 POSTINGS_ONLY = [
@@ -29,6 +29,7 @@ POSTINGS_ONLY = [
     (postings.percent_comma, postings.PERCENT_COMMA_SQL),
     (postings.major_city_rows, postings.MAJOR_CITY_ROWS_SQL),
     (current.postings_latest_upsert, current.POSTINGS_LATEST_UPSERT_SQL),
+    (current.posting_history, current.POSTING_HISTORY_SQL),
 ]
 
 CELLS = [
@@ -48,6 +49,9 @@ CELLS = [
     (strict.top_salary_cities_strict, strict.TOP_SALARY_CITIES_STRICT_SQL),
     (strict.top_share_cities_strict, strict.TOP_SHARE_CITIES_STRICT_SQL),
     (strict.strict_report_cities, strict.STRICT_REPORT_CITIES_SQL),
+    (strict_series.strict_request_reports, strict_series.STRICT_REQUEST_REPORTS_SQL),
+    (strict_series.strict_statistics_bundle, strict_series.STRICT_STATISTICS_BUNDLE_SQL),
+    (strict_series.skill_demand_report, strict_series.SKILL_DEMAND_REPORT_SQL),
 ]
 
 DOCS_AND_PAGES = [
@@ -61,6 +65,7 @@ DOCS_AND_PAGES = [
     (harvest.vacancies_from_json, harvest.VACANCIES_FROM_JSON_SQL),
     (harvest.harvest_pages, harvest.HARVEST_PAGES_SQL),
     (harvest.harvest_recent_postings, harvest.HARVEST_RECENT_POSTINGS_SQL),
+    (harvest.harvest_to_postings, harvest.HARVEST_TO_POSTINGS_SQL),
     (harvest.missing_harvest_pages, harvest.MISSING_HARVEST_PAGES_SQL),
     (harvest.harvest_run_quality, harvest.HARVEST_RUN_QUALITY_SQL),
     (rate_docs.rate_doc_quality, rate_docs.RATE_DOC_QUALITY_SQL),
@@ -84,6 +89,7 @@ WITH_STORED_RATES = [
     (frame.profession_city_report, frame.PROFESSION_CITY_REPORT_SQL),
     (frame.statistics_bundle, frame.STATISTICS_BUNDLE_SQL),
     (frame.csv_sink, frame.CSV_SINK_SQL),
+    (frame.pay_spread_report, frame.PAY_SPREAD_REPORT_SQL),
     (database.salary_sql, database.SALARY_SQL_SQL),
     (database.load_vacancies_store, database.LOAD_VACANCIES_STORE_SQL),
     (database.table_query, database.TABLE_QUERY_SQL),
