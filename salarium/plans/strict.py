@@ -223,7 +223,7 @@ def strict_report_years(
     a small per (year, city) summary that both sheets are cut from.
     """
     cells = inputs.cells(spark, tables_dir)
-    check = vacancy_rows.input_check(cells)
+    check = checkpointed(vacancy_rows.input_check(cells))
     status = check.first()["status"]
     if status != "ok":
         log.warning("strict report input: %s", status)
