@@ -2,14 +2,16 @@
 
 Numbers, units and names become typed placeholders, so a question keeps its
 template when its values are exchanged.  Windows of template words are
-matched by hash.  Where windows line up, the values behind the placeholders
+matched by hash, and so are windows of the plain lower-cased words.  Where windows line up, the values behind the placeholders
 are compared: a value of the benchmark must always stand for the same value
 of the document, or the match is an accident.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salarium.llm.tables import read_table
@@ -28,28 +30,34 @@ UNITS = (
     "pounds", "second", "seconds", "week", "weeks", "year", "years",
 )
 
-_NAME = "\u0002"  # set before a capitalised word that does not begin a sentence
-_CAPITALISED = r"(?<=[\p{L}\p{N},;:] )(\p{Lu}[\p{L}]*)"
-_WORD = _NAME + r"?[\p{L}\p{N}]+(?:[.,][0-9]+)*|[%$€£]"
+#: A word; one space before it marks a capitalised word that does not begin a sentence.
+_WORD = r"(?:(?<=[\p{L}\p{N},;:]) (?=\p{Lu}))?[\p{L}\p{N}]+(?:[.,][0-9]+)*|[%$€£]"
 
 
 def marked_words(text: Column) -> Column:
     """Words of the text; those that look like names carry a mark."""
-    return F.regexp_extract_all(F.regexp_replace(text, _CAPITALISED, _NAME + "$1"), F.lit(f"({_WORD})"), F.lit(1))
+    return F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
+
+
+def _plain(word: Column) -> Column:
+    return F.lower(F.ltrim(word))
 
 
 def _placeholder(word: Column) -> Column:
     """Placeholder for a name, number or unit, else null."""
-    first = F.substring(word, 1, 1)
     return (
-        F.when(first == _NAME, "<name>")
-        .when((first >= "0") & (first <= "9"), "<number>")
+        F.when(word.startswith(" "), "<name>")
+        .when((word >= "0") & (word < ":"), "<number>")
         .when(F.lower(word).isin(*UNITS), "<unit>")
     )
 
 
-def _templates(words: Column) -> Column:
-    return F.transform(words, lambda w: F.coalesce(_placeholder(w), F.lower(w)))
+def _template(word: Column) -> Column:
+    return F.coalesce(_placeholder(word), _plain(word))
+
+
+#: Ways to read the words of a window.  The plain one finds copies in any letter case.
+READINGS = (_plain, _template)
 
 
 def _bound(value: Column, result) -> Column:
@@ -57,26 +65,36 @@ def _bound(value: Column, result) -> Column:
     return F.element_at(F.transform(F.array(value), result), 1)
 
 
-def _windows(words: Column) -> Column:
-    """Hash of every window of template words, in order."""
+def _windows(words: Column, *readings) -> Column:
+    """For every window of words, in order, its distinct hashes in these readings."""
+    codes = lambda reading: F.transform(words, lambda w: F.xxhash64(reading(w)))
 
-    def hashes(template: Column) -> Column:
-        starts = F.when(F.size(template) >= WINDOW, F.sequence(F.lit(1), F.size(template) - (WINDOW - 1)))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(template, i, WINDOW)))
+    def hashes(read: Column) -> Column:
+        size = F.size(read["r0"])
+        starts = F.when(size >= WINDOW, F.sequence(F.lit(1), size - (WINDOW - 1)))
+        window = lambda i: [F.xxhash64(F.slice(read[f"r{k}"], i, WINDOW)) for k in range(len(readings))]
+        return F.transform(starts, lambda i: F.array_distinct(F.array(*window(i))))
 
-    return _bound(_templates(words), hashes)
+    return _bound(F.struct(*(codes(r).alias(f"r{k}") for k, r in enumerate(readings))), hashes)
 
 
 def _benchmark_windows(items: DataFrame) -> DataFrame:
-    """Rows (window, item_id, item_place) of windows with enough proper words."""
-    proper = lambda words, i: F.size(
-        F.filter(F.slice(words, i + 1, WINDOW), lambda w: _placeholder(w).isNull())
-    )
-    return (
-        items.select("item_id", "words", F.posexplode(_windows(F.col("words"))).alias("item_place", "window"))
-        .filter(proper(F.col("words"), F.col("item_place")) >= LEAST_PROPER)
-        .select("window", "item_id", "item_place")
-    )
+    """Rows (window, item_id, item_place, needed): windows of each reading, and how many must match.
+
+    Where a reading has placeholders, a window needs enough proper words.
+    """
+
+    def read(reading) -> DataFrame:
+        proper = F.size(F.filter(F.slice("words", F.col("item_place") + 1, WINDOW), lambda w: reading(w) == _plain(w)))
+        return (
+            items.select("item_id", "words", F.posexplode(_windows(F.col("words"), reading)).alias("item_place", "hashes"))
+            .filter(F.lit(reading is _plain) | (proper >= LEAST_PROPER))
+            .select(F.col("hashes")[0].alias("window"), "item_id", "item_place")
+            .withColumn("needed", F.least(F.count("*").over(Window.partitionBy("item_id")), F.lit(LEAST_WINDOWS)))
+        )
+
+    windows = reduce(DataFrame.union, map(read, READINGS))
+    return windows.groupBy("window", "item_id", "item_place").agg(F.min("needed").alias("needed"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -92,35 +110,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = _benchmark_windows(items)
     if windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
-    needed = windows.groupBy("item_id").agg(F.least(F.count("*"), F.lit(LEAST_WINDOWS)).alias("needed"))
     texts = docs.filter("text IS NOT NULL").select("doc_id", "text")
     runs = (
-        texts.select("doc_id", F.posexplode(_windows(marked_words(F.col("text")))).alias("doc_place", "window"))
+        texts.select("doc_id", F.posexplode(_windows(marked_words(F.col("text")), *READINGS)).alias("doc_place", "hashes"))
+        .select("doc_id", "doc_place", F.explode("hashes").alias("window"))
         .join(windows, "window")
         .groupBy("doc_id", "item_id", (F.col("doc_place") - F.col("item_place")).alias("shift"))
-        .agg(
-            F.countDistinct("item_place").alias("n_windows"),
-            F.min("item_place").alias("begin"),
-            (F.max("item_place") + WINDOW).alias("end"),
-        )
+        .agg(F.collect_set("item_place").alias("places"), F.min("needed").alias("needed"))
+        .withColumns({"begin": F.array_min("places"), "end": F.array_max("places") + WINDOW})
     )
     sides = runs.join(items.withColumnRenamed("words", "item_words"), "item_id").join(texts, "doc_id")
     piece = lambda words, start: F.slice(words, start + 1, F.col("end") - F.col("begin"))
-    pairs = F.filter(
-        F.arrays_zip(
-            piece(F.col("item_words"), F.col("begin")).alias("item"),
-            piece(marked_words(F.col("text")), F.col("begin") + F.col("shift")).alias("doc"),
-        ),
-        lambda p: _placeholder(p["item"]).isNotNull() & _placeholder(p["doc"]).isNotNull(),
+    aligned = F.arrays_zip(
+        piece(F.col("item_words"), F.col("begin")).alias("item"),
+        piece(marked_words(F.col("text")), F.col("begin") + F.col("shift")).alias("doc"),
+    )
+    slots = F.transform(
+        F.filter(aligned, lambda p: _placeholder(p["item"]).isNotNull()),
+        lambda p: F.struct(_plain(p["item"]).alias("item"), _plain(p["doc"]).alias("doc")),
     )
     consistent = _bound(
-        pairs, lambda p: F.size(F.array_distinct(p)) == F.size(F.array_distinct(F.transform(p, lambda x: x["item"])))
+        slots, lambda p: F.size(F.array_distinct(p)) == F.size(F.array_distinct(F.transform(p, lambda x: x["item"])))
     )
     return (
-        sides.filter(consistent)
+        sides.withColumn("places", F.when(consistent, F.col("places")))
+        .filter(F.size("places") > 0)
         .groupBy("doc_id", "item_id")
-        .agg(F.sum("n_windows").alias("n_windows"), F.min(F.col("begin") + F.col("shift")).alias("place"))
-        .join(needed, "item_id")
+        .agg(
+            F.sum(F.size("places")).alias("n_windows"),
+            F.min(F.array_min("places") + F.col("shift")).alias("place"),
+            F.min("needed").alias("needed"),
+        )
         .filter("n_windows >= needed")
         .select("doc_id", "item_id", "n_windows", "place")
     )

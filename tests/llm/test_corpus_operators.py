@@ -195,6 +195,17 @@ def test_leaks_are_found_with_other_values_and_accidents_are_not(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).isEmpty()
 
 
+def leaks(spark, item, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    return sorted(r["doc_id"] for r in found.collect())
+
+
+def test_leaks_are_found_in_any_letter_case_and_line_width(spark):
+    item = "A train leaves Boston at 30 km per hour and meets Ann and Bob from Berlin after 5 hours near the old bridge"
+    assert leaks(spark, item, item.upper(), item.lower(), item.replace(" ", "\n"), item.title()) == [0, 1, 2, 3]
+
+
 def test_personal_data():
     tagger = personal_data.trained_tagger(personal_data.LABELLED_LINES)
     text = "x a.b@mail.example.com 10.0.0.256 10.0.0.25 card 4111 1111 1111 1111, +1 (212) 555-0188 or (212) 555-0188 v2.0"
