@@ -2,9 +2,9 @@
 
 Numbers, units and names become typed placeholders, so a question keeps its
 template when its values are exchanged.  Windows of template words are
-matched by hash, and so are windows of the plain lower-cased words.  Where windows line up, the values behind the placeholders
-are compared: a value of the benchmark must always stand for the same value
-of the document, or the match is an accident.
+matched by hash, and so are windows of the plain lower-cased words.  Where windows line up, the names behind the placeholders
+are compared: windows in which a name of the benchmark stands for another
+name than elsewhere do not count, unless they repeat the benchmark word for word.
 """
 
 from __future__ import annotations
@@ -43,10 +43,14 @@ def _plain(word: Column) -> Column:
     return F.lower(F.ltrim(word))
 
 
+def _is_name(word: Column) -> Column:
+    return word.startswith(" ")
+
+
 def _placeholder(word: Column) -> Column:
     """Placeholder for a name, number or unit, else null."""
     return (
-        F.when(word.startswith(" "), "<name>")
+        F.when(_is_name(word), "<name>")
         .when((word >= "0") & (word < ":"), "<number>")
         .when(F.lower(word).isin(*UNITS), "<unit>")
     )
@@ -97,6 +101,43 @@ def _benchmark_windows(items: DataFrame) -> DataFrame:
     return windows.groupBy("window", "item_id", "item_place").agg(F.min("needed").alias("needed"))
 
 
+def _agreeing(places: Column, begin: Column, aligned: Column) -> Column:
+    """Places of the matching windows whose names agree with the rest of the match.
+
+    ``aligned`` has the words (item, doc) from the place ``begin``.  A name of
+    the item must stand for the name that it mostly stands for; equal numbers
+    and units may become different ones.  A window in the item's own words
+    always counts.
+    """
+    covers = lambda place, at: (at >= place) & (at < place + WINDOW)
+    words = F.transform(aligned, lambda p, i: F.struct(
+        (begin + i).alias("at"), _plain(p["item"]).alias("item"), _plain(p["doc"]).alias("doc"),
+        (_is_name(p["item"]) & _is_name(p["doc"])).alias("name"),
+    ))
+    rank = lambda t: F.struct(t["n"], t["item"] != t["doc"], t["doc"])
+
+    def judged(words: Column, names: Column, tally: Column) -> Column:
+        usual = F.filter(tally, lambda t: ~F.exists(tally, lambda o: (o["item"] == t["item"]) & (rank(o) > rank(t))))
+        strays = lambda usual: F.filter(
+            names, lambda s: ~F.exists(usual, lambda u: (u["item"] == s["item"]) & (u["doc"] == s["doc"]))
+        )
+        return _bound(_bound(usual, strays), lambda strays: F.filter(places, lambda place: (
+            ~F.exists(strays, lambda s: covers(place, s["at"]))
+            | ~F.exists(words, lambda w: covers(place, w["at"]) & (w["item"] != w["doc"]))
+        )))
+
+    def tallied(names: Column) -> Column:
+        pairs = F.transform(names, lambda s: F.struct(s["item"].alias("item"), s["doc"].alias("doc")))
+        return _bound(pairs, lambda pairs: F.transform(F.array_distinct(pairs), lambda v: F.struct(
+            v["item"].alias("item"), v["doc"].alias("doc"), F.size(F.filter(pairs, lambda p: p == v)).alias("n")
+        )))
+
+    matched = lambda s: s["name"] & F.exists(places, lambda place: covers(place, s["at"]))
+    return _bound(words, lambda words: _bound(F.filter(words, matched), lambda names: _bound(
+        tallied(names), lambda tally: judged(words, names, tally)
+    )))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item or a re-parameterised copy of it.
 
@@ -125,15 +166,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         piece(F.col("item_words"), F.col("begin")).alias("item"),
         piece(marked_words(F.col("text")), F.col("begin") + F.col("shift")).alias("doc"),
     )
-    slots = F.transform(
-        F.filter(aligned, lambda p: _placeholder(p["item"]).isNotNull()),
-        lambda p: F.struct(_plain(p["item"]).alias("item"), _plain(p["doc"]).alias("doc")),
-    )
-    consistent = _bound(
-        slots, lambda p: F.size(F.array_distinct(p)) == F.size(F.array_distinct(F.transform(p, lambda x: x["item"])))
-    )
     return (
-        sides.withColumn("places", F.when(consistent, F.col("places")))
+        sides.withColumn("places", _agreeing(F.col("places"), F.col("begin"), aligned))
         .filter(F.size("places") > 0)
         .groupBy("doc_id", "item_id")
         .agg(

@@ -185,13 +185,13 @@ def test_leaks_are_found_with_other_values_and_accidents_are_not(spark):
     texts = [
         f"well {item} ok",
         f"well {item.replace('Boston', 'Berlin').replace('30', '70')} ok",
-        f"well {item.replace('Boston', 'Berlin', 1)} ok",  # one name stands for two
+        f"well {item.replace('Boston', 'Berlin', 1)} ok",  # the rest is word for word
         "nothing of the kind", "", None,
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(1, item), (1, item), (2, None), (3, "too short")], "item_id long, text string")
     found = decontamination.find_leaks(docs, items)
-    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(0, 1), (1, 1)]
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(0, 1), (1, 1), (2, 1)]
     assert decontamination.find_leaks(docs, items.limit(0)).isEmpty()
 
 
@@ -206,6 +206,20 @@ def test_leaks_are_found_in_any_letter_case_and_line_width(spark):
     assert leaks(spark, item, item.upper(), item.lower(), item.replace(" ", "\n"), item.title()) == [0, 1, 2, 3]
 
 
+def test_equal_numbers_may_become_different_ones(spark):
+    item = "A basket holds 5 apples and 5 pears and we take some of them home so how many are left"
+    assert leaks(spark, item, item.replace("5 apples", "7 apples").replace("5 pears", "9 pears")) == [0]
+
+
+def test_one_stray_name_does_not_hide_a_leak_but_random_names_do(spark):
+    item = "we saw Ann buy bread and then Ann sold it while Ann was away and later Ann came back and Ann ate all"
+    mostly = item.replace("Ann", "Kim").replace("Kim", "Tom", 1)
+    mixed = item
+    for name in ("Kim", "Tom", "Eve", "Max", "Pia"):
+        mixed = mixed.replace("Ann", name, 1)
+    assert leaks(spark, item, mostly, mixed) == [0]
+
+
 def test_personal_data():
     tagger = personal_data.trained_tagger(personal_data.LABELLED_LINES)
     text = "x a.b@mail.example.com 10.0.0.256 10.0.0.25 card 4111 1111 1111 1111, +1 (212) 555-0188 or (212) 555-0188 v2.0"
