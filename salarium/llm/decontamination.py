@@ -9,8 +9,6 @@ name than elsewhere do not count, unless they repeat the benchmark word for word
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,42 +42,57 @@ def _plain(word: Column) -> Column:
 
 
 def _is_name(word: Column) -> Column:
-    return word.startswith(" ")
+    """Whether the word is capitalised, also at the start of a sentence."""
+    first = F.substring(F.ltrim(word), 1, 1)
+    return word.startswith(" ") | (((word < "a") | (word > "~")) & (F.lower(first) != first))
 
 
-def _placeholder(word: Column) -> Column:
-    """Placeholder for a name, number or unit, else null."""
-    return (
-        F.when(_is_name(word), "<name>")
-        .when((word >= "0") & (word < ":"), "<number>")
-        .when(F.lower(word).isin(*UNITS), "<unit>")
-    )
+def _bound(value: Column, result) -> Column:
+    """``result(value)`` with ``value`` computed once, though a lambda reads it often."""
+    return F.element_at(F.transform(F.array(value), result), 1)
 
 
-def _template(word: Column) -> Column:
-    return F.coalesce(_placeholder(word), _plain(word))
+def _readings(words: Column, result) -> Column:
+    """``result`` of three readings of the words, each an array of a code for every word.
 
+    The plain reading finds copies in any letter case.  In the second, numbers,
+    units and marked names are placeholders; in the third, so is every
+    capitalised word, since a name may begin a sentence.
+    """
+    code = lambda word: F.xxhash64(F.lit(word))
+    name, number, unit = (code(f"<{kind}>") for kind in ("name", "number", "unit"))
 
-#: Ways to read the words of a window.  The plain one finds copies in any letter case.
-READINGS = (_plain, _template)
+    def template(word: Column, plain: Column) -> Column:
+        return (
+            F.when(word.startswith(" "), name)
+            .when((word >= "0") & (word < ":"), number)
+            .when(plain.isin(*map(code, UNITS)), unit)
+            .otherwise(plain)
+        )
 
+    def read(words: Column) -> Column:
+        plain = F.transform(words, lambda w: F.xxhash64(_plain(w)))
+        marked = lambda plain: F.transform(words, lambda w, i: template(w, F.get(plain, i)))
+        every = lambda marked: F.transform(words, lambda w, i: F.when(_is_name(w), name).otherwise(F.get(marked, i)))
+        return _bound(plain, lambda p: _bound(marked(p), lambda m: _bound(every(m), lambda e: result(p, m, e))))
+
+    return _bound(words, read)
 
-def _bound(value: Column, result) -> Column:
-    """``result(value)`` with ``value`` computed once, though a lambda reads it often."""
-    return F.element_at(F.transform(F.array(value), result), 1)
 
+def _starts(codes: Column) -> Column:
+    """First places of the windows."""
+    return F.when(F.size(codes) >= WINDOW, F.sequence(F.lit(0), F.size(codes) - WINDOW))
 
-def _windows(words: Column, *readings) -> Column:
-    """For every window of words, in order, its distinct hashes in these readings."""
-    codes = lambda reading: F.transform(words, lambda w: F.xxhash64(reading(w)))
 
-    def hashes(read: Column) -> Column:
-        size = F.size(read["r0"])
-        starts = F.when(size >= WINDOW, F.sequence(F.lit(1), size - (WINDOW - 1)))
-        window = lambda i: [F.xxhash64(F.slice(read[f"r{k}"], i, WINDOW)) for k in range(len(readings))]
-        return F.transform(starts, lambda i: F.array_distinct(F.array(*window(i))))
+def _window(codes: Column, start: Column) -> Column:
+    """Hash of a window; its codes are read one by one, as ``slice`` copies the whole array each time."""
+    return F.xxhash64(*(F.get(codes, start + k) for k in range(WINDOW)))
 
-    return _bound(F.struct(*(codes(r).alias(f"r{k}") for k, r in enumerate(readings))), hashes)
+
+def _windows(*readings: Column) -> Column:
+    """For every window, in order, its distinct hashes in the readings."""
+    hashes = lambda i: F.array_distinct(F.array(*(_window(r, i) for r in readings)))
+    return F.transform(_starts(readings[0]), hashes)
 
 
 def _benchmark_windows(items: DataFrame) -> DataFrame:
@@ -88,17 +101,19 @@ def _benchmark_windows(items: DataFrame) -> DataFrame:
     Where a reading has placeholders, a window needs enough proper words.
     """
 
-    def read(reading) -> DataFrame:
-        proper = F.size(F.filter(F.slice("words", F.col("item_place") + 1, WINDOW), lambda w: reading(w) == _plain(w)))
-        return (
-            items.select("item_id", "words", F.posexplode(_windows(F.col("words"), reading)).alias("item_place", "hashes"))
-            .filter(F.lit(reading is _plain) | (proper >= LEAST_PROPER))
-            .select(F.col("hashes")[0].alias("window"), "item_id", "item_place")
-            .withColumn("needed", F.least(F.count("*").over(Window.partitionBy("item_id")), F.lit(LEAST_WINDOWS)))
-        )
+    def windows(*readings: Column) -> Column:
+        proper = lambda r, i: sum((F.get(r, i + k) == F.get(readings[0], i + k)).cast("int") for k in range(WINDOW))
+        return F.transform(_starts(readings[0]), lambda i: F.array(*(
+            F.when(F.lit(r is readings[0]) | (proper(r, i) >= LEAST_PROPER), _window(r, i)) for r in readings
+        )))
 
-    windows = reduce(DataFrame.union, map(read, READINGS))
-    return windows.groupBy("window", "item_id", "item_place").agg(F.min("needed").alias("needed"))
+    return (
+        items.select("item_id", F.posexplode(_readings(F.col("words"), windows)).alias("item_place", "hashes"))
+        .select("item_id", "item_place", F.posexplode("hashes").alias("reading", "window"))
+        .filter("window IS NOT NULL")
+        .withColumn("needed", F.least(F.count("*").over(Window.partitionBy("item_id", "reading")), F.lit(LEAST_WINDOWS)))
+        .groupBy("window", "item_id", "item_place").agg(F.min("needed").alias("needed"))
+    )
 
 
 def _agreeing(places: Column, begin: Column, aligned: Column) -> Column:
@@ -153,7 +168,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         windows = F.broadcast(windows)
     texts = docs.filter("text IS NOT NULL").select("doc_id", "text")
     runs = (
-        texts.select("doc_id", F.posexplode(_windows(marked_words(F.col("text")), *READINGS)).alias("doc_place", "hashes"))
+        texts.select("doc_id", F.posexplode(_readings(marked_words(F.col("text")), _windows)).alias("doc_place", "hashes"))
         .select("doc_id", "doc_place", F.explode("hashes").alias("window"))
         .join(windows, "window")
         .groupBy("doc_id", "item_id", (F.col("doc_place") - F.col("item_place")).alias("shift"))

@@ -220,6 +220,11 @@ def test_one_stray_name_does_not_hide_a_leak_but_random_names_do(spark):
     assert leaks(spark, item, mostly, mixed) == [0]
 
 
+def test_names_that_begin_sentences_may_be_exchanged(spark):
+    item = "Ann has 5 apples. Ann buys 3 more apples. Ann gives 2 apples to Bob. How many apples are left now?"
+    assert leaks(spark, item, item.replace("Ann", "Kim"), item.replace("Ann", "Élise").replace("5", "8")) == [0, 1]
+
+
 def test_personal_data():
     tagger = personal_data.trained_tagger(personal_data.LABELLED_LINES)
     text = "x a.b@mail.example.com 10.0.0.256 10.0.0.25 card 4111 1111 1111 1111, +1 (212) 555-0188 or (212) 555-0188 v2.0"
