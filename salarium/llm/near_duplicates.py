@@ -113,21 +113,23 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 
 def links_in_block(
-    sets: list[np.ndarray], bands: np.ndarray, listed: np.ndarray, place: int, blocks: np.ndarray, least: float
+    sets: list[np.ndarray], bands: np.ndarray, listed: np.ndarray, place: int, blocks: np.ndarray, across: bool, least: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """(links of each text, first text of its group) among the texts of a block pair.
 
     ``bands`` has a row of band hashes for each text, and ``listed`` says which
     of them belong to small buckets.  A pair counts only in the first large
     bucket that it shares, here that of band ``place``, and not if it shares a
-    small one.  Texts of two different blocks are compared across them only.
+    small one.  With ``across``, the texts of two different blocks are compared
+    across them only; if one of the blocks is empty, there is nothing to compare.
     """
+    links, group = np.zeros(len(sets), dtype=np.int64), np.arange(len(sets))
+    if across and blocks.min() == blocks.max():
+        return links, group
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     own = np.zeros(codes.max() + 1, dtype=np.uint8)
-    links, group = np.zeros(len(sets), dtype=np.int64), np.arange(len(sets))
-    across = blocks.min() != blocks.max()
     for i in range(len(sets) - 1):
         mine = codes[starts[i] : starts[i] + sizes[i]]
         own[mine] = 1
@@ -173,8 +175,9 @@ def _block_links(large: DataFrame, sketches: DataFrame, sets: DataFrame, least:
         ids = block["text_id"].to_numpy()
         matrix = lambda name: np.array(block[name].to_pylist())
         grams = [np.frombuffer(g, dtype=np.uint32) for g in block["grams"].to_pylist()]
+        place, low, high = (block[name][0].as_py() for name in ("place", "low", "high"))
         links, group = links_in_block(
-            grams, matrix("bands"), matrix("listed"), block["place"][0].as_py(), block["block"].to_numpy(), least
+            grams, matrix("bands"), matrix("listed"), place, block["block"].to_numpy(), low != high, least
         )
         found = np.flatnonzero(links)
         return pa.Table.from_arrays([pa.array(c) for c in (ids[found], ids[group[found]], links[found])], schema=schema)

@@ -139,9 +139,9 @@ def test_large_buckets_lose_no_link_between_copies_of_different_originals(spark,
     assert {i: r["class_id"] for i, r in got.items()} == {i: i - i % 3 for i in sets}
 
 
-@pytest.mark.parametrize(("texts_in_block", "grams_in_block"), [(2000, 2_000_000), (9, 2_000_000), (2000, 900)])
+@pytest.mark.parametrize(("texts_in_block", "grams_in_block"), [(2000, 2_000_000), (9, 2_000_000), (2000, 900), (2000, 400)])
 def test_every_link_counts_once(spark, monkeypatch, texts_in_block, grams_in_block):
-    """Texts share small and large buckets, in one block or in several."""
+    """Texts share small and large buckets, in one block or in several, some of them empty."""
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", texts_in_block)
     monkeypatch.setattr(near_duplicates, "BLOCK_GRAMS", grams_in_block)
     pick, rows = random.Random(9), []
