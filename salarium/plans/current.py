@@ -4,6 +4,7 @@ history of all versions."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salarium.operators.history import merge_history
 from salarium.operators.latest import LATEST_COLUMNS, upsert_latest
@@ -14,9 +15,15 @@ from salarium.workspace import new_dir
 
 def postings_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the landed postings into a new current-postings table by
-    vacancy_id and return the stored table."""
+    vacancy_id and return the stored table.  The older half of the loads
+    starts the table, the newer half is merged into it."""
     path = new_dir(spark, "current_postings")
-    upsert_latest(spark, path, inputs.postings(spark, tables_dir, *LATEST_COLUMNS), first=True)
+    postings = inputs.postings(spark, tables_dir, *LATEST_COLUMNS)
+    middle = postings.agg(F.percentile_approx("loaded_at", 0.5).alias("middle"))
+    newer = F.coalesce(F.col("loaded_at") > F.col("middle"), F.lit(False))
+    halves = postings.crossJoin(F.broadcast(middle))
+    upsert_latest(spark, path, halves.filter(~newer).select(*LATEST_COLUMNS), first=True)
+    upsert_latest(spark, path, halves.filter(newer).select(*LATEST_COLUMNS), first=False)
     return store.read_stored(spark, path).select(*LATEST_COLUMNS)
 
 

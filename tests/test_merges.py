@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from salarium.operators import harvest, history
+from salarium.plans import current
 from salarium.workspace import new_dir
 
 SCHEMA = (
@@ -39,3 +40,15 @@ def test_runs_merge_in_any_order(spark, small_dir):
     again = harvest.merge_sightings(spark, path, odd, first=False)
     assert rows(again.select(sorted(again.columns))) == rows(once.select(sorted(once.columns)))
     assert once.agg(F.count("*") == F.count_distinct("vacancy_id")).first()[0]
+
+
+def test_current_postings_are_merged_into_a_stored_table(spark, small_dir, monkeypatch):
+    merges, upsert = [], current.upsert_latest
+
+    def counted(spark, path, batch, first):
+        merges.append((first, batch.isEmpty()))
+        return upsert(spark, path, batch, first)
+
+    monkeypatch.setattr(current, "upsert_latest", counted)
+    current.postings_latest_upsert(spark, small_dir)
+    assert merges == [(True, False), (False, False)]
