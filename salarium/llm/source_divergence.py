@@ -141,13 +141,14 @@ def audit_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_t
     in_source = count_terms(plain).repartition("lang", "term").groupBy("lang", "term", "source").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs")
     )
-    # Terms with equal counts in all sources get equal arrays, and so neighbouring places.
+    # Terms with equal counts in all sources have the same n and alike, and so neighbouring places.
     vocabulary = checkpointed(
         in_source.groupBy("lang", "term")
         .agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"), F.array_sort(F.collect_list(F.struct("source", "n"))).alias("counts"))
-        .filter(F.col("docs") >= least_documents).drop("docs")
+        .filter(F.col("docs") >= least_documents)
+        .select("lang", "term", "n", "counts", F.xxhash64("counts").alias("alike"), F.xxhash64("term").alias("last"))
     )
-    placed = numbered(vocabulary, "lang", "counts", "term")
+    placed = numbered(vocabulary, "lang", "n", "alike", "last")
     entries = placed.select("lang", "term", "place", F.col("n").alias("all_n"), F.inline("counts"))
     in_lang = vocabulary.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("all_total"))
     totals = vocabulary.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
