@@ -9,12 +9,12 @@ to calibrate the probabilities with a temperature.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ UNDETERMINED = "und"
 #: Brings the shares of n-grams in a text to the size that the learning rate expects.
 _SCALE = 10.0
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 # Of ASCII characters only letters stay; all others become spaces.
 _ASCII = np.array([c if chr(c).isalpha() else 32 for c in range(128)], dtype=np.uint64)
 _STEP, _SPREAD, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(48)

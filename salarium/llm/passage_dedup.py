@@ -13,6 +13,7 @@ automaton where its text arrives, and only passages that may match come to it.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -81,11 +82,16 @@ class SuffixAutomaton:
 
 
 def word_codes(text: str) -> np.ndarray:
-    """A number for each word; words are separated by ASCII white space."""
+    """A number for each word, by which passages find each other; words are separated by ASCII white space."""
     words = text.encode("utf-8", "surrogatepass").split()
     return np.fromiter(map(zlib.crc32, words), dtype=np.uint32, count=len(words))
 
 
+def word_cutter(text: str) -> Callable[[int, int], bytes]:
+    words = text.encode("utf-8", "surrogatepass").split()
+    return lambda start, end: b" ".join(words[start:end])
+
+
 def earlier_passages(group: list[Context], window: int = PASSAGE_WORDS) -> list[tuple[int, int, int]]:
     """Windows of the contexts that stand in a document with a smaller id.
 
@@ -95,6 +101,7 @@ def earlier_passages(group: list[Context], window: int = PASSAGE_WORDS) -> list[
     out, automaton = [], SuffixAutomaton()
     known: dict[bytes, tuple[int, list[tuple[int, int]]]] = {}  # first document, repeated windows
     waiting: list[list[int]] = []  # sequences of the current document
+    numbers: dict[bytes, int] = {}  # of the words in these contexts
     several = len({c.symbols for c in group}) > 1
     current = None
     for context in group:
@@ -108,7 +115,7 @@ def earlier_passages(group: list[Context], window: int = PASSAGE_WORDS) -> list[
         if context.symbols not in known:
             repeated = []
             if several:
-                symbols = np.frombuffer(context.symbols, dtype=np.uint32).tolist()
+                symbols = [numbers.setdefault(word, len(numbers)) for word in context.symbols.split(b" ")]
                 lengths = automaton.matching_lengths(symbols)
                 repeated = [i + 1 - window for i, n in enumerate(lengths) if n >= window]
                 waiting.append(symbols)
@@ -136,7 +143,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         return len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "surrogatepass")
 
     return remove_repeats(
-        docs, word_codes, PASSAGE_WORDS, ANCHOR_WORDS, earlier_passages, "n_words long, n_removed long, text string", remove
+        docs, word_codes, word_cutter, PASSAGE_WORDS, ANCHOR_WORDS, earlier_passages, "n_words long, n_removed long, text string", remove
     )
 
 

@@ -31,7 +31,7 @@ _STEP, _MIX, _HIGH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93
 class Context:
     """Text around an anchor: the windows that start at ``first`` to ``last`` of a document.
 
-    ``at`` is where the anchor stands in ``symbols``.
+    ``at`` is where the anchor stands in ``symbols``, the text of the context.
     """
 
     doc_id: int
@@ -41,6 +41,9 @@ class Context:
     symbols: bytes
 
 
+#: From a text to the function that cuts its symbols from one place up to another out of it.
+Cutter = Callable[[str], Callable[[int, int], bytes]]
+
 #: From the contexts of one anchor to ranges of repeated windows: (doc_id, first, last).
 Resolver = Callable[[list[Context]], list[tuple[int, int, int]]]
 
@@ -87,13 +90,14 @@ def first_holders(texts: DataFrame) -> DataFrame:
 
 
 def repeated_windows(
-    texts: DataFrame, holders: DataFrame, symbols: Callable[[str], np.ndarray], window: int, run: int, resolve: Resolver
+    texts: DataFrame, holders: DataFrame, symbols: Callable[[str], np.ndarray], cutter: Cutter, window: int, run: int, resolve: Resolver
 ) -> DataFrame:
     """Rows (doc_id, first, last): windows that start there occur earlier too.
 
     ``texts`` has doc_id and text without nulls; only documents of ``holders``
-    are searched.  ``symbols`` turns a text into an array whose items stand
-    for its symbols.
+    are searched.  ``symbols`` turns a text into an array of numbers, equal
+    ones for equal symbols; they find the anchors, while ``resolve`` sees the
+    symbols themselves.
     """
 
     def found(batch: dict) -> list:
@@ -117,10 +121,10 @@ def repeated_windows(
         known: dict[bytes, int] = {}
         texts = sorted(zip(batch["doc_id"], batch["text"], batch["spots"], strict=True), key=lambda row: row[0])
         for doc_id, text, spots in texts:
-            codes = symbols(text)
+            codes, part = symbols(text), cutter(text)
             for spot in sorted(spots):
                 first = spot >> 16
-                own = codes[first : first + ((spot >> 8) & 255) + window].tobytes()
+                own = part(first, first + ((spot >> 8) & 255) + window)
                 if known.setdefault(own, doc_id) < doc_id:
                     row = (hash((doc_id, spot)), doc_id, spot, b"")
                 else:
@@ -187,6 +191,7 @@ def covered(ranges: list[tuple[int, int]], window: int) -> list[tuple[int, int]]
 def remove_repeats(
     docs: DataFrame,
     symbols: Callable[[str], np.ndarray],
+    cutter: Cutter,
     window: int,
     run: int,
     resolve: Resolver,
@@ -199,7 +204,7 @@ def remove_repeats(
     texts = docs.filter("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition(parts, "doc_id")
     holders = first_holders(texts)
     spans = (
-        repeated_windows(texts, holders, symbols, window, run, resolve).groupBy("doc_id")
+        repeated_windows(texts, holders, symbols, cutter, window, run, resolve).groupBy("doc_id")
         .agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
     )
     judged = texts.join(holders.withColumn("holder", F.lit(True)), "doc_id", "left").join(spans, "doc_id", "left")

@@ -132,7 +132,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         edited_found = found if edited == text else signatures(edited)
         return (
             doc_id, len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
-            fingerprint_text(found), fingerprint_text(edited_found), likeness(found, edited_found), likeness(found, next_found),
+            fingerprint_text(found), fingerprint_text(edited_found), likeness(found, edited_found, 0.0), likeness(found, next_found, 0.0),
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

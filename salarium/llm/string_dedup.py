@@ -7,6 +7,8 @@ is built by grouping suffixes that begin with the same Lyndon word.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,7 +127,8 @@ def earlier_strings(group: list[Context], window: int = STRING_BYTES) -> list[tu
     out: list[tuple[int, int, int]] = []
     distinct: dict[bytes, Context] = {}
     for context in group:
-        if distinct.setdefault(context.symbols, context) is not context:
+        known = distinct.setdefault(context.symbols, context)
+        if (known.doc_id, known.first) != (context.doc_id, context.first):
             out.append((context.doc_id, context.first, context.last))
     firsts = list(distinct.values())
     if len(firsts) < 2:
@@ -147,7 +150,7 @@ def earlier_strings(group: list[Context], window: int = STRING_BYTES) -> list[tu
     same: list[tuple[int, int]] = []
     for i, shared in zip([*order, -1], [*common_prefixes(text, order), 0], strict=True):
         if shared < window:
-            out += [(doc_id, first, first) for doc_id, first in sorted(same)[1:]]
+            out += [(doc_id, first, first) for doc_id, first in sorted(set(same))[1:]]
             same = []
         if i >= 0 and owners[i]:
             same.append(owners[i])
@@ -158,14 +161,20 @@ def text_bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
 
 
+def byte_cutter(text: str) -> Callable[[int, int], bytes]:
+    data = text.encode("utf-8", "surrogatepass")
+    return lambda start, end: data[start:end]
+
+
 def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     """Every text's bytes without strings that occur earlier in the corpus.
 
     Earlier means in a document with a smaller id, or before in the same one.
     ``docs`` has doc_id and text; other columns are ignored, rows without an
-    id are left out, and a null text is empty.  Returns doc_id, n_bytes,
-    n_removed, n_spans (runs removed) and kept (UTF-8, possibly cut inside a
-    character).
+    id are left out, and a null text is empty.  Repeated rows are one document:
+    none is earlier, and each keeps what a single one would.  Returns doc_id,
+    n_bytes, n_removed, n_spans (runs removed) and kept (UTF-8, possibly cut
+    inside a character).
     """
 
     def remove(text: str, runs: list[tuple[int, int]]) -> tuple:
@@ -175,7 +184,7 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
         return len(data), len(data) - len(kept), len(runs), kept
 
     return remove_repeats(
-        docs, text_bytes, STRING_BYTES, ANCHOR_BYTES, earlier_strings,
+        docs, text_bytes, byte_cutter, STRING_BYTES, ANCHOR_BYTES, earlier_strings,
         "n_bytes long, n_removed long, n_spans long, kept binary", remove,
     )
 

@@ -69,6 +69,21 @@ def test_passages_match_brute_force(docs, texts):
     assert expected[1][1] == 300 and expected[2][1] == 80 and expected[13][1] == 0
 
 
+def test_words_with_one_checksum_are_no_repeat(spark):
+    """"plumless" and "buckeroo" have the same CRC32."""
+    rest = words(21, 59)
+    rows = [(1, " ".join([*rest[:30], "plumless", *rest[30:]])), (2, " ".join([*rest[:30], "buckeroo", *rest[30:]]))]
+    got = by_id(passage_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: (r["n_removed"], r["text"]) for i, r in got.items()} == {i: (0, text) for i, text in rows}
+
+
+def test_repeated_rows_keep_their_text(spark):
+    text = " ".join(words(22, 50))
+    rows = [(1, text), (1, text), (2, text), (3, text[:150] + "!" * 300)]
+    got = string_dedup.drop_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r["doc_id"], bytes(r["kept"]).decode()) for r in got) == [(1, text), (1, text), (2, ""), (3, "!")]
+
+
 def test_strings_match_brute_force(docs, texts):
     size, seen, expected = string_dedup.STRING_BYTES, set(), {}
     for doc_id in sorted(texts):
@@ -278,7 +293,7 @@ def test_language_on_held_out_documents(spark):
     rows = [
         (i, " ".join("".join(pick.choices(letters, k=5)) for _ in range(30)), lang)
         for i, (lang, letters) in enumerate(list(alphabet.items()) * 60)
-    ] + [(900, None, "aa"), (901, "12 34", "bb"), (902, "abcde abcde", None)]
+    ] + [(900, None, "aa"), (901, "12 34² ½", "bb"), (902, "abcde abcde", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language_id.train_language_model(docs.filter(~language_id.is_held_out()))
     got = language_id.identify_languages(docs, model).collect()
