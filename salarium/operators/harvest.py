@@ -20,8 +20,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salarium.sources import store
+from salarium.operators.latest import LATEST_SCHEMA
 from salarium.sources.api_pages import flatten_items, parse_pages
+from salarium.sources.buckets import BUCKETS, merge_into_buckets, read_buckets
 from salarium.workspace import checkpointed
 
 _KEYS = ("run_id", "slice_no", "page_no")
@@ -82,6 +83,7 @@ def harvested_postings(pages: DataFrame, *keep: str) -> DataFrame:
 
 
 _SIGHTING = ("loaded_at", "fetch_id", "place")
+SIGHTINGS_SCHEMA = f"{LATEST_SCHEMA}, fetch_id bigint, place int"
 
 
 def sightings(pages: DataFrame) -> DataFrame:
@@ -96,19 +98,26 @@ def sightings(pages: DataFrame) -> DataFrame:
     return found.withColumn("vacancy_id", F.col("id").try_cast("long")).where("vacancy_id IS NOT NULL").drop("id")
 
 
-def merge_sightings(spark: SparkSession, path: str, pages: DataFrame, first: bool) -> DataFrame:
+def last_sightings(found: DataFrame) -> DataFrame:
+    """One row for each vacancy of ``sightings``: its last one."""
+    values = [c for c in found.columns if c not in (*_SIGHTING, "vacancy_id")]
+    last = found.groupBy("vacancy_id").agg(F.max(F.struct(*_SIGHTING, *values)).alias("last"))
+    return last.select("vacancy_id", "last.*")
+
+
+def merge_sightings(path: str, pages: DataFrame, buckets: int = BUCKETS) -> None:
     """Merge the vacancies of landed pages into the table stored at ``path``:
-    one row for each, its last sighting.  ``first`` starts the table.
+    one row for each, its last sighting.
 
-    Runs can be merged in any order and more than once.
+    Only buckets with a vacancy of these pages are rewritten.  Runs can be
+    merged in any order and more than once.
     """
-    new = sightings(pages)
-    if not first:
-        new = store.read_stored(spark, path).unionByName(new)
-    values = [c for c in new.columns if c not in (*_SIGHTING, "vacancy_id")]
-    last = new.groupBy("vacancy_id").agg(F.max(F.struct(*_SIGHTING, *values)).alias("last"))
-    store.replace_table(last.select("vacancy_id", "last.*"), path)
-    return store.read_stored(spark, path)
+    merge_into_buckets(path, checkpointed(sightings(pages)), "vacancy_id", SIGHTINGS_SCHEMA, last_sightings, buckets)
+
+
+def current_sightings(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``merge_sightings`` stored at ``path``."""
+    return read_buckets(spark, path, SIGHTINGS_SCHEMA)
 
 
 def page_keys(parsed: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salarium.operators.latest import LATEST_COLUMNS
+from salarium.operators.latest import LATEST_COLUMNS, LATEST_SCHEMA
 from salarium.operators.rates import clean_bounds
-from salarium.sources import store
+from salarium.sources.buckets import BUCKETS, merge_into_buckets, read_buckets, write_buckets
+
+HISTORY_SCHEMA = LATEST_SCHEMA.replace("loaded_at timestamp_ntz", "valid_from timestamp_ntz, valid_to timestamp_ntz")
 
 _VALUES = ("name", "salary_from", "salary_to", "salary_currency", "area_name", "published_at")
 
@@ -29,11 +31,18 @@ def versions(postings: DataFrame) -> DataFrame:
     )
 
 
-def merge_history(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
-    """Add a batch of loads to the history stored at ``path`` and return it.
+def merge_history(path: str, batch: DataFrame, buckets: int = BUCKETS) -> None:
+    """Add a batch of loads to the history stored at ``path``.
 
-    A batch that is merged twice, or after later ones, changes nothing else.
+    Only buckets with a vacancy of the batch are rewritten.  A batch that is
+    merged twice, or after later ones, changes nothing else.
     """
-    store.append_table(batch.select(*LATEST_COLUMNS), f"{path}/loads")
-    store.replace_table(versions(spark.read.parquet(f"{path}/loads")), f"{path}/history")
-    return store.read_stored(spark, f"{path}/history")
+    new = clean_bounds(batch.select(*LATEST_COLUMNS))
+    loads, buckets, touched = merge_into_buckets(f"{path}/loads", new, "vacancy_id", LATEST_SCHEMA, DataFrame.distinct, buckets)
+    if touched:
+        write_buckets(versions(loads), f"{path}/history", "vacancy_id", buckets, touched)
+
+
+def stored_history(spark: SparkSession, path: str) -> DataFrame:
+    """The history stored at ``path``, as ``versions`` returns it."""
+    return read_buckets(spark, f"{path}/history", HISTORY_SCHEMA)

@@ -12,18 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salarium.operators.rates import clean_bounds
-from salarium.sources import store
+from salarium.sources.buckets import BUCKETS, merge_into_buckets, read_buckets
 
-LATEST_COLUMNS = (
-    "vacancy_id",
-    "name",
-    "salary_from",
-    "salary_to",
-    "salary_currency",
-    "area_name",
-    "published_at",
-    "loaded_at",
+LATEST_SCHEMA = (
+    "vacancy_id bigint, name string, salary_from double, salary_to double, salary_currency string, "
+    "area_name string, published_at string, loaded_at timestamp_ntz"
 )
+LATEST_COLUMNS = tuple(field.split()[0] for field in LATEST_SCHEMA.split(", "))
 
 # Greatest loaded_at wins; then greatest salary_to, then salary_from (null
 # lowest); the remaining fields only make ties between different rows
@@ -46,13 +41,14 @@ def latest_postings(postings: DataFrame) -> DataFrame:
     return best.select("vacancy_id", *(F.col(f"_w.{c}").alias(c) for c in LATEST_COLUMNS[1:]))
 
 
-def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, first: bool) -> str:
-    """Merge ``batch`` into the stored current-postings table by vacancy_id.
+def upsert_latest(path: str, batch: DataFrame, buckets: int = BUCKETS) -> None:
+    """Merge ``batch`` into the current-postings table stored at ``path``.
 
-    ``first`` starts the table from the batch alone.  Each merge writes a
-    new version of the table; returns its folder.
+    Only buckets with a vacancy of the batch are rewritten.
     """
-    merged = batch.select(*LATEST_COLUMNS)
-    if not first:
-        merged = store.read_stored(spark, table_path).select(*LATEST_COLUMNS).unionByName(merged)
-    return store.replace_table(latest_postings(merged), table_path)
+    merge_into_buckets(path, batch.select(*LATEST_COLUMNS), "vacancy_id", LATEST_SCHEMA, latest_postings, buckets)
+
+
+def current_postings(spark: SparkSession, path: str) -> DataFrame:
+    """The current-postings table stored at ``path``."""
+    return read_buckets(spark, path, LATEST_SCHEMA)

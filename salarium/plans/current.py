@@ -6,25 +6,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salarium.operators.history import merge_history
-from salarium.operators.latest import LATEST_COLUMNS, upsert_latest
+from salarium.operators.history import merge_history, stored_history
+from salarium.operators.latest import LATEST_COLUMNS, current_postings, upsert_latest
 from salarium.plans import inputs
-from salarium.sources import store
 from salarium.workspace import new_dir
 
 
+def _halves(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    """The landed postings in two parts, by a hash of the load: each has some loads of a vacancy."""
+    postings = inputs.postings(spark, tables_dir, *LATEST_COLUMNS)
+    half = F.pmod(F.xxhash64("vacancy_id", "loaded_at"), F.lit(2))
+    return [postings.where(half == i) for i in range(2)]
+
+
 def postings_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the landed postings into a new current-postings table by
-    vacancy_id and return the stored table.  The older half of the loads
-    starts the table, the newer half is merged into it."""
+    """Upsert the landed postings, half by half, into a new current-postings
+    table by vacancy_id and return the stored table."""
     path = new_dir(spark, "current_postings")
-    postings = inputs.postings(spark, tables_dir, *LATEST_COLUMNS)
-    middle = postings.agg(F.percentile_approx("loaded_at", 0.5).alias("middle"))
-    newer = F.coalesce(F.col("loaded_at") > F.col("middle"), F.lit(False))
-    halves = postings.crossJoin(F.broadcast(middle))
-    upsert_latest(spark, path, halves.filter(~newer).select(*LATEST_COLUMNS), first=True)
-    upsert_latest(spark, path, halves.filter(newer).select(*LATEST_COLUMNS), first=False)
-    return store.read_stored(spark, path).select(*LATEST_COLUMNS)
+    for half in _halves(spark, tables_dir):
+        upsert_latest(path, half)
+    return current_postings(spark, path)
 
 
 POSTINGS_LATEST_UPSERT_SQL = """
@@ -40,8 +41,11 @@ FROM (SELECT vacancy_id,
 
 
 def posting_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the landed postings into a new history table and return it."""
-    return merge_history(spark, new_dir(spark, "posting_history"), inputs.postings(spark, tables_dir, *LATEST_COLUMNS))
+    """Merge the landed postings, half by half, into a new history table and return it."""
+    path = new_dir(spark, "posting_history")
+    for half in _halves(spark, tables_dir):
+        merge_history(path, half)
+    return stored_history(spark, path)
 
 
 POSTING_HISTORY_SQL = """

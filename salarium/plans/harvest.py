@@ -158,11 +158,14 @@ SELECT name, {FRAME_SALARY_SQL} AS salary, area_name, published_at FROM priced
 
 def harvest_to_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current posting for each vacancy of all landed runs, merged into a
-    new stored table; rejected pages are written to a quarantine table."""
+    new stored table, runs with even numbers first; rejected pages are written
+    to a quarantine table."""
     pages, out = inputs.pages(spark, tables_dir), new_dir(spark, "harvested_postings")
     parsed = api_pages.parse_pages(pages, "fetch_id", "run_id", "slice_no", "page_no", "http_status")
     harvest.rejected_pages(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return harvest.merge_sightings(spark, f"{out}/postings", pages, first=True).select(*POSTING_COLUMNS)
+    for rest in (0, 1):
+        harvest.merge_sightings(f"{out}/postings", pages.where(F.pmod("run_id", F.lit(2)) == rest))
+    return harvest.current_sightings(spark, f"{out}/postings").select(*POSTING_COLUMNS)
 
 
 HARVEST_TO_POSTINGS_SQL = f"""

@@ -86,14 +86,18 @@ def ingest_batch(table_dir: str, batch: DataFrame, batch_id: int) -> None:
     ).withColumn("batch_id", F.lit(batch_id).cast("long"))
     parsed = parsed.persist()
     try:
-        rejected_pages(parsed).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "append"
-        ).parquet(paths["quarantine"])
-        good = parsed.where((F.col("http_status") == 200) & F.col("is_json"))
-        good.write.mode("append").partitionBy("run_id").parquet(paths["landed"])
-        touched = good.select("run_id", "slice_no").distinct()
+        _store_batch(spark, paths, parsed, batch_id)
     finally:
         parsed.unpersist()
+
+
+def _store_batch(spark: SparkSession, paths: dict[str, str], parsed: DataFrame, batch_id: int) -> None:
+    rejected_pages(parsed).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
+        paths["quarantine"]
+    )
+    good = parsed.where((F.col("http_status") == 200) & F.col("is_json"))
+    good.write.mode("append").partitionBy("run_id").parquet(paths["landed"])
+    touched = good.select("run_id", "slice_no").distinct()
     landed = _landed(spark, paths["landed"], touched)
     kept = kept_pages(landed, require_pages=False).select("fetch_id")
     bodies = landed.join(kept, "fetch_id", "left_semi")
@@ -130,11 +134,12 @@ def ingest_batch(table_dir: str, batch: DataFrame, batch_id: int) -> None:
 
 
 def start_harvest_ingest(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1000
 ) -> StreamingQuery:
     """Start the ingest over everything landed so far and stop when done
-    (``availableNow``); calling it again later continues from the checkpoint."""
-    source = spark.readStream.schema(PAGES_SCHEMA).parquet(landing_dir)
+    (``availableNow``); calling it again later continues from the checkpoint.
+    A backlog is worked off in batches of at most ``files_per_batch`` files."""
+    source = spark.readStream.schema(PAGES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     return (
         source.writeStream.foreachBatch(lambda df, bid: ingest_batch(table_dir, df, bid))
         .option("checkpointLocation", checkpoint_dir)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from salarium.operators import latest, rates, vacancy_rows, year_stats
 from salarium.plans import frame, inputs, postings, rate_docs, requests
-from salarium.sources import store
 from salarium.workspace import new_dir
 from tests.oracle import spark_rows
 
@@ -53,8 +52,8 @@ def test_upsert_any_batches_any_order(spark, odd_dir):
     cuts = ["2100-01-01", "2018-01-01", "2012-01-01", "1900-01-01"]
     for i in range(3):
         batch = p.where((F.col("loaded_at") < F.lit(cuts[i]).cast("timestamp_ntz")) & (F.col("loaded_at") >= F.lit(cuts[i + 1]).cast("timestamp_ntz")))
-        latest.upsert_latest(spark, path, batch, first=(i == 0))
-    merged = store.read_stored(spark, path).select(*latest.LATEST_COLUMNS)
+        latest.upsert_latest(path, batch)
+    merged = latest.current_postings(spark, path)
     assert spark_rows(merged) == spark_rows(once)
     assert merged.count() == p.select("vacancy_id").distinct().count()
 
