@@ -29,3 +29,13 @@ def clean_lines(c: Column) -> Column:
 def clean_cell(c: Column) -> Column:
     """``clean_lines`` joined back with LF, so a cell stays a string."""
     return F.array_join(clean_lines(c), "\n")
+
+
+def trim_white(c: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(c, rf"^{_WHITE_RUN}|{_WHITE_RUN}$", "")
+
+
+def single_spaced(c: Column) -> Column:
+    """Text without outer white space, inner runs of it made one space."""
+    return F.regexp_replace(trim_white(c), _WHITE_RUN, " ")

@@ -26,7 +26,7 @@ from salarium.sources.buckets import BUCKETS, merge_into_buckets, read_buckets
 from salarium.workspace import checkpointed
 
 _KEYS = ("run_id", "slice_no", "page_no")
-_PAGE_COLUMNS = ("fetch_id", "run_id", "slice_no", "page_no", "http_status", "date_from", "date_to")
+PAGE_COLUMNS = ("fetch_id", "run_id", "slice_no", "page_no", "http_status", "date_from", "date_to")
 
 
 def usable(parsed: DataFrame, require_pages: bool) -> DataFrame:
@@ -67,7 +67,7 @@ def kept_pages(parsed: DataFrame, require_pages: bool = True) -> DataFrame:
 
 def harvest_pages(pages: DataFrame) -> DataFrame:
     """Pages kept by the slice rule among pages with an integer 'pages'."""
-    return kept_pages(parse_pages(pages, *_PAGE_COLUMNS), require_pages=True)
+    return kept_pages(parse_pages(pages, *PAGE_COLUMNS), require_pages=True)
 
 
 def harvested_postings(pages: DataFrame, *keep: str) -> DataFrame:
@@ -76,7 +76,7 @@ def harvested_postings(pages: DataFrame, *keep: str) -> DataFrame:
     ``keep`` names page columns (run_id, slice_no, page_no, ...) to repeat
     on each row.  The same vacancy in two slices gives two rows.
     """
-    parsed = parse_pages(pages, *_PAGE_COLUMNS)
+    parsed = parse_pages(pages, *PAGE_COLUMNS)
     kept = kept_pages(parsed, require_pages=False).select("fetch_id")
     bodies = parsed.join(kept, "fetch_id", "left_semi")
     return flatten_items(bodies, *keep)
@@ -90,7 +90,7 @@ def sightings(pages: DataFrame) -> DataFrame:
     """Vacancies on the pages that ``harvest_pages`` keeps: vacancy_id, the six
     posting columns, and which sighting it is (page time, fetch, place in the
     items).  Items without a whole number as id are left out."""
-    parsed = parse_pages(pages, *_PAGE_COLUMNS, "fetched_at")
+    parsed = parse_pages(pages, *PAGE_COLUMNS, "fetched_at")
     bodies = parsed.join(kept_pages(parsed).select("fetch_id"), "fetch_id", "left_semi")
     items = bodies.select("fetch_id", F.col("fetched_at").cast("timestamp_ntz").alias("loaded_at"), F.posexplode("items").alias("place", "it"))
     one_each = items.select("fetch_id", "loaded_at", "place", F.col("it.id").alias("id"), F.array("it").alias("items"))
@@ -126,7 +126,7 @@ def page_keys(parsed: DataFrame) -> DataFrame:
     checkpoint folder, where every rule reads it."""
     return checkpointed(
         parsed.select(
-            *_PAGE_COLUMNS, "is_json", "has_pages", "reported_pages",
+            *PAGE_COLUMNS, "is_json", "has_pages", "reported_pages",
             F.coalesce(F.size("items"), F.lit(0)).alias("n_items"),
         )
     )
@@ -140,7 +140,7 @@ def missing_pages(pages: DataFrame) -> DataFrame:
     its good pages (status 200 and an integer 'pages'); a slice without a
     good page expects page 0.
     """
-    return missing_of(page_keys(parse_pages(pages, *_PAGE_COLUMNS)))
+    return missing_of(page_keys(parse_pages(pages, *PAGE_COLUMNS)))
 
 
 def missing_of(parsed: DataFrame) -> DataFrame:
@@ -213,7 +213,7 @@ def run_quality(pages: DataFrame) -> DataFrame:
     folder; every part below is an aggregate per run over that projection,
     and the tables joined are one row per run.
     """
-    keys = page_keys(parse_pages(pages, *_PAGE_COLUMNS))
+    keys = page_keys(parse_pages(pages, *PAGE_COLUMNS))
     fetches = keys.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(F.col("http_status") != 200).alias("error_pages"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salarium.functions.dates import month_key
@@ -23,6 +23,7 @@ from salarium.settings import (
     RATES_FIRST_MONTH,
     REPORT_CODES,
 )
+from salarium.workspace import checkpointed
 
 
 class ConflictingRatesError(ValueError):
@@ -98,19 +99,25 @@ def stored_rate_lookup(currency_rates: DataFrame) -> DataFrame:
 
 
 def attach_monthly_rate(
-    df: DataFrame, lookup: DataFrame, date_col: str = "published_at", currency_col: str = "salary_currency"
+    df: DataFrame,
+    lookup: DataFrame,
+    date_col: str = "published_at",
+    currency_col: str = "salary_currency",
+    known: Sequence[str] = (),
 ) -> DataFrame:
     """Adds ``month`` (first seven characters of the date text) and ``rate``.
 
     The home currency is 1.0 in any month.  Other codes take the lookup's
     rate of exactly that month: nothing is carried forward, and a missing
-    month, code or cell gives null.
+    month, code or cell gives null.  ``known`` names further columns of the
+    lookup to attach.
     """
     keyed = df.withColumn("month", month_key(F.col(date_col)))
     lk = lookup.select(
         F.col("month").alias("_rate_month"),
         F.col("currency").alias("_rate_currency"),
         F.col("rate").alias("_rate"),
+        *known,
     )
     cond = (keyed["month"] == lk["_rate_month"]) & (keyed[currency_col] == lk["_rate_currency"])
     joined = keyed.join(lk, cond, "left")
@@ -202,3 +209,31 @@ def month_currency_grid(spark: SparkSession, first: str, last: str, codes: Itera
     return months.select(
         F.col("month").alias("date"), F.explode(F.array(*(F.lit(c) for c in codes))).alias("currency")
     )
+
+
+def carried_rates(stored: DataFrame, quoted: DataFrame, max_months: int) -> DataFrame:
+    """(month, currency, rate, rate_month, rate_source): the last known foreign rate of each month.
+
+    ``stored`` and ``quoted`` are checked lookups; the stored rate of a month
+    wins.  A rate holds from its month until the next known one, and for
+    ``max_months`` further months at most, so a lookup by month alone finds
+    the latest rate that isn't too old.
+    """
+    known = stored.withColumn("rate_source", F.lit("stored")).unionByName(quoted.withColumn("rate_source", F.lit("document")))
+    one_each = (
+        known.where((F.col("currency") != BASE_CURRENCY) & F.col("month").rlike("^[0-9]{4}-(0[1-9]|1[0-2])$"))
+        .groupBy("currency", F.to_date(F.concat("month", F.lit("-01"))).alias("start"))
+        .agg(F.max_by(F.struct("rate", F.col("month").alias("rate_month"), "rate_source"), F.col("rate_source") == "stored").alias("known"))
+    )
+    following = F.lead("start").over(Window.partitionBy("currency").orderBy("start"))  # a row a month
+    until = F.least(F.add_months("start", max_months), F.add_months(following, -1))
+    held = one_each.withColumn("until", until).select(
+        "currency", "known", F.explode(F.sequence("start", "until", F.expr("INTERVAL 1 MONTH"))).alias("held")
+    )
+    return held.select(F.date_format("held", "yyyy-MM").alias("month"), "currency", "known.*")
+
+
+def small_lookup(lookup: DataFrame) -> DataFrame:
+    """A lookup table written once, to be broadcast if it is small enough."""
+    table = checkpointed(lookup)
+    return F.broadcast(table) if table.count() <= BROADCAST_MAX_ROWS else table
