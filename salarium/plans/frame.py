@@ -69,7 +69,7 @@ def _frame_rows(
 def normalise_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One rouble salary per posting at its month's rate, also written as CSV."""
     p = inputs.postings(spark, tables_dir, *inputs.POSTING_FIELDS)
-    out = vacancy_rows.normalised_postings(p, inputs.rate_lookup(spark, tables_dir))
+    out = checkpointed(vacancy_rows.normalised_postings(p, inputs.rate_lookup(spark, tables_dir)))
     write_csv(out, new_dir(spark, "normalised_postings"), overwrite=True)
     return out
 

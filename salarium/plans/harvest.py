@@ -11,7 +11,7 @@ from salarium.plans.frame import FRAME_SALARY_SQL, RATES_CTE_SQL
 from salarium.sources import api_pages
 from salarium.sources.csv_files import write_csv
 from salarium.sources.tables import POSTING_COLUMNS
-from salarium.workspace import new_dir
+from salarium.workspace import checkpointed, new_dir
 
 # Page bodies that are JSON objects, with their integer page count.
 PARSED_PAGES_SQL = """
@@ -77,7 +77,7 @@ def harvest_recent_postings(spark: SparkSession, tables_dir: str, run_id: int |
     out = new_dir(spark, f"harvest_run_{run_id}")
     parsed = api_pages.parse_pages(pages, "fetch_id", "run_id", "slice_no", "page_no", "http_status")
     harvest.rejected_pages(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    rows = harvest.harvested_postings(pages).select(*api_pages.RAW_POSTING_COLUMNS)
+    rows = checkpointed(harvest.harvested_postings(pages).select(*api_pages.RAW_POSTING_COLUMNS))
     write_csv(rows, f"{out}/postings", overwrite=True)
     return rows
 
@@ -97,7 +97,7 @@ def harvest_to_salaries(spark: SparkSession, tables_dir: str, run_id: int | None
     stored monthly rates; also written as CSV."""
     pages, run_id = _run_pages(spark, tables_dir, run_id)
     raw = harvest.harvested_postings(pages)
-    out = vacancy_rows.normalised_postings(raw, inputs.rate_lookup(spark, tables_dir))
+    out = checkpointed(vacancy_rows.normalised_postings(raw, inputs.rate_lookup(spark, tables_dir)))
     write_csv(out, new_dir(spark, f"harvest_salaries_{run_id}"), overwrite=True)
     return out
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salarium.functions import matching
-from salarium.operators import pay_trends, survival, titles, vacancy_rows
+from salarium.operators import effects, pay_trends, survival, titles, vacancy_rows
 from salarium.operators.history import versions
-from salarium.operators.latest import LATEST_COLUMNS
+from salarium.operators.latest import LATEST_COLUMNS, latest_postings
 from salarium.plans import inputs
 from salarium.plans.current import POSTING_HISTORY_SQL
 from salarium.plans.frame import FRAME_ROWS_SQL
 from salarium.settings import DEFAULT_PATTERN
-from salarium.workspace import new_dir
+from salarium.workspace import checkpointed, new_dir
 
 
 def rolling_pay_quartiles(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
@@ -85,3 +85,35 @@ WITH p AS (SELECT name, count(*) AS n, coalesce(sum(salary), 0) AS pay,
 SELECT t.term, titled, CAST(sum(n) AS BIGINT) AS vacancies, CAST(sum(pay) // sum(n) AS BIGINT) AS avg_salary
 FROM t JOIN p ON contains(p.name, t.term) GROUP BY t.term, titled
 """
+
+
+def skill_pay_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each skill adds to pay among rows alike in year, city, experience
+    and their other skills: 1.1 means ten percent more."""
+    rows = vacancy_rows.strict_rows(inputs.cells(spark, tables_dir), "key_skills", "experience_id").where("salary > 0")
+    skills = F.array_distinct(F.filter(F.split("key_skills", "\n"), lambda line: line != ""))
+    listed = checkpointed(rows.select("year", "area_name", "experience_id", skills.alias("skills"), F.col("salary").alias("pay")))
+    counts = listed.select(F.explode("skills").alias("skill")).groupBy("skill").agg(F.count("*").alias("n"))
+    if listed.isEmpty():
+        return counts.withColumn("pay_factor", F.lit(0.0))
+    others = F.array(*(effects.trait(c, F.col(c)) for c in ("year", "area_name", "experience_id")))
+    model = effects.fit_pay(listed.select(F.concat(others, F.transform("skills", lambda s: effects.trait("skill", s))).alias("traits"), "pay"))
+    factors = spark.createDataFrame(model.factors(), "trait string, pay_factor double")
+    return counts.withColumn("trait", effects.trait("skill", F.col("skill"))).join(factors, "trait").select("skill", "n", "pay_factor")
+
+
+def unstated_salary_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected pay of current vacancies that state none, from their title,
+    city and year.  Every tenth vacancy is held out of the learning and
+    estimated as well; how far these estimates are off is written beside that
+    of a plain guess."""
+    current = latest_postings(inputs.postings(spark, tables_dir, *LATEST_COLUMNS))
+    priced = checkpointed(vacancy_rows.normalised_postings(current, inputs.rate_lookup(spark, tables_dir), "vacancy_id"))
+    held_out = F.pmod("vacancy_id", F.lit(10)) == 0
+    learned = priced.where((F.col("salary") > 0) & ~held_out)
+    model = effects.fit_pay(learned.select(effects.posting_traits().alias("traits"), F.col("salary").alias("pay")))
+    wanted = priced.where(F.col("salary").isNull() | ((F.col("salary") > 0) & held_out))
+    expected = model.expected_pay(wanted.withColumn("traits", effects.posting_traits()))
+    estimates = expected.select("vacancy_id", "name", "salary", F.greatest(F.round("expected"), F.lit(1)).cast("long").alias("estimate"))
+    effects.estimate_errors(estimates, learned).write.parquet(new_dir(spark, "salary_estimate_errors"))
+    return estimates.drop("name")
