@@ -1,8 +1,8 @@
 """Finding licence notices with templates that have optional and free parts.
 
-A template is written as lower-case words with two kinds of markup:
+A template is the text of a notice with two kinds of markup:
 ``[[words]]`` may be missing, and ``{{n}}`` stands for up to n words of any
-kind (a name, a year).  Each template is compiled into an automaton over
+kind (a name, a year).  Case and punctuation don't count.  Each template is compiled into an automaton over
 words; a text carries the notice if its words lead from the automaton's
 start to its end, so the mandatory wording must match exactly.
 """
@@ -24,21 +24,61 @@ LICENSE_PHRASES = (
     ("all rights reserved", "reserved"),
 )
 
-#: (label, template).  Punctuation separates words, so "2.0" is written "2 0".
+# The wording of the licences themselves.  The two BSD licences differ in one condition.
+_MIT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice [[(including the next paragraph)]] shall be included in all copies
+or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+_BSD_CONDITIONS = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+[[1]] Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+[[2]] Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+_BSD_NAMES = """
+[[3]] Neither the name of {{12}} nor the names of its contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+"""
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT [[HOLDER]] [[OWNER]] OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+_GPL_NOTICE = """
+free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published
+by the Free Software Foundation, [[either]] version {version} of the License
+"""
+
+#: (label, template): whole licences, and the notices by which a work names its licence.
 LICENSE_TEMPLATES = (
-    ("apache-2.0", "licensed under the apache license [[version]] 2 0"),
-    ("bsd-3-clause", "redistribution and use in source and binary forms with or without modification "
-                     "are permitted provided that the following conditions are met"),
-    ("cc-by-4.0", "[[this work is]] licensed under [[a]] cc by 4 0"),
-    ("cc-by-nc-4.0", "[[this work is]] licensed under [[a]] cc by nc 4 0"),
-    ("cc-by-sa-4.0", "[[this work is]] licensed under [[a]] cc by sa 4 0"),
+    ("apache-2.0", "licensed under the Apache License, [[Version]] 2.0"),
+    ("bsd-2-clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    ("bsd-3-clause", _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER),
+    ("cc-by-4.0", "[[this work is]] licensed under [[a]] CC BY 4.0"),
+    ("cc-by-nc-4.0", "[[this work is]] licensed under [[a]] CC BY-NC 4.0"),
+    ("cc-by-sa-4.0", "[[this work is]] licensed under [[a]] CC BY-SA 4.0"),
     ("copyright-notice", "copyright [[c]] {{12}} all rights reserved"),
-    ("gpl-2.0", "licensed under the [[terms of the]] gnu general public license [[version]] 2"),
-    ("gpl-3.0", "licensed under the [[terms of the]] gnu general public license [[version]] 3"),
-    ("mit", "released under the mit license"),
-    ("mit", "licensed under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software "
-            "and associated documentation files the software to deal in the software without restriction"),
+    ("gpl-2.0", "licensed under the [[terms of the]] GNU General Public License, [[version]] 2"),
+    ("gpl-2.0", _GPL_NOTICE.replace("{version}", "2")),
+    ("gpl-3.0", "licensed under the [[terms of the]] GNU General Public License, [[version]] 3"),
+    ("gpl-3.0", _GPL_NOTICE.replace("{version}", "3")),
+    ("mit", "released under the MIT License"),
+    ("mit", "licensed under the MIT License"),
+    ("mit", _MIT),
 )
 
 # ASCII letters in lower case and digits stay, other ASCII characters become
@@ -68,13 +108,14 @@ class TokenAutomaton:
                     self.steps.append((None, len(self.steps) + 1))
                 runs.append([])
             elif part.startswith("[["):
-                words = part[2:-2].encode().split()
+                words = license_words(part[2:-2]).split()
                 self.skips[here] = here + len(words)
                 self.steps += [(w, here + i + 1) for i, w in enumerate(words)]
                 runs.append([])
             else:
-                self.steps.append((part.encode(), here + 1))
-                runs[-1].append(part.encode())
+                words = license_words(part).split()
+                self.steps += [(w, here + i + 1) for i, w in enumerate(words)]
+                runs[-1] += words
         self.end = len(self.steps)
         #: The longest mandatory run: a text without these words can't match.
         self.needed = max(runs, key=len)

@@ -2,7 +2,7 @@
 
 Email and IP addresses, payment cards and phone numbers in their usual
 spelling are found by patterns.  Other spellings (a phone number without its
-plus sign, say) are found by a linear-chain conditional random field over
+plus sign, say) and secrets such as access tokens are found by a linear-chain conditional random field over
 the shapes of words.  It is trained from a small labelled table and decoded
 by the Viterbi algorithm, many chains at a time.
 """
@@ -22,6 +22,9 @@ from salarium.llm.tables import map_rows, read_table, with_text_results
 
 KINDS = ("email", "ip", "card", "phone")
 
+#: What the model looks for: secrets have no usual spelling.
+MODEL_KINDS = (*KINDS, "secret")
+
 #: Made-up lines in which personal data is marked as [kind:text].
 LABELLED_LINES = (
     "call me at [phone:(030) 555-0134] today",
@@ -63,6 +66,12 @@ LABELLED_LINES = (
     "isbn 978-3-16-148410-0 and doi 10.1000/182",
     "a score of 3-2 (1-1) after 90 minutes",
     "write @home or 5@3 as a joke",
+    'token = [secret:"3f9a1c07b2e84d5560fa9be1c7d24a8810c3e6f5"] in the log',
+    "key: [secret:9b1deb4d3b7d4bad9bdd2b0d7b3dcb6d] was sent",
+    "set the password to [secret:x7Kq29vLm4Tz81Wp5Rc3] please",
+    "secret=[secret:'A83F09C1D7E25B64A83F09C1D7E25B64'] leaked",
+    "request 550e8400-e29b-41d4-a716-446655440000 failed twice",
+    "see https://example.com/a1b2c3d4e5f6a7b8c9d0 for more",
 )
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -73,6 +82,8 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]\S*")
+_CHANGE, _PLAIN = re.compile(r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"), re.compile(r"[A-Za-z0-9]+")
+_AROUND = ".,;:!?\"'<>[]{}|*#&%$"
 
 Span = tuple[int, int]
 
@@ -111,7 +122,14 @@ def pattern_spans(text: str) -> dict[str, list[Span]]:
 
 
 def word_shape(word: str) -> str:
-    """Letters as a, digits as 9 and the rest as it is; runs keep their length up to four."""
+    """Letters as a, digits as 9 and the rest as it is; runs keep their length up to four.
+
+    Long words in which letters and digits change places often, as if drawn
+    at random, have one shape, apart from the other characters inside.
+    """
+    core = word.strip(_AROUND)
+    if len(core) >= 16 and len(_CHANGE.findall(core)) >= 6:
+        return "mixed" + "".join(sorted(set(_PLAIN.sub("", core))))
     shape = re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", word))
     return re.sub(r"(.)\1{4,}", r"\1\1\1\1+", shape)
 
@@ -125,7 +143,7 @@ class ShapeTagger:
     """
 
     def __init__(self, lines: Sequence[str], steps: int = 300, rate: float = 0.5, decay: float = 0.002) -> None:
-        self.labels = ("", *KINDS)
+        self.labels = ("", *MODEL_KINDS)
         self.features: dict[str, int] = {}
         chains = [c for line in lines for c in self._labelled_chains(line)]
         coded = [([self._codes(shapes, i, grow=True) for i in range(len(shapes))], tags) for shapes, tags in chains]
@@ -238,13 +256,13 @@ def _merged(text: str, chain: list[Span], tags: list[int]) -> list[tuple[str, in
         if tag and tag == previous:
             found[-1][2] = end
         elif tag:
-            found.append([KINDS[tag - 1], start, end])
+            found.append([MODEL_KINDS[tag - 1], start, end])
         previous = tag
     out = []
     for kind, start, end in found:
         word = text[start:end]
-        start += len(word) - len(word.lstrip(".,;:!?\"'<>[]{}|*#&%$"))
-        end -= len(word) - len(word.rstrip(".,;:!?\"'<>[]{}|*#&%$"))
+        start += len(word) - len(word.lstrip(_AROUND))
+        end -= len(word) - len(word.rstrip(_AROUND))
         out.append((kind, start, end))
     return [s for s in out if s[1] < s[2]]
 
@@ -262,7 +280,7 @@ def find_spans(texts: Sequence[str], tagger: ShapeTagger) -> list[tuple[dict[str
     for text, own, own_shapes in zip(texts, chains, shapes, strict=True):
         base = pattern_spans(text)
         taken = sorted(s for spans in base.values() for s in spans)
-        every = {kind: list(spans) for kind, spans in base.items()}
+        every = {kind: list(base.get(kind, [])) for kind in MODEL_KINDS}
         for chain, shape in zip(own, own_shapes, strict=True):
             if any(tags[shape]):
                 for kind, start, end in _merged(text, chain, tags[shape]):
@@ -274,7 +292,7 @@ def find_spans(texts: Sequence[str], tagger: ShapeTagger) -> list[tuple[dict[str
 
 def span_text(spans: dict[str, list[Span]]) -> str:
     """Spans as ``kind:start:end``, by kind and start, joined by commas."""
-    return ",".join(f"{kind}:{start}:{end}" for kind in KINDS for start, end in spans[kind])
+    return ",".join(f"{kind}:{start}:{end}" for kind in spans for start, end in spans[kind])
 
 
 def find_personal_data(docs: DataFrame, labelled: Sequence[str] = LABELLED_LINES) -> DataFrame:

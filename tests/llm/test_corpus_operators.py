@@ -301,6 +301,32 @@ def test_language_on_held_out_documents(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in got if r["doc_id"] >= 900} == {900: "und", 901: "und", 902: "aa"}
 
 
+def test_licences_by_their_whole_text():
+    labels = lambda text: license_scan.scan_text(text)[3]
+    plain = lambda text: text.replace("[[", "").replace("]]", "").replace("{{12}}", "the University of Nowhere")
+    mit, bsd2, bsd3 = (plain(next(t for label, t in reversed(license_scan.LICENSE_TEMPLATES) if label == own)) for own in ("mit", "bsd-2-clause", "bsd-3-clause"))
+    assert labels(f"Copyright (c) 2020 Ann Lee\n{mit}") == ["mit"] and labels(mit.upper()) == ["mit"]
+    assert labels(bsd2) == ["bsd-2-clause"] and labels(bsd3) == ["bsd-3-clause"]
+    assert labels(mit.replace("without restriction", "except that commercial use is forbidden")) == []
+    notice = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or any later version."
+    )
+    assert labels(notice) == ["gpl-3.0"] and labels(notice.replace("version 3", "version 2")) == ["gpl-2.0"]
+
+
+def test_secrets_are_found_and_removed(spark):
+    """The tokens are made up for the test."""
+    pick = random.Random(8)
+    tokens = ["".join(pick.choices("0123456789abcdef", k=n)) for n in (32, 40, 40, 64)]
+    rows = [(i, f'Zoë says: token = "{t}"!') for i, t in enumerate(tokens)] + [(9, "id 123e4567-e89b-12d3-a456-426614174000")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(personal_data.find_personal_data(docs))
+    assert [found[i]["spans"] for i in (0, 1, 2, 3, 9)] == [f"secret:19:{19 + len(t)}" for t in tokens] + [""]
+    assert all(r["base_spans"] == "" for r in found.values())
+    assert {r["text"] for r in personal_data.redact(docs).collect()} == {'Zoë says: token = "[SECRET]"!', rows[-1][1]}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert source_mix.mix_sources(none).isEmpty() and spot_signatures.fingerprint_documents(none).isEmpty()
