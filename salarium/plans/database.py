@@ -114,10 +114,16 @@ def table_query(
     lo: str = "2019-01",
     hi: str = "2019-12",
     title: str = DEFAULT_TERM,
+    path: str | None = None,
 ) -> DataFrame:
-    """Stored rows of one exact title within a month range, by bound SQL."""
-    path = new_dir(spark, "vacancies")
-    store.replace_table(_stored(spark, tables_dir), path, partition_by=("year",))
+    """Stored rows of one exact title within a month range, by bound SQL.
+
+    ``path`` is where a vacancies table is stored already; without it one is
+    stored first.
+    """
+    if path is None:
+        path = new_dir(spark, "vacancies")
+        store.replace_table(_stored(spark, tables_dir), path, partition_by=("year",))
     stored = store.read_stored(spark, path, STORED_SCHEMA)
     args = {"lo": lo, "hi": hi, "title": title}
     if lo[:4].isdigit() and hi[:4].isdigit():

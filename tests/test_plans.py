@@ -27,7 +27,7 @@ def test_strict_report_has_no_python(spark, small_dir):
 def test_ranking_is_top_k(spark, small_dir):
     df = postings.top_share_cities_frame(spark, small_dir)
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in text or "Limit" in text
+    assert "TakeOrderedAndProject" in text
 
 
 def test_region_filter_runs_before_the_rate_join(spark, small_dir):

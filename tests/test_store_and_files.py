@@ -1,12 +1,15 @@
 """Stored tables, the CSV sink and scans, and the workspace helpers."""
 
 import collections
+import json
 import os
 
 from pyspark.sql import functions as F
 
+from salarium.plans import database
 from salarium.sources import store
 from salarium.sources.csv_files import csv_scan_typed, read_csv_text, write_csv
+from salarium.streaming import harvest_ingest
 from salarium.workspace import checkpointed, new_dir
 
 
@@ -83,3 +86,30 @@ def test_checkpoint_keeps_rows(spark):
 def test_new_dirs_are_fresh(spark):
     a, b = new_dir(spark, "x"), new_dir(spark, "x")
     assert a != b and not os.path.exists(a.removeprefix("file:"))
+
+
+def test_a_query_of_a_stored_table_stores_nothing(spark, small_dir, monkeypatch):
+    path = new_dir(spark, "vacancies_test")
+    store.replace_table(database._stored(spark, small_dir), path, partition_by=("year",))
+    first = database.table_query(spark, small_dir)
+    monkeypatch.setattr(store, "replace_table", None)
+    assert sorted(map(tuple, database.table_query(spark, small_dir, path=path).collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
+
+
+def test_quarantined_pages_are_those_without_a_good_body(spark, small_dir, tmp_path):
+    """Two of the pages are spoilt for the test: an error and a body cut off."""
+    landed = spark.read.parquet(f"{small_dir}/api_pages.parquet")
+    error, cut = landed.limit(1).withColumns({"fetch_id": F.lit(-1), "http_status": F.lit(403)}), landed.limit(1)
+    cut = cut.withColumns({"fetch_id": F.lit(-2), "body": F.substring("body", 1, 50)})
+    pages = landed.unionByName(error).unionByName(cut)
+    pages.write.parquet(f"{tmp_path}/landing")
+    harvest_ingest.start_harvest_ingest(spark, f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
+    found = {r["fetch_id"] for r in harvest_ingest.quarantined_pages(spark, f"{tmp_path}/table").collect()}
+
+    def good(row):
+        try:
+            return row["http_status"] == 200 and isinstance(json.loads(row["body"]), dict)
+        except ValueError:
+            return False
+
+    assert found and found == {r["fetch_id"] for r in pages.collect() if not good(r)}
