@@ -145,9 +145,14 @@ def train_language_model(docs: DataFrame, docs_per_language: int = DOCS_PER_LANG
     usable = docs.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     seen, total = _document_frequencies(usable)
     idf = np.log((1 + total) / (1 + seen)) + 1
+    # The documents with the smallest hashes are chosen.  All others but about as many again
+    # are left out before the ranking, so it stays small however many documents there are.
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n"))
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        usable.select("doc_id", "lang").withColumn("rank", F.row_number().over(order))
+        usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang")
+        .filter(place * F.col("n") <= 2 * docs_per_language + 100).withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= docs_per_language).select("doc_id", "rank")
     )
 

@@ -2,14 +2,14 @@
 
 Wherever a common word (an anchor) occurs, the next content words form one
 signature; the signatures together are the fingerprint.  Menus and lists hold
-few common words, so running text dominates the fingerprint.  Two
-fingerprints are compared by Jaccard likeness; if their sizes alone rule out
-a likeness worth knowing, their members are not compared.
+few common words, so running text dominates the fingerprint.  Fingerprints
+are compared by Jaccard likeness.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter
@@ -17,9 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salarium.llm.signature_search import similar_fingerprints
 from salarium.llm.tables import read_table
 
 #: Words behind which a chain starts, in English, German, French and Spanish.
@@ -35,8 +37,8 @@ COMMON_WORDS = frozenset(
 )
 CHAIN_WORDS, LONGEST_GAP = 3, 8
 
-#: Least likeness worth knowing: below it sets of too different sizes count as 0.
-LEAST_LIKENESS = 0.2
+#: Least likeness of documents of one class.
+LEAST_LIKENESS = 0.8
 
 _WORD = re.compile(r"\w+")
 
@@ -66,18 +68,12 @@ def signatures(text: str) -> list[int]:
     return sorted(zlib.crc32(" ".join(chain).encode("utf-8", "surrogatepass")) for chain in chains if chain)
 
 
-def likeness(a: list[int], b: list[int], least: float = LEAST_LIKENESS) -> float:
-    """Jaccard likeness of two fingerprints, repeated signatures counted.
-
-    1 for two empty ones, 0 if the sizes rule out ``least``.
-    """
-    small, large = sorted((len(a), len(b)))
-    if not large or a == b:
+def likeness(a: list[int], b: list[int]) -> float:
+    """Jaccard likeness of two fingerprints, repeated signatures counted; 1 for two empty ones."""
+    if a == b:
         return 1.0
-    if small < least * large:
-        return 0.0
     both = (Counter(a) & Counter(b)).total()
-    return both / (small + large - both)
+    return both / (len(a) + len(b) - both)
 
 
 def fingerprint_text(found: list[int]) -> str:
@@ -85,45 +81,52 @@ def fingerprint_text(found: list[int]) -> str:
     return np.array(found, dtype=">u4").tobytes().hex()
 
 
-def _with_next_text(docs: DataFrame) -> DataFrame:
-    """Rows (bucket, is_copy, doc_id, text) sorted so that each text is followed by the next.
+def _with_next_text(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Rows (bucket, is_copy, doc_id, text, class_id, n_links) sorted so that each text is followed by the next.
 
     Documents are dealt into buckets by ranges of their id.  The first
     document of every bucket is also copied to the end of the bucket before
-    it (that of the first to the last), so no bucket needs another.
+    it (that of the first to the last), so no bucket needs another.  A row of
+    ``classes`` comes right before its document, with a null text.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(-(2**63))).alias("place"))
+    place = F.coalesce("doc_id", F.lit(-(2**63)))
+    placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"), place.cast("double").alias("spot"))
     shares = [i / (4 * parts) for i in range(1, 4 * parts)]
-    edges = sorted(set(placed.agg(F.percentile_approx("place", shares, 10_000)).first()[0] or []))
-    bucket = F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e <= F.col("place"))) if edges else F.lit(0)
-    placed = placed.withColumn("bucket", bucket)
+    edges = sorted(set(placed.agg(F.percentile_approx("spot", shares, 10_000)).first()[0] or [0.0]))
+    ranges = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="spot", outputCol="bucket")
+    placed = ranges.transform(placed).drop("spot")
     firsts = placed.groupBy("bucket").agg(F.min("place").alias("place")).orderBy("bucket").collect()  # a row a bucket
-    before = {row["place"]: firsts[i - 1]["bucket"] for i, row in enumerate(firsts)}
-    own = F.struct(F.col("bucket"), F.lit(False).alias("is_copy"))
-    spots = F.array(own)
-    if before:
-        copies = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])
-        copied = F.struct(F.element_at(copies, F.col("place")).alias("bucket"), F.lit(True).alias("is_copy"))
-        spots = F.when(F.col("place").isin(*before), F.array(own, copied)).otherwise(spots)
-    dealt = placed.select(F.explode(spots).alias("spot"), "place", "doc_id", "text").select("spot.*", "place", "doc_id", "text")
-    return dealt.repartition(parts, "bucket").sortWithinPartitions("bucket", "is_copy", "place", "text").drop("place")
+    copies = spark.createDataFrame([(row["place"], firsts[i - 1]["bucket"]) for i, row in enumerate(firsts)], "place long, before double")
+    spots = F.array(F.struct("bucket", F.lit(False).alias("is_copy")), F.struct(F.col("before").alias("bucket"), F.lit(True).alias("is_copy")))
+    dealt = (
+        placed.join(F.broadcast(copies), "place", "left")
+        .select(F.explode(spots).alias("spot"), "place", "doc_id", "text").filter("spot.bucket IS NOT NULL")
+        .select("spot.*", "place", "doc_id", "text", F.lit(None).cast("long").alias("class_id"), F.lit(None).cast("long").alias("n_links"))
+    )
+    marks = ranges.transform(classes.withColumn("spot", F.col("doc_id").cast("double"))).select(
+        "bucket", F.lit(False).alias("is_copy"), F.col("doc_id").alias("place"), "doc_id", F.lit(None).cast("string").alias("text"), "class_id", "n_links"
+    )
+    return dealt.union(marks).repartition(parts, "bucket").sortWithinPartitions("bucket", "is_copy", "place", "text").drop("place")
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Every text's fingerprint, and how it holds up against an edit.
+def fingerprint_documents(docs: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
+    """Every text's fingerprint, the documents that are like it, and how it holds up against an edit.
 
     The edited text has its last quarter replaced by the beginning of the
     next document's text (by id; the last is followed by the first).  ``docs``
     has doc_id and text; other columns are ignored, a null text counts as
     empty, and repeated ids are ordered by text.  Returns doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next
-    (likeness to the edited and to the next text).
+    (likeness to the edited and to the next text), class_id (smallest id among
+    the documents of similar fingerprints, null without an id) and n_links
+    (how many different fingerprints are alike to its own).
     """
     schema = pa.schema([
         ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
         ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
+        ("class_id", pa.int64()), ("n_links", pa.int64()),
     ])
 
     def compared(doc_id: int, text: str, found: list[int], following: str, next_found: list[int]) -> tuple:
@@ -132,30 +135,35 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         edited_found = found if edited == text else signatures(edited)
         return (
             doc_id, len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
-            fingerprint_text(found), fingerprint_text(edited_found), likeness(found, edited_found, 0.0), likeness(found, next_found, 0.0),
+            fingerprint_text(found), fingerprint_text(edited_found), likeness(found, edited_found), likeness(found, next_found),
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None  # the latest document, until its successor comes
+        mark = (None, None, 0)  # the latest document known to be like others, its class and links
         for batch in batches:
             out = []
-            columns = (batch.column(name).to_pylist() for name in ("is_copy", "doc_id", "text"))
-            for is_copy, doc_id, text in zip(*columns, strict=True):
+            columns = (batch.column(name).to_pylist() for name in ("is_copy", "doc_id", "text", "class_id", "n_links"))
+            for is_copy, doc_id, text, *found_class in zip(*columns, strict=True):
+                if text is None:
+                    mark = (doc_id, *found_class)
+                    continue
                 if is_copy and waiting is None:
                     continue  # of several rows with the first id, the first is the successor
                 found = signatures(text)
                 if waiting:
-                    out.append(compared(*waiting, text, found))
+                    out.append((*compared(*waiting, text, found), *own_class))
                 waiting = None if is_copy else (doc_id, text, found)
+                own_class = mark[1:] if mark[0] == doc_id else (doc_id, 0)
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, type=f.type) for c, f in zip(zip(*out, strict=True), schema, strict=True)], schema=schema
                 )
 
-    return _with_next_text(docs).mapInArrow(
+    return _with_next_text(docs, similar_fingerprints(docs, signatures, least)).mapInArrow(
         run,
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double",
+        "near_edited double, near_next double, class_id long, n_links long",
     )
 
 

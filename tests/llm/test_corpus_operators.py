@@ -285,6 +285,7 @@ def test_fingerprints_follow_the_edit(docs, texts):
         assert got[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
     assert got[0]["fingerprint"] == got[1]["fingerprint"] and got[0]["near_next"] == 1.0
     assert got[12]["near_edited"] > 0.5 > got[12]["near_next"]
+    assert [got[i]["class_id"] for i in ids] == [0, 0, 2, 3, 0, 5, 6, 7, 7, 9, 10, 11, 12, 13]
 
 
 def test_language_on_held_out_documents(spark):
