@@ -113,9 +113,12 @@ def links_in_block(
 def _links(filed: DataFrame, texts: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
     """Rows (a, b, n): fingerprint a has n links in a block, by which it belongs to b."""
     key = ["member", "part"]
+    # Of buckets with the same fingerprints only that of the first member can count a pair.
+    content = [F.bit_xor("text_id").alias("xor"), F.bit_xor(F.xxhash64("text_id")).alias("xor_hash")]
     buckets = (
-        filed.groupBy(key).agg(F.count("*").alias("n"), F.count_if(~F.col("longer")).alias("own"), F.sum("size").alias("size"))
+        filed.groupBy(key).agg(F.count("*").alias("n"), F.count_if(~F.col("longer")).alias("own"), F.sum("size").alias("size"), *content)
         .filter("n > 1 AND own > 0")
+        .groupBy("part", "n", "size", "xor", "xor_hash").agg(F.min("member").alias("member"))
         .select(*key, F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("size") / BLOCK_SIGNATURES)).alias("blocks"))
     )
     block_key = [*key, "low", "high"]
