@@ -201,7 +201,7 @@ def similar_fingerprints(docs: DataFrame, signatures: Callable[[str], list[int]]
     entries = checkpointed(map_rows(texts.select("text_id", "signatures"), "member long, part int, text_id long, size int", file))
     shared = entries.groupBy("member").agg(F.count("*").alias("n")).filter("n > 1").select("member")
     places = F.array(F.struct(F.col("part"), F.lit(False).alias("longer")), F.struct((F.col("part") - 1).alias("part"), F.lit(True).alias("longer")))
-    filed = entries.join(shared, "member").select("member", F.explode(places).alias("place"), "text_id", "size")
+    filed = checkpointed(entries.join(shared, "member")).select("member", F.explode(places).alias("place"), "text_id", "size")
     links = checkpointed(_links(filed.select("member", "place.*", "text_id", "size"), texts, rarity, least))
     counted = links.groupBy(F.col("a").alias("text_id")).agg(F.sum("n").alias("n_links"))
     groups = connected_components(links).withColumnRenamed("node", "text_id").join(counted, "text_id")

@@ -17,12 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salarium.llm.signature_search import similar_fingerprints
-from salarium.llm.tables import read_table
+from salarium.llm.tables import map_rows, read_table
 
 #: Words behind which a chain starts, in English, German, French and Spanish.
 ANCHOR_WORDS = frozenset(
@@ -81,34 +82,42 @@ def fingerprint_text(found: list[int]) -> str:
     return np.array(found, dtype=">u4").tobytes().hex()
 
 
+def _packed(batch: dict) -> list:
+    """The batch's ids and compressed texts."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [batch["doc_id"], [compress((text or "").encode()) for text in batch["text"]]]
+
+
 def _with_next_text(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Rows (bucket, is_copy, doc_id, text, class_id, n_links) sorted so that each text is followed by the next.
+    """Rows (bucket, is_copy, doc_id, packed, class_id, n_links) sorted so that each text is followed by the next.
 
     Documents are dealt into buckets by ranges of their id.  The first
     document of every bucket is also copied to the end of the bucket before
     it (that of the first to the last), so no bucket needs another.  A row of
-    ``classes`` comes right before its document, with a null text.
+    ``classes`` comes right before its document, with a null text.  Texts are
+    packed before they move, which takes a third off the shuffle.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     place = F.coalesce("doc_id", F.lit(-(2**63)))
-    placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"), place.cast("double").alias("spot"))
+    ids = docs.select(place.alias("place"), place.cast("double").alias("spot"))
     shares = [i / (4 * parts) for i in range(1, 4 * parts)]
-    edges = sorted(set(placed.agg(F.percentile_approx("spot", shares, 10_000)).first()[0] or [0.0]))
+    edges = sorted(set(ids.agg(F.percentile_approx("spot", shares, 10_000)).first()[0] or [0.0]))
     ranges = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="spot", outputCol="bucket")
-    placed = ranges.transform(placed).drop("spot")
-    firsts = placed.groupBy("bucket").agg(F.min("place").alias("place")).orderBy("bucket").collect()  # a row a bucket
+    firsts = ranges.transform(ids).groupBy("bucket").agg(F.min("place").alias("place")).orderBy("bucket").collect()  # a row a bucket
     copies = spark.createDataFrame([(row["place"], firsts[i - 1]["bucket"]) for i, row in enumerate(firsts)], "place long, before double")
     spots = F.array(F.struct("bucket", F.lit(False).alias("is_copy")), F.struct(F.col("before").alias("bucket"), F.lit(True).alias("is_copy")))
+    packed = map_rows(docs.select("doc_id", "text"), "doc_id long, packed binary", _packed)
     dealt = (
-        placed.join(F.broadcast(copies), "place", "left")
-        .select(F.explode(spots).alias("spot"), "place", "doc_id", "text").filter("spot.bucket IS NOT NULL")
-        .select("spot.*", "place", "doc_id", "text", F.lit(None).cast("long").alias("class_id"), F.lit(None).cast("long").alias("n_links"))
+        ranges.transform(packed.withColumn("place", place).withColumn("spot", place.cast("double")))
+        .join(F.broadcast(copies), "place", "left")
+        .select(F.explode(spots).alias("spot"), "place", "doc_id", "packed").filter("spot.bucket IS NOT NULL")
+        .select("spot.*", "place", "doc_id", "packed", F.lit(None).cast("long").alias("class_id"), F.lit(None).cast("long").alias("n_links"))
     )
     marks = ranges.transform(classes.withColumn("spot", F.col("doc_id").cast("double"))).select(
-        "bucket", F.lit(False).alias("is_copy"), F.col("doc_id").alias("place"), "doc_id", F.lit(None).cast("string").alias("text"), "class_id", "n_links"
+        "bucket", F.lit(False).alias("is_copy"), F.col("doc_id").alias("place"), "doc_id", F.lit(None).cast("binary").alias("packed"), "class_id", "n_links"
     )
-    return dealt.union(marks).repartition(parts, "bucket").sortWithinPartitions("bucket", "is_copy", "place", "text").drop("place")
+    return dealt.union(marks).repartition(parts, "bucket").sortWithinPartitions("bucket", "is_copy", "place", "packed").drop("place")
 
 
 def fingerprint_documents(docs: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
@@ -117,7 +126,7 @@ def fingerprint_documents(docs: DataFrame, least: float = LEAST_LIKENESS) -> Dat
     The edited text has its last quarter replaced by the beginning of the
     next document's text (by id; the last is followed by the first).  ``docs``
     has doc_id and text; other columns are ignored, a null text counts as
-    empty, and repeated ids are ordered by text.  Returns doc_id, n_chars,
+    empty, and rows of one id come in an order that their texts fix.  Returns doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next
     (likeness to the edited and to the next text), class_id (smallest id among
     the documents of similar fingerprints, null without an id) and n_links
@@ -139,17 +148,19 @@ def fingerprint_documents(docs: DataFrame, least: float = LEAST_LIKENESS) -> Dat
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         waiting = None  # the latest document, until its successor comes
         mark = (None, None, 0)  # the latest document known to be like others, its class and links
         for batch in batches:
             out = []
-            columns = (batch.column(name).to_pylist() for name in ("is_copy", "doc_id", "text", "class_id", "n_links"))
-            for is_copy, doc_id, text, *found_class in zip(*columns, strict=True):
-                if text is None:
+            columns = (batch.column(name).to_pylist() for name in ("is_copy", "doc_id", "packed", "class_id", "n_links"))
+            for is_copy, doc_id, packed, *found_class in zip(*columns, strict=True):
+                if packed is None:
                     mark = (doc_id, *found_class)
                     continue
                 if is_copy and waiting is None:
                     continue  # of several rows with the first id, the first is the successor
+                text = unpack(packed).decode()
                 found = signatures(text)
                 if waiting:
                     out.append((*compared(*waiting, text, found), *own_class))
