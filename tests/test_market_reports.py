@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salarium.operators import coverage, effects, outliers, pay_trends, rates, survival, titles
+from salarium.operators import coverage, effects, outliers, pay_trends, rates, spread, survival, titles
 from salarium.operators.history import versions
 from salarium.operators.latest import LATEST_SCHEMA
 from salarium.plans import market, repairs
@@ -155,3 +155,31 @@ def test_errors_beside_the_plain_guess(spark):
 def test_skill_effects_of_documents(spark, small_dir):
     found = market.skill_pay_effects(spark, small_dir).collect()
     assert found and all(r["n"] > 0 and 0 < r["pay_factor"] < 10 for r in found) and len({r["skill"] for r in found}) == len(found)
+
+
+def test_quartiles_equal_those_of_sorted_salaries(spark):
+    pick = random.Random(5)
+    odd = [-5.0, 0.0, 1e-4, 1e-3, 2e15, math.inf, math.nan]
+    rows = [
+        (pick.choice([2020, 2021]), pick.choice(["A", "B", None]), pick.choice([*odd, 1000.0, pick.lognormvariate(10, 2)]), pick.random() < 0.2)
+        for _ in range(600)
+    ]
+    rows += [(2022, "C", 7.0, False), (None, "A", 1.0, True), (2020, "A", None, True)]
+    groups = defaultdict(list)
+    for year, city, salary, match in rows:
+        if year and salary is not None:
+            for group in [("year", year, None), ("total", None, None)] + ([("city", None, city)] if city else []):
+                groups[group].append((math.isnan(salary), salary, match))
+
+    def quartile(values, k):
+        return repr(values[math.ceil(len(values) * k / 4) - 1][1]) if values else "None"
+
+    expected = {}
+    for group, values in groups.items():
+        values.sort(key=lambda v: (v[0], 0 if v[0] else v[1]))
+        matched = [v for v in values if v[2]]
+        expected[group] = (len(values), *(quartile(values, k) for k in (1, 2, 3)), len(matched), quartile(matched, 2))
+    df = spark.createDataFrame(rows, "year int, area_name string, salary double, wanted boolean")
+    got = spread.pay_spread(df, F.col("wanted")).collect()
+    assert {tuple(r[:3]): (r.n, repr(r.q1), repr(r.median), repr(r.q3), r.prof_n, repr(r.prof_median)) for r in got} == expected
+    assert len(got) == len(expected)
