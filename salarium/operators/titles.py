@@ -7,30 +7,37 @@ from pyspark.sql import functions as F
 
 from salarium.functions.text import trim_white
 from salarium.operators.year_stats import floored_mean
+from salarium.settings import BROADCAST_MAX_ROWS
 from salarium.workspace import checkpointed
 
-#: Characters by which terms and places in titles find each other.
-HEAD = 6
+#: Lengths of the beginnings by which terms and places in titles find each other.
+HEADS = (1, 4, 16, 64, 256)
 
 
 def contained_terms(titles: DataFrame, terms: DataFrame) -> DataFrame:
     """(name, term) for each title of ``titles`` (name, distinct) and each of ``terms`` (term, distinct) that it contains.
 
-    Matches are literal and may stand anywhere.  A place in a title is
-    compared by its next few characters; where terms begin like that, the
-    title is cut to the lengths of these terms, and the parts are joined with
-    the terms.  So any number of terms takes one pass, and no title is tried
-    against every term.
+    Matches are literal and may stand anywhere.  A term is looked up by its
+    head, the longest beginning of a length in ``HEADS``.  Where a head stands
+    in a title, the title is cut to the lengths of the terms that begin like
+    that, and the parts are joined with the terms.  So long terms meet only
+    where much of them agrees, and no title is tried against every term.
+    Places and heads move as hashes; a collision costs a comparison, no more.
     """
-    lengths = checkpointed(
-        terms.where("term <> ''").groupBy(F.substring("term", 1, HEAD).alias("head")).agg(F.collect_set(F.length("term")).alias("lengths"))
-    )
-    places = titles.where("name <> ''").select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("place"))
-    heads = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(HEAD)), lambda n: F.substr("name", F.col("place"), n)))
-    begun = places.select("name", "place", F.explode(heads).alias("head")).join(lengths, "head")
+    length = F.length("term")
+    head = F.substring("term", F.lit(1), F.greatest(F.lit(1), *(F.when(length >= n, n) for n in HEADS)))
+    lengths = checkpointed(terms.where("term <> ''").groupBy(F.xxhash64(head).alias("head")).agg(F.collect_set(length).alias("lengths")))
+    # A title has hundreds of places, so titles are dealt to more tasks than their own size asks for.
+    dealt = titles.where("name <> ''").repartition(int(titles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    places = dealt.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("place"))
+    sized = places.select("name", "place", F.explode(F.array(*map(F.lit, HEADS))).alias("n")).where("place + n - 1 <= length(name)")
+    heads = sized.select(F.xxhash64("name").alias("title"), "place", F.xxhash64(F.substring("name", F.col("place"), F.col("n"))).alias("head"))
+    # Spark takes the places for as few as their titles: left to itself, it may broadcast them.
+    found = heads.join(lengths.hint("broadcast" if lengths.count() <= BROADCAST_MAX_ROWS else "merge"), "head")
+    begun = found.join(titles.select("name", F.xxhash64("name").alias("title")), "title")
     parts = begun.select("name", "place", F.explode("lengths").alias("length")).where("place + length - 1 <= length(name)")
-    cut = parts.select("name", F.substr("name", F.col("place"), F.col("length")).alias("term")).distinct()
-    return cut.join(terms.select("term"), "term").select("name", "term")
+    cut = parts.select("name", F.substring("name", F.col("place"), F.col("length")).alias("term"))
+    return cut.join(terms.select("term"), "term").select("name", "term").distinct()
 
 
 def title_directory(rows: DataFrame) -> DataFrame:

@@ -84,6 +84,21 @@ def test_ten_thousand_terms_in_one_pass(spark):
     assert Counter(map(tuple, found.collect())) == Counter((n, t) for n in names for t in terms if t in n)
 
 
+@pytest.mark.parametrize("most_rows", [10**6, 0])
+def test_places_of_titles_are_never_broadcast(spark, monkeypatch, tmp_path, most_rows):
+    """Long titles that begin alike: few rows, whose places and parts are far more than a broadcast may hold."""
+    monkeypatch.setattr(titles, "BROADCAST_MAX_ROWS", most_rows)
+    pick = random.Random(8)
+    names = ["Повар", "Повар / смена", *{"Повар / " + " ".join(pick.choices(["склад", "опыт", "смена", "график"], k=pick.randrange(20, 50))) for _ in range(60)}]
+    spark.createDataFrame([(n,) for n in names], "name string").write.parquet(f"{tmp_path}/names")
+    stored = spark.read.parquet(f"{tmp_path}/names")
+    found = titles.contained_terms(stored, stored.withColumnRenamed("name", "term"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "HashJoin [head" in line or "MergeJoin [head" in line]
+    assert joins and all(("BuildRight" in line) if most_rows else ("SortMergeJoin" in line) for line in joins)
+    assert Counter(map(tuple, found.collect())) == Counter((n, t) for n in names for t in names if t in n)
+
+
 def test_last_known_rate_is_never_later_nor_too_old(spark):
     schema = "month string, currency string, rate double"
     stored = spark.createDataFrame([("2020-01", "USD", 60.0), ("2020-11", "USD", 75.0), ("2020-01", "RUR", 5.0), ("2020-1", "EUR", 1.0)], schema)
