@@ -23,7 +23,7 @@ LATEST_COLUMNS = tuple(field.split()[0] for field in LATEST_SCHEMA.split(", "))
 # Greatest loaded_at wins; then greatest salary_to, then salary_from (null
 # lowest); the remaining fields only make ties between different rows
 # deterministic, and exact copies collapse.
-_ORDER = (
+ORDER = (
     "loaded_at",
     "salary_to",
     "salary_from",
@@ -37,7 +37,7 @@ _ORDER = (
 def latest_postings(postings: DataFrame) -> DataFrame:
     """One row per vacancy_id: the latest load, ties broken as above."""
     rows = clean_bounds(postings.select(*LATEST_COLUMNS))
-    best = rows.groupBy("vacancy_id").agg(F.max(F.struct(*_ORDER)).alias("_w"))
+    best = rows.groupBy("vacancy_id").agg(F.max(F.struct(*ORDER)).alias("_w"))
     return best.select("vacancy_id", *(F.col(f"_w.{c}").alias(c) for c in LATEST_COLUMNS[1:]))
 
 

@@ -26,14 +26,19 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def _buckets(spark: SparkSession, path: str) -> dict[int, tuple[str, int]]:
-    """For each bucket with rows, the folder they lie in and the number of buckets; empty if there is no table yet."""
+def _buckets(spark: SparkSession, path: str, turn: int | None = None) -> dict[int, tuple[str, int]]:
+    """For each bucket with rows, the folder they lie in and the number of buckets; empty if there is no table yet.
+
+    With ``turn``, as it was before the merge of that number.
+    """
     try:
         log = spark.read.schema(_LOG).parquet(f"{path}/_log")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return {}
+    if turn is not None:
+        log = log.where(F.col("version") < f"v{turn:020d}")
     latest = log.groupBy("bucket").agg(F.max("version"), F.max("buckets")).collect()  # a row a bucket
     return {bucket: (f"{path}/{version}/bucket={bucket}", buckets) for bucket, version, buckets in latest}
 
@@ -52,10 +57,10 @@ def read_buckets(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _rows(spark, schema, list(bucket_folders(spark, path).values()))
 
 
-def write_buckets(rows: DataFrame, path: str, key: str, buckets: int, touched: set[int]) -> DataFrame:
+def write_buckets(rows: DataFrame, path: str, key: str, buckets: int, touched: set[int], turn: int | None = None) -> DataFrame:
     """Make ``rows`` the whole content of the buckets ``touched``, in which all of them lie; returns them as stored."""
     spark = rows.sparkSession
-    version = f"v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
+    version = f"v{time.time_ns() if turn is None else turn:020d}_{uuid.uuid4().hex[:8]}"
     placed = rows.withColumn("bucket", bucket_of(key, buckets)).hint("rebalance", "bucket")
     placed.write.partitionBy("bucket").parquet(f"{path}/{version}")
     log = spark.createDataFrame([(version, bucket, buckets) for bucket in sorted(touched)], _LOG)
@@ -64,7 +69,13 @@ def write_buckets(rows: DataFrame, path: str, key: str, buckets: int, touched: s
 
 
 def merge_into_buckets(
-    path: str, batch: DataFrame, key: str, schema: str, combine: Callable[[DataFrame], DataFrame], buckets: int = BUCKETS
+    path: str,
+    batch: DataFrame,
+    key: str,
+    schema: str,
+    combine: Callable[[DataFrame], DataFrame],
+    buckets: int = BUCKETS,
+    turn: int | None = None,
 ) -> tuple[DataFrame, int, set[int]]:
     """Merge ``batch`` into the table at ``path``, which the first merge creates.
 
@@ -73,13 +84,16 @@ def merge_into_buckets(
     ``buckets`` counts for a new table; a stored one keeps its number.  Returns
     the new content of the buckets touched, the number of buckets, and which
     were touched.
+
+    The merges of a stream carry the numbers of its batches as ``turn``, all of
+    them: one that is repeated starts again from the table before its first try.
     """
     spark = batch.sparkSession
-    stored = _buckets(spark, path)
+    stored = _buckets(spark, path, turn)
     buckets = next((n for _, n in stored.values()), buckets)
     touched = {r[0] for r in batch.select(bucket_of(key, buckets)).distinct().collect()}  # a row a bucket
     new = batch.to(spark.createDataFrame([], schema).schema)
     if not touched:
         return new, buckets, touched
     old = _rows(spark, schema, [folder for bucket, (folder, _) in stored.items() if bucket in touched])
-    return write_buckets(combine(old.unionByName(new)), path, key, buckets, touched), buckets, touched
+    return write_buckets(combine(old.unionByName(new)), path, key, buckets, touched, turn), buckets, touched

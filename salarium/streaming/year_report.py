@@ -1,10 +1,10 @@
 """The yearly salary report, kept up to date while postings land.
 
-A streaming query remembers, for each vacancy, what its latest load adds to
-the report.  When a later load arrives, the old share is taken out and the new
-one put in, also where the year, the title or the salary changed; an earlier
-load that arrives late changes nothing.  Only the vacancies of a batch are
-looked up, in Spark's state store; no posting is read twice.
+A stored table remembers, for each vacancy, its latest load and what that adds
+to the report.  When a later load arrives, the old share is taken out and the
+new one put in, also where the year, the title or the salary changed; an
+earlier load that arrives late changes nothing.  A batch is merged with the
+buckets of that table that hold its vacancies; no landed posting is read again.
 
 Each batch appends its changes, summed by year, to the stored sheet under its
 batch number.  A batch that Spark repeats after a failure makes the same
@@ -13,72 +13,58 @@ changes under the same number, and readers count them once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salarium.functions import matching
 from salarium.functions.dates import local_year
-from salarium.operators.latest import LATEST_COLUMNS, LATEST_SCHEMA
+from salarium.operators.latest import LATEST_COLUMNS, LATEST_SCHEMA, ORDER
 from salarium.operators.vacancy_rows import frame_salary, priced_postings
 from salarium.operators.year_stats import floored_mean
 from salarium.settings import DEFAULT_PATTERN
+from salarium.sources.buckets import merge_into_buckets
 from salarium.sources.store import append_table
 
-#: What decides which load of a vacancy is the latest, and what that load adds to the report.
-_ORDER = "loaded long, salary_to double, salary_from double, others string"
-_SHARE = "year int, salary long, matched int"
+_SHARE = "struct<year: int, salary: bigint, matched: int>"
+_TYPES = dict(field.split() for field in LATEST_SCHEMA.split(", "))
+#: Each vacancy's latest load, what it adds to the report, and what the vacancy added before the last merge.
+_STORED = f"vacancy_id bigint, load struct<{', '.join(f'{c}: {_TYPES[c]}' for c in ORDER)}, share: {_SHARE}>, before {_SHARE}, landed boolean"
 _CHANGES = "year int, vacancies long, salary_sum long, prof_vacancies long, prof_salary_sum long"
 
-# Stands for a posting without a year, which has a latest load but no place in the report.
-_NO_YEAR = -1
-
-
-def _texts(*columns: str) -> Column:
-    """The texts as one that sorts as they do one after the other, nulls first."""
-    return F.concat(*(F.concat(F.coalesce(F.concat(F.lit("."), c), F.lit("")), F.lit("\x00")) for c in columns))
-
 
 def _loads(postings: DataFrame, lookup: DataFrame, pattern: str) -> DataFrame:
-    """Each landed posting as vacancy_id, its place among the loads and its share; no column is null."""
-    lowest = F.lit(float("-inf"))
-    matched = F.coalesce(matching.match_regex(F.col("name"), pattern), F.lit(False))
-    return priced_postings(postings, lookup).select(
-        "vacancy_id",
-        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded"),
-        F.coalesce("salary_to", lowest).alias("salary_to"),
-        F.coalesce("salary_from", lowest).alias("salary_from"),
-        _texts("name", "salary_currency", "area_name", "published_at").alias("others"),
-        F.coalesce(local_year(F.col("published_at")), F.lit(_NO_YEAR)).alias("year"),
+    """Each landed posting as vacancy_id and ``load``, which sorts by its place among the loads and ends with its share."""
+    share = F.struct(
+        local_year(F.col("published_at")).alias("year"),
         F.coalesce(frame_salary(), F.lit(0)).cast("long").alias("salary"),
-        matched.cast("int").alias("matched"),
+        matching.match_regex(F.col("name"), pattern).cast("int").alias("matched"),
     )
+    return priced_postings(postings, lookup).select("vacancy_id", F.struct(*ORDER, share.alias("share")).alias("load"), F.lit(True).alias("landed"))
 
 
-def _changed_shares(key: tuple, loads: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Takes out the share of the latest load so far and puts in that of a later one."""
-    old = state.get if state.exists else None
-    new = max((row for part in loads for row in part.itertuples(index=False, name=None)), key=lambda row: row[1:])[1:]
-    if old is not None and new <= old:
-        return
-    state.update(new)
-    if old is None or old[4:] != new[4:]:
-        shares = [(sign, *load[4:]) for sign, load in ((-1, old), (1, new)) if load is not None]
-        yield pd.DataFrame(shares, columns=["sign", "year", "salary", "matched"])
+def _latest_loads(rows: DataFrame) -> DataFrame:
+    """The latest load of each vacancy, beside the share of the one stored so far."""
+    best = rows.groupBy("vacancy_id").agg(F.max("load").alias("load"), F.max(F.when(~F.col("landed"), F.col("load.share"))).alias("before"))
+    return best.withColumn("landed", F.lit(False))
 
 
-def _store_changes(shares: DataFrame, batch_id: int, report_dir: str) -> None:
-    sums = shares.where(F.col("year") != _NO_YEAR).groupBy("year").agg(
+def _merge_loads(loads: DataFrame, batch_id: int, report_dir: str) -> None:
+    """Merge a batch into the stored loads, and append what this changes to the sheet."""
+    loads.persist()  # read for its buckets, then for its rows
+    merged, *_ = merge_into_buckets(f"{report_dir}/loads", loads, "vacancy_id", _STORED, _latest_loads, turn=batch_id)
+    changed = merged.select("load.share", "before").where("NOT share <=> before")
+    shares = changed.select(F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), "share.*"), F.struct(F.lit(-1).alias("sign"), "before.*")
+    )).alias("part")).select("part.*")
+    sums = shares.where("year IS NOT NULL").groupBy("year").agg(
         F.sum("sign").alias("vacancies"),
         F.sum(F.expr("sign * salary")).alias("salary_sum"),
         F.sum(F.expr("sign * matched")).alias("prof_vacancies"),
         F.sum(F.expr("sign * matched * salary")).alias("prof_salary_sum"),
     )
     append_table(sums.coalesce(1).withColumn("batch_id", F.lit(batch_id).cast("long")), f"{report_dir}/changes")
+    loads.unpersist()
 
 
 def start_year_report(
@@ -97,15 +83,9 @@ def start_year_report(
     off in batches of at most ``files_per_batch`` files.
     """
     landed = spark.readStream.schema(LATEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
-    shares = (
-        _loads(landed.select(*LATEST_COLUMNS), lookup, pattern)
-        .groupBy("vacancy_id")
-        .applyInPandasWithState(
-            _changed_shares, f"sign int, {_SHARE}", f"{_ORDER}, {_SHARE}", "append", GroupStateTimeout.NoTimeout
-        )
-    )
     return (
-        shares.writeStream.foreachBatch(lambda df, batch_id: _store_changes(df, batch_id, report_dir))
+        _loads(landed.select(*LATEST_COLUMNS), lookup, pattern)
+        .writeStream.foreachBatch(lambda df, batch_id: _merge_loads(df, batch_id, report_dir))
         .outputMode("append")
         .option("checkpointLocation", f"{report_dir}/progress")
         .trigger(availableNow=True)

@@ -51,3 +51,14 @@ def test_report_equals_that_of_the_latest_loads(spark):
         found = {tuple(r) for r in current_year_report(spark, f"{root}/report").collect()}
         assert found == {tuple(r) for r in expected.collect()}
     assert {year for year, *_ in found} == {2019, 2020}
+
+
+def test_vacancies_are_merged_without_a_call_for_each(spark):
+    """Made-up offers: the stream keeps no state of single vacancies, which cost a Python call each."""
+    root = new_dir(spark, "live_test")
+    ids = spark.range(5000).selectExpr("id vacancy_id", "'IT' name", "double(id) salary_from", "'RUR' salary_currency", "'2020-01-01' published_at", "timestamp_ntz'2022-01-01 00:00:00' loaded_at")
+    ids.to(spark.createDataFrame([], latest.LATEST_SCHEMA).schema).write.parquet(f"{root}/landing")
+    query = start_year_report(spark, f"{root}/landing", f"{root}/report", spark.createDataFrame([], RATES))
+    query.awaitTermination()
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+    assert [tuple(r) for r in current_year_report(spark, f"{root}/report").collect()] == [(2020, 2499, 2499, 5000, 5000)]
