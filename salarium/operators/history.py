@@ -1,8 +1,9 @@
 """Every version of each posting with the time it held.
 
-The distinct loads are kept beside the history, because an old load that
-arrives late can split a version in two, and only the loads after it tell
-where the second one begins.
+The stored table has every distinct load, because an old load that arrives late
+can split a version in two, and only the loads after it tell where the second
+one begins.  The load that begins a version is marked and carries its end, so
+the history is a part of that table and a merge writes its rows once.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from salarium.operators.latest import LATEST_COLUMNS, LATEST_SCHEMA
 from salarium.operators.rates import clean_bounds
-from salarium.sources.buckets import BUCKETS, merge_into_buckets, read_buckets, write_buckets
+from salarium.sources.buckets import BUCKETS, merge_into_buckets, read_buckets
 
-HISTORY_SCHEMA = LATEST_SCHEMA.replace("loaded_at timestamp_ntz", "valid_from timestamp_ntz, valid_to timestamp_ntz")
+_STORED = f"{LATEST_SCHEMA}, valid_to timestamp_ntz, starts boolean"
 
 _VALUES = ("name", "salary_from", "salary_to", "salary_currency", "area_name", "published_at")
 
@@ -31,18 +32,29 @@ def versions(postings: DataFrame) -> DataFrame:
     )
 
 
+def _marked_loads(loads: DataFrame) -> DataFrame:
+    """Loads without their copies; ``starts`` marks those that begin a version, which ends at ``valid_to``."""
+    by_load = Window.partitionBy("vacancy_id").orderBy("loaded_at", *_VALUES)
+    before, values = F.lag(F.struct("loaded_at", *_VALUES)).over(by_load), F.struct(*_VALUES)
+    told = loads.select(*LATEST_COLUMNS, before.alias("_before")).where(~F.col("_before").eqNullSafe(F.struct("loaded_at", *_VALUES)))
+    same = F.col("_before").isNotNull() & F.struct(*(F.col(f"_before.{c}").alias(c) for c in _VALUES)).eqNullSafe(values)
+    marked = told.select(*LATEST_COLUMNS, (~same).alias("starts"))
+    # From the last load back, so that each looks up the start after it at once.
+    back = Window.partitionBy("vacancy_id").orderBy(*(F.desc(c) for c in ("loaded_at", *_VALUES))).rowsBetween(Window.unboundedPreceding, -1)
+    return marked.withColumn("valid_to", F.last(F.when(F.col("starts"), F.col("loaded_at")), ignorenulls=True).over(back))
+
+
 def merge_history(path: str, batch: DataFrame, buckets: int = BUCKETS) -> None:
     """Add a batch of loads to the history stored at ``path``.
 
     Only buckets with a vacancy of the batch are rewritten.  A batch that is
     merged twice, or after later ones, changes nothing else.
     """
-    new = clean_bounds(batch.select(*LATEST_COLUMNS))
-    loads, buckets, touched = merge_into_buckets(f"{path}/loads", new, "vacancy_id", LATEST_SCHEMA, DataFrame.distinct, buckets)
-    if touched:
-        write_buckets(versions(loads), f"{path}/history", "vacancy_id", buckets, touched)
+    new = clean_bounds(batch.select(*LATEST_COLUMNS)).distinct()
+    merge_into_buckets(path, new, "vacancy_id", _STORED, _marked_loads, buckets)
 
 
 def stored_history(spark: SparkSession, path: str) -> DataFrame:
     """The history stored at ``path``, as ``versions`` returns it."""
-    return read_buckets(spark, f"{path}/history", HISTORY_SCHEMA)
+    starts = read_buckets(spark, path, _STORED).where("starts")
+    return starts.select("vacancy_id", *_VALUES, F.col("loaded_at").alias("valid_from"), "valid_to")

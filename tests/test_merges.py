@@ -67,3 +67,13 @@ def test_an_empty_first_batch_makes_an_empty_table(spark, small_dir):
     path = new_dir(spark, "bucket_test")
     latest.upsert_latest(path, spark.read.parquet(f"{small_dir}/postings.parquet").limit(0))
     assert latest.current_postings(spark, path).isEmpty()
+
+
+def test_a_merge_writes_each_load_of_the_history_once(spark, small_dir):
+    postings = spark.read.parquet(f"{small_dir}/postings.parquet").select(*latest.LATEST_COLUMNS)
+    path = new_dir(spark, "history_test")
+    history.merge_history(path, postings.unionByName(postings))
+    written = spark.read.schema("vacancy_id long").option("recursiveFileLookup", "true").parquet(path)
+    assert written.count() == latest.clean_bounds(postings).distinct().count()
+    history.merge_history(path, postings.limit(50))
+    assert rows(history.stored_history(spark, path)) == rows(history.versions(postings))
