@@ -1,8 +1,8 @@
 """Header CSV files: text, inferred and typed scans, and the CSV sink.
 
 Columns are bound by header name.  ``multiLine`` is on because cells may
-hold line breaks; it makes each file one split, so large inputs should be
-many files or be converted to Parquet once, early.
+hold line breaks; it makes each file one split, so files above half a
+gigabyte are cut into records first, by many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salarium.settings import NA_TOKENS
+from salarium.sources.csv_records import csv_records
+
+#: Part of a large file that one task reads.
+SPLIT_BYTES = 64 << 20
+#: Files of up to so many splits are read whole, one task each: cutting takes longer.
+WHOLE_SPLITS = 8
 
 _READ_OPTIONS = {
     "header": "true",
@@ -37,18 +43,33 @@ _WRITE_OPTIONS = {
 }
 
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
+def _has_large_file(spark: SparkSession, path: str, most: int) -> bool:
+    files = spark.read.format("binaryFile").load(path)
+    if len(files.columns) > 4:  # folders named by a column's value, which only Spark's reader adds
+        return False
+    return (files.agg(F.max("length")).first()[0] or 0) > most
+
+
+def _read_text(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     df = spark.read.options(**_READ_OPTIONS).csv(path)
+    names = df.columns
+    if names and _has_large_file(spark, path, WHOLE_SPLITS * split_bytes):
+        records = csv_records(spark, path, split_bytes)
+        if records is not None:
+            schema = ", ".join(f"_c{i} string" for i in range(len(names)))
+            cells = F.from_csv("record", schema, {**_READ_OPTIONS, "header": "false", "lineSep": "\n"})
+            df = spark.createDataFrame(records, "record string", verifySchema=False)
+            df = df.select(cells.alias("cells")).select("cells.*").toDF(*names)
     # A byte-order mark that survives decoding would stick to the first name.
-    first = df.columns[0] if df.columns else None
+    first = names[0] if names else None
     if first is not None and first.startswith("﻿"):
         df = df.withColumnRenamed(first, first.lstrip("﻿"))
     return df
 
 
-def csv_scan_text(spark: SparkSession, path: str) -> DataFrame:
+def csv_scan_text(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Every cell as text; an empty cell reads as ''."""
-    df = _read_text(spark, path)
+    df = _read_text(spark, path, split_bytes)
     return df.select(*(F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns))
 
 

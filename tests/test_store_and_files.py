@@ -4,11 +4,12 @@ import collections
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from salarium.plans import database
 from salarium.sources import store
-from salarium.sources.csv_files import csv_scan_typed, read_csv_text, write_csv
+from salarium.sources.csv_files import csv_scan_text, csv_scan_typed, read_csv_text, write_csv
 from salarium.streaming import harvest_ingest
 from salarium.workspace import checkpointed, new_dir
 
@@ -77,6 +78,30 @@ def test_typed_scan_binds_by_name(spark):
     assert sorted(tuple(r) for r in out.collect()) == [("x", None, None, "2019-02"), ("Программист", 125, "Москва", "2019-01")]
 
 
+# Made-up records: line breaks, quotes and commas in cells, quotes within plain cells, empty lines, too few and too many cells.
+RECORDS = [
+    '"1","two\nlines","x"', '2,5" pipe,"a ""b"", c"', '3,,""', '"4","\n\n""\n"",""\n","\r"', "", "5,short", '6,a,b,"too\nmany"',
+    '"7","' + "long\n" * 60 + '",","', '8,  padded  ,"кириллица\r\n"', '"9","""","\n"""',
+]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_csv_file_read_in_splits_has_the_same_rows(spark, tmp_path, line_end):
+    folder = tmp_path / "a, b"
+    folder.mkdir()
+    for name, records in (("a", RECORDS * 3), ("b", RECORDS[::-1]), ("c", [])):
+        text = line_end.join(['"id","first\nname",c', *records]) if line_end == "\n" else line_end.join(["id,name,c", *records])
+        (folder / f"{name}.csv").write_bytes(("\ufeff" + text).encode())
+    whole = csv_scan_text(spark, str(folder))
+    want = collections.Counter(map(tuple, whole.collect()))
+    assert want.total() == 4 * (len(RECORDS) - 1)
+    for split_bytes in (30, 120):
+        got = csv_scan_text(spark, str(folder), split_bytes)
+        assert got.columns == whole.columns
+        assert collections.Counter(map(tuple, got.collect())) == want
+        assert line_end == "\r" or got.rdd.getNumPartitions() > 3
+
+
 def test_checkpoint_keeps_rows(spark):
     df = spark.range(100).select(F.col("id"), (F.col("id") % 7).alias("k"))
     kept = checkpointed(df.groupBy("k").count())
